@@ -10,6 +10,8 @@ verbatim, any other value in canonical JSON.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +42,14 @@ PARSED_BODY = T.StructType(
 
 _JSON_BLANKS = " \t\n\r"
 _ABSENT = object()
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def as_utf8_text(value: str) -> str:
+    """A parsed string as its UTF-8 bytes read back: a lone surrogate becomes U+FFFD."""
+    if _LONE_SURROGATE.search(value):
+        return _LONE_SURROGATE.sub("\ufffd", value)
+    return value
 
 
 def parse_body(body: str | None) -> tuple:
@@ -65,9 +75,9 @@ def parse_body(body: str | None) -> tuple:
             continue
         kind = json_type(value)
         if name == "descriptor":
-            out += [kind, value if kind == "string" else encode(value)]
+            out += [kind, as_utf8_text(value) if kind == "string" else encode(value)]
         else:
-            out += [kind, value if kind == "string" else None]
+            out += [kind, as_utf8_text(value) if kind == "string" else None]
     return tuple(out)
 
 

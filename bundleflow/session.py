@@ -58,3 +58,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
         return df
     spark = df.sparkSession
     return F.broadcast(spark.createDataFrame(rows, df.schema))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a fresh work folder and return it read back.
+
+    Used where a result feeds several later steps or a side effect, so that expensive work
+    (Python parsing, verification) runs once and the lineage is cut at shared storage.
+    """
+    path = f"{work_dir(df.sparkSession, name)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
