@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bundleflow.functions.descriptors import descriptor, report_lines, request_token
+from bundleflow.functions.descriptors import descriptor, publication_id, report_lines, request_token
+from bundleflow.operators.signing import sign_column, verify_column
 from bundleflow.schemas import RECEIPTS
-from bundleflow.session import bounded_broadcast
+from bundleflow.session import bounded_broadcast, materialize
+from bundleflow.sources.stores import append_publications, read_ledger
 
 RECEIPT_COLUMNS = [f.name for f in RECEIPTS.fields]
 PUBLISHED = "PUBLISHED"
@@ -95,3 +97,110 @@ def release_status(manifest_bundle_ids: DataFrame, bundles: DataFrame, receipts:
         .otherwise(F.lit("UNPUBLISHABLE"))
     )
     return flagged.select("bundle_id", state.alias("state"), "publication_id")
+
+
+class PublishError(RuntimeError):
+    """Some bundles could not be published; every success was stored before this was raised.
+
+    ``receipts`` and ``report`` hold the stored receipt table and the report of the run.
+    """
+
+    def __init__(self, message: str, receipts: DataFrame, report_rows: DataFrame):
+        super().__init__(message)
+        self.receipts = receipts
+        self.report = report_rows
+
+
+def signed_pending(pending: DataFrame, key_id: str, key) -> DataFrame:
+    """Pending bundles with ``key_id`` and the signature of their descriptor by the current key."""
+    with_key = pending.withColumn("key_id", F.lit(key_id))
+    return sign_column(with_key, "descriptor", "key_id", {key_id: key})
+
+
+def submit_to_ledger(signed: DataFrame, ledger: DataFrame, certificate: str) -> DataFrame:
+    """The gateway's decision for each signed submission (one per token).
+
+    A token the ledger holds replays its publication; otherwise a signature that verifies
+    against ``certificate`` publishes under an id derived from the token, and one that does
+    not is ``UNTRUSTED_SIGNATURE``. Returns the submissions with ``outcome`` and
+    ``publication_id``.
+    """
+    known = signed.join(
+        ledger.select("request_token", F.col("publication_id").alias("_prior_id")), "request_token", "inner"
+    ).select(
+        *signed.columns, F.lit("REPLAYED").alias("outcome"), F.col("_prior_id").alias("publication_id")
+    )
+    unseen = verify_column(
+        signed.join(ledger.select("request_token"), "request_token", "left_anti"),
+        "descriptor", "signature", certificate,
+    )
+    fresh = unseen.select(
+        *signed.columns,
+        F.when(F.col("trusted"), F.lit(PUBLISHED)).otherwise(F.lit("UNTRUSTED_SIGNATURE")).alias("outcome"),
+        F.when(F.col("trusted"), publication_id(F.col("request_token"))).alias("publication_id"),
+    )
+    return known.unionByName(fresh)
+
+
+def new_receipts(outcomes: DataFrame) -> DataFrame:
+    """Receipt rows for the submissions the gateway published or replayed."""
+    return outcomes.where(F.col("publication_id").isNotNull()).select(
+        "bundle_id", "request_token", "publication_id", F.lit(PUBLISHED).alias("status"), "key_id"
+    )
+
+
+def ledger_rows(outcomes: DataFrame) -> DataFrame:
+    """Ledger rows for the submissions that created a publication."""
+    return outcomes.where(F.col("outcome") == F.lit(PUBLISHED)).select(
+        "publication_id", "request_token", F.lit(PUBLISHED).alias("status"), "descriptor",
+        F.current_timestamp().alias("committed_at"),
+    )
+
+
+def publish(bundles: DataFrame, store, ledger_path: str, key_id: str, key, report_path: str | None = None):
+    """One publication run: sign and submit new bundles, replay stored receipts, report.
+
+    ``bundles`` are the reconciled totals (a NULL ``bundle_id`` is never published);
+    ``store`` is a :class:`bundleflow.sources.stores.ReceiptStore`; the ledger at
+    ``ledger_path`` is the publication target; ``key`` the current key's
+    :class:`bundleflow.operators.signing.KeyPair`. Bundles with a stored receipt are neither
+    signed nor sent. Side effects happen in a safe order: decisions are fixed first, then the
+    ledger gains the new publications, then the receipt store is replaced once. A stop between
+    the last two is repaired by the next run, since the ledger replays those tokens.
+
+    Returns ``(receipts, report)``, both read back from storage; raises :class:`PublishError`
+    after storing every success when a bundle was not published or has a NULL id.
+    """
+    spark = bundles.sparkSession
+    named = bundles.where(F.col("bundle_id").isNotNull())
+    receipts = store.current()
+    pending = pending_bundles(named, receipts)
+    signed = materialize(signed_pending(pending, key_id, key), "signed")
+    outcomes = materialize(
+        submit_to_ledger(signed, read_ledger(spark, ledger_path), key.certificate), "submissions"
+    )
+    append_publications(spark, ledger_path, ledger_rows(outcomes))
+    stored = store.merge(new_receipts(outcomes))
+    report_rows = report(named, stored)
+    if report_path is not None:
+        write_report(report_rows, report_path)
+    failed = outcomes.where(F.col("publication_id").isNull()).count()
+    unnamed = bundles.where(F.col("bundle_id").isNull()).limit(1).count()
+    if failed or unnamed:
+        raise PublishError(
+            f"{failed} bundle(s) rejected by the gateway, {unnamed} bundle(s) without an id; "
+            f"all other receipts are stored",
+            stored,
+            report_rows,
+        )
+    return stored, report_rows
+
+
+def recovered_receipts(bundles: DataFrame, receipts: DataFrame, ledger: DataFrame, key_id: str) -> DataFrame:
+    """Receipts for publishable bundles without one whose token the ledger already holds."""
+    missing = bundles.where(F.col("bundle_id").isNotNull()).select("bundle_id").join(
+        receipts.select("bundle_id"), "bundle_id", "left_anti"
+    )
+    return missing.withColumn("request_token", request_token()).join(
+        ledger.select("request_token", "publication_id", "status"), "request_token", "inner"
+    ).select("bundle_id", "request_token", "publication_id", "status", F.lit(key_id).alias("key_id"))

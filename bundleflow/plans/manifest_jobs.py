@@ -12,6 +12,7 @@ from bundleflow.operators import reconcile as rc
 from bundleflow.session import work_dir
 from bundleflow.sources import manifest as mf
 from bundleflow.sources.keys import current_key, current_key_row
+from bundleflow.sources.stores import ReceiptStore
 from bundleflow.sources.tables import read_table
 
 # Default cutoff of reconcile_as_of: the totals as they stood at mid-year.
@@ -127,3 +128,18 @@ def bundle_release_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = clean_manifest(spark, tables_dir)
     receipts = read_table(spark, tables_dir, "publication_receipts")
     return publishing.release_status(clean, rc.publishable(clean), receipts)
+
+
+def recover_lost_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The receipt store after adding receipts the gateway holds but the store lost.
+
+    Existing receipts stay unchanged; the merged table is written once as a new store version.
+    """
+    receipts = read_table(spark, tables_dir, "publication_receipts")
+    key = current_key_row(read_table(spark, tables_dir, "signing_keys"))
+    recovered = publishing.recovered_receipts(
+        publishable_bundles(spark, tables_dir), receipts,
+        read_table(spark, tables_dir, "gateway_ledger"), key["key_id"],
+    )
+    store = ReceiptStore(spark, f"{work_dir(spark, 'receipts')}/receipts")
+    return store.replace(publishing.upsert_receipts(receipts, recovered))

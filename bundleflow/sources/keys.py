@@ -36,3 +36,19 @@ def current_key(keys: DataFrame) -> DataFrame:
 
 def current_key_row(keys: DataFrame):
     return current_key(keys).first()
+
+
+def key_pair(key_row, keystore: str):
+    """Paths of a key row's certificate and private key inside a keystore folder.
+
+    The certificate lies at ``<keystore>/<certificate_ref>``; its private key beside it,
+    with ``.key.pem`` in place of ``.cert.pem``. A row without a certificate_ref has none.
+    """
+    from bundleflow.operators.signing import KeyPair, SigningError
+
+    ref = key_row["certificate_ref"]
+    if ref is None:
+        raise SigningError(f"key {key_row['key_id']} has no certificate")
+    cert = f"{keystore.rstrip('/')}/{ref}"
+    key = cert[: -len(".cert.pem")] + ".key.pem" if cert.endswith(".cert.pem") else cert + ".key"
+    return KeyPair(certificate=cert, private_key=key)
