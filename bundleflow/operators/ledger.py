@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bundleflow.functions.descriptors import TOKEN_PREFIX, json_quote
 from bundleflow.functions.ledger_json import descriptor_check, ledger_document
+from bundleflow.session import ship_package
 
 LEDGER_COLUMNS = ["publication_id", "request_token", "status", "descriptor", "committed_at"]
 
@@ -27,6 +28,7 @@ RECEIPT_LOST = "RECEIPT_LOST"
 
 def parsed_files(files: DataFrame) -> DataFrame:
     """Ledger files with their parsed document; fails on content that is not a JSON object."""
+    ship_package(files.sparkSession)
     return files.select("file_id", "file_name", "written_at", ledger_document(F.col("content")).alias("_doc"))
 
 
@@ -161,6 +163,7 @@ def receipts_ledger_mismatch(receipts: DataFrame, ledger: DataFrame) -> DataFram
 
 def noncanonical_descriptors(ledger: DataFrame) -> DataFrame:
     """Stored descriptors that are not JSON, or not in their own canonical encoding."""
+    ship_package(ledger.sparkSession)
     checked = ledger.select("publication_id", "descriptor", descriptor_check(F.col("descriptor")).alias("_c"))
     reason = (
         F.when(~F.col("_c.is_json"), F.lit("NOT_JSON"))
@@ -173,6 +176,7 @@ def noncanonical_descriptors(ledger: DataFrame) -> DataFrame:
 
 def published_totals(ledger: DataFrame) -> DataFrame:
     """Per ledger row whose descriptor is a JSON object: its integral count and byte members."""
+    ship_package(ledger.sparkSession)
     checked = ledger.select("request_token", descriptor_check(F.col("descriptor")).alias("_c"))
     return checked.where(F.col("_c.is_object")).select(
         "request_token",

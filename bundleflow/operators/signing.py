@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bundleflow.session import checkpoint_root
+from bundleflow.session import checkpoint_root, ship_package
 
 # OpenSSL processes in flight per Spark task.
 PROCESSES_PER_TASK = 4
@@ -219,5 +219,6 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     An explicit partition count is kept by adaptive execution, which would otherwise merge
     a small shuffle into a single task and run every OpenSSL call there.
     """
+    ship_package(df.sparkSession)
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(max(2, 2 * cores))

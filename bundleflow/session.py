@@ -69,3 +69,34 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_dir(df.sparkSession, name)}/data"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Jobs that run Python on the executors (parsing, signing, delivery) call this first. The
+    package is zipped once per application into the shared work folder and added with
+    ``addPyFile``; a worker that already has the package installed is unaffected.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = work_dir(spark, "python").removeprefix("file:")
+    archive = os.path.join(target, "bundleflow.zip")
+    if "://" in archive:
+        raise RuntimeError("install bundleflow on the executors when the work folder is remote")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

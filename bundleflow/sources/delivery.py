@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bundleflow.session import materialize
+from bundleflow.session import materialize, ship_package
 
 RESPONSES = T.StructType(
     [T.StructField(c, T.StringType()) for c in
@@ -44,6 +44,7 @@ def deliver(
     partitions: int | None = None,
 ) -> DataFrame:
     """Send every signed submission once and return the stored responses."""
+    ship_package(signed.sparkSession)
     bodies = submission_bodies(signed)
     cores = signed.sparkSession.sparkContext.defaultParallelism
     bodies = bodies.repartition(partitions or max(2, 2 * cores))
