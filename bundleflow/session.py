@@ -49,15 +49,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` if it proves to hold at most ``max_rows`` rows, else return it as is.
 
-    The rows are fetched once (at most ``max_rows + 1``) and, when under the bound, become a
-    broadcast literal relation so the large side of the join is never shuffled. Beyond the
-    bound the caller's join falls back to a shuffle join chosen by the optimizer.
+    ``df`` is computed once and checkpointed to the shared checkpoint folder, then counted
+    (at most ``max_rows + 1`` rows are read). Under the bound it is marked for broadcast, so
+    the large side of the join is filtered in place without a shuffle; beyond it, the join
+    falls back to a shuffle join chosen by the optimizer. The data never passes through the
+    driver's Python process.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    spark = df.sparkSession
-    return F.broadcast(spark.createDataFrame(rows, df.schema))
+    checkpoint_root(df.sparkSession)
+    fixed = df.checkpoint(eager=True)
+    if fixed.limit(max_rows + 1).count() > max_rows:
+        return fixed
+    return F.broadcast(fixed)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
