@@ -213,11 +213,10 @@ def ledger_document_lines(ledger: DataFrame) -> DataFrame:
     so no step needs the whole ledger in one task.
     """
     rows = ledger.select("publication_id", "request_token", "status", "descriptor")
-    bounds = rows.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max("publication_id").alias("_last_pub"),
-        F.max("request_token").alias("_last_token"),
-    )
+    bounds = rows.agg(F.count(F.lit(1)).alias("_n"))
+    last = rows.agg(
+        F.struct(F.max("publication_id").alias("pub"), F.max("request_token").alias("token"))
+    ).scalar()
 
     def quoted(c: str):
         return F.coalesce(json_quote(F.col(c)), F.lit("null"))
@@ -230,18 +229,17 @@ def ledger_document_lines(ledger: DataFrame) -> DataFrame:
         F.lit('      "descriptor": '), quoted("descriptor"), F.lit("\n"),
         F.lit("    }"),
     )
-    with_bounds = rows.crossJoin(F.broadcast(bounds))
-    publications = with_bounds.select(
+    publications = rows.select(
         F.lit(1).alias("section"),
         F.col("publication_id").alias("key"),
-        F.concat(record, F.when(F.col("publication_id") != F.col("_last_pub"), F.lit(",")).otherwise(F.lit(""))).alias("text"),
+        F.concat(record, F.when(F.col("publication_id") != last.getField("pub"), F.lit(",")).otherwise(F.lit(""))).alias("text"),
     )
-    index = with_bounds.select(
+    index = rows.select(
         F.lit(3).alias("section"),
         F.col("request_token").alias("key"),
         F.concat(
             F.lit("    "), quoted("request_token"), F.lit(": "), quoted("publication_id"),
-            F.when(F.col("request_token") != F.col("_last_token"), F.lit(",")).otherwise(F.lit("")),
+            F.when(F.col("request_token") != last.getField("token"), F.lit(",")).otherwise(F.lit("")),
         ).alias("text"),
     )
     empty = F.col("_n") == 0

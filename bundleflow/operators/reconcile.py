@@ -47,12 +47,15 @@ def withdrawn_ids(withdrawals: DataFrame) -> DataFrame:
     return withdrawals.select(F.col("supersedes_id").alias("entry_id")).distinct()
 
 
-def withdrawal_guard(targets: DataFrame) -> DataFrame:
-    """One row over the distinct target set: how many targets, how many of them NULL."""
-    return targets.agg(
-        F.count(F.lit(1)).alias("_targets"),
-        F.count_if(F.col("entry_id").isNull()).alias("_null_targets"),
-    )
+def withdrawal_guard(withdrawals: DataFrame):
+    """A scalar subquery over the withdrawals: a struct of how many there are and how many
+    have a NULL target. Evaluated once, as a one-row aggregate, and compared in each task."""
+    return withdrawals.agg(
+        F.struct(
+            F.count(F.lit(1)).alias("targets"),
+            F.count_if(F.col("supersedes_id").isNull()).alias("null_targets"),
+        )
+    ).scalar()
 
 
 def apply_withdrawals(
@@ -60,23 +63,23 @@ def apply_withdrawals(
 ) -> DataFrame:
     """Drop every build whose ``entry_id`` is withdrawn.
 
-    The distinct target set feeds both a plain anti-join (the optimizer broadcasts it when
-    small, else shuffles both sides on ``entry_id``; builds with a NULL id never match) and,
-    in ``block`` mode, a one-row guard computed from the same shuffled set, which empties
-    the result when a target is NULL and keeps NULL-id builds only when there are no
-    withdrawals at all (SQL ``NOT IN`` semantics).
+    The distinct target set feeds a plain anti-join (the optimizer broadcasts it when small,
+    else shuffles both sides on ``entry_id``; builds with a NULL id never match). In
+    ``block`` mode a scalar subquery over the withdrawals then empties the result when a
+    target is NULL and keeps NULL-id builds only when there are no withdrawals at all (SQL
+    ``NOT IN`` semantics) without any join.
     """
     if null_targets not in ("block", "ignore"):
         raise ValueError("null_targets must be 'block' or 'ignore'")
-    targets = withdrawn_ids(withdrawals)
-    survivors = builds.join(targets.where(F.col("entry_id").isNotNull()), "entry_id", "left_anti")
+    targets = withdrawn_ids(withdrawals).where(F.col("entry_id").isNotNull())
+    survivors = builds.join(targets, "entry_id", "left_anti")
     if null_targets == "ignore":
         return survivors
-    guard = F.broadcast(withdrawal_guard(targets))
-    keep = (F.col("_targets") == 0) | (
-        (F.col("_null_targets") == 0) & F.col("entry_id").isNotNull()
+    guard = withdrawal_guard(withdrawals)
+    keep = (guard.getField("targets") == 0) | (
+        (guard.getField("null_targets") == 0) & F.col("entry_id").isNotNull()
     )
-    return survivors.crossJoin(guard).where(keep).select(*builds.columns)
+    return survivors.where(keep)
 
 
 def live_builds(rows: DataFrame, null_targets: str = "block") -> DataFrame:
