@@ -5,8 +5,10 @@ attributes, so signing the same bytes with the same key always gives the same PE
 retried task reproduces its output. Verification trusts exactly one certificate (no system
 stores, no revocation list) and ignores validity dates and key purpose.
 
-Each row costs one short OpenSSL process; the work runs in ``mapInPandas`` with a few
-processes in flight per task, and only distinct inputs are signed or verified. Keys travel
+The work runs in ``mapInPandas`` and only distinct inputs are signed or verified. Inside a
+task OpenSSL is called in-process through libcrypto (:mod:`bundleflow.functions.cms`); where
+that library cannot be loaded, each value costs one short ``openssl`` process, a few in flight
+per task. Keys travel
 to the executors as paths readable there, never as column values. Content and signatures
 are passed through pipes, so no scratch file is written.
 """
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bundleflow.functions import cms
 from bundleflow.session import checkpoint_root, ship_package
 
 # OpenSSL processes in flight per Spark task.
@@ -103,6 +106,25 @@ def verify_bytes(content: bytes, signature_pem: str, certificate: str, exe: str
     return proc.returncode == 0
 
 
+def sign_many(contents: list[bytes], pairs: list[KeyPair]) -> list[str]:
+    """Signatures of many contents, in-process through libcrypto when it loads, else by
+    :data:`PROCESSES_PER_TASK` OpenSSL processes at a time."""
+    if cms.available():
+        return [cms.sign(content, pair.certificate, pair.private_key) for content, pair in zip(contents, pairs)]
+    exe = _openssl()
+    with ThreadPoolExecutor(PROCESSES_PER_TASK) as pool:
+        return list(pool.map(lambda job: sign_bytes(job[0], job[1], exe), zip(contents, pairs)))
+
+
+def verify_many(contents: list[bytes], signatures: list[str], certificate: str) -> list[bool]:
+    """Verdicts for many (content, signature) pairs against one trust anchor."""
+    if cms.available():
+        return [cms.verify(content, sig, certificate) for content, sig in zip(contents, signatures)]
+    exe = _openssl()
+    with ThreadPoolExecutor(PROCESSES_PER_TASK) as pool:
+        return list(pool.map(lambda job: verify_bytes(job[0], job[1], certificate, exe), zip(contents, signatures)))
+
+
 def sign_column(
     df: DataFrame,
     text_col: str,
@@ -135,16 +157,12 @@ def sign_column(
     key_map = dict(keys)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        exe = _openssl()
-        with ThreadPoolExecutor(PROCESSES_PER_TASK) as pool:
-            for batch in batches:
-                jobs = [
-                    pool.submit(sign_bytes, text.encode("utf-8"), key_map[key], exe)
-                    for text, key in zip(batch["_text"], batch["_key"])
-                ]
-                batch = batch.copy()
-                batch["_signature"] = [job.result() for job in jobs]
-                yield batch
+        for batch in batches:
+            batch = batch.copy()
+            batch["_signature"] = sign_many(
+                [text.encode("utf-8") for text in batch["_text"]], [key_map[k] for k in batch["_key"]]
+            )
+            yield batch
 
     signed = spread_for_cpu(wanted).mapInPandas(run, schema).select("_pair", "_signature")
     return (
@@ -162,19 +180,13 @@ def verify_pairs(pairs: DataFrame, certificate: str) -> DataFrame:
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        exe = _openssl()
         require_file(certificate, "current certificate")
-        with ThreadPoolExecutor(PROCESSES_PER_TASK) as pool:
-            for batch in batches:
-                jobs = [
-                    pool.submit(
-                        verify_bytes, text.encode("utf-8"), sig, certificate, exe
-                    )
-                    for text, sig in zip(batch["_text"], batch["_signature"])
-                ]
-                batch = batch.copy()
-                batch["_trusted"] = [job.result() for job in jobs]
-                yield batch
+        for batch in batches:
+            batch = batch.copy()
+            batch["_trusted"] = verify_many(
+                [text.encode("utf-8") for text in batch["_text"]], list(batch["_signature"]), certificate
+            )
+            yield batch
 
     return spread_for_cpu(pairs).mapInPandas(run, schema)
 

@@ -114,3 +114,17 @@ def test_null_bundle_fails_after_storing_the_rest(spark, keys, tmp_path):
         pb.publish(with_null, store, ledger_path, "current-key", current)
     assert failure.value.receipts.count() == 6
     assert store.current().count() == 6
+
+
+def test_in_process_signing_matches_the_openssl_command(keys):
+    from bundleflow.functions import cms
+
+    current, revoked = keys
+    assert cms.available()
+    text = "désormais\n".encode()
+    assert cms.sign(text, current.certificate, current.private_key) == sign_bytes(text, current)
+    by_command = sign_bytes(text, revoked)
+    assert cms.verify(text, sign_bytes(text, current), current.certificate)
+    assert not cms.verify(text, by_command, current.certificate)
+    assert verify_bytes(text, by_command, revoked.certificate) == cms.verify(text, by_command, revoked.certificate)
+    assert not cms.verify(text, "", current.certificate)
