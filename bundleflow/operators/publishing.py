@@ -204,3 +204,19 @@ def recovered_receipts(bundles: DataFrame, receipts: DataFrame, ledger: DataFram
     return missing.withColumn("request_token", request_token()).join(
         ledger.select("request_token", "publication_id", "status"), "request_token", "inner"
     ).select("bundle_id", "request_token", "publication_id", "status", F.lit(key_id).alias("key_id"))
+
+
+def key_receipt_counts(receipts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Per key id named by a key row or a stored receipt: its status and stored receipts.
+
+    A NULL key id in the receipts is one group; the key table is small and size-checked
+    before it is broadcast.
+    """
+    counts = receipts.groupBy(F.col("key_id").alias("_count_key")).agg(F.count(F.lit(1)).alias("receipts"))
+    statuses = bounded_broadcast(keys.select(F.col("key_id").alias("_status_key"), F.col("status").alias("key_status")))
+    ids = keys.select("key_id").unionByName(receipts.select("key_id")).distinct()
+    return (
+        ids.join(statuses, F.col("key_id").eqNullSafe(F.col("_status_key")), "left")
+        .join(counts, F.col("key_id").eqNullSafe(F.col("_count_key")), "left")
+        .select("key_id", "key_status", F.coalesce(F.col("receipts"), F.lit(0)).alias("receipts"))
+    )

@@ -143,3 +143,15 @@ def recover_lost_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     store = ReceiptStore(spark, f"{work_dir(spark, 'receipts')}/receipts")
     return store.replace(publishing.upsert_receipts(receipts, recovered))
+
+
+def load_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality figures of every manifest load, to spot bad producers before loads are rejected."""
+    return audits.load_quality(raw_manifest(spark, tables_dir))
+
+
+def key_receipt_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored receipts per signing key, with the key's status, to plan a key rotation."""
+    return publishing.key_receipt_counts(
+        read_table(spark, tables_dir, "publication_receipts"), read_table(spark, tables_dir, "signing_keys")
+    )

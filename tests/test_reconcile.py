@@ -94,7 +94,7 @@ def test_reloading_every_file_changes_no_total(spark):
         "reconcile_bundles", "reconcile_bundles_ignore_null_targets", "reconcile_as_of",
         "dedupe_manifest", "withdrawn_entries", "live_builds", "rejected_manifest_loads",
         "load_manifest_files", "manifest_duplicates", "conflicting_entries", "withdrawal_audit",
-        "unrecognized_records",
+        "unrecognized_records", "load_quality_report", "key_receipt_counts",
     ],
 )
 def test_manifest_jobs_match_reference_sql(spark, scale, name):
