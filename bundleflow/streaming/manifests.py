@@ -4,9 +4,9 @@ Input is a file stream of raw manifest rows (:data:`bundleflow.schemas.RAW_MANIF
 more whole loads per file) or of CSV files (:func:`manifest_csv_stream`). Each micro-batch
 appends its clean loads to the manifest table and quarantines the rest
 (:func:`bundleflow.sources.manifest.append_loads`, which skips loads already present, so a
-replayed batch adds nothing). Totals are recomputed over the whole table after each batch,
-because a late withdrawal can remove a build counted long ago; they are written per batch id
-and the latest complete batch is current.
+replayed batch adds nothing). Totals are written per batch id and the latest complete batch
+is current. They are updated incrementally: only bundles that gain a build or lose one to a
+new withdrawal (a late withdrawal can remove a build counted long ago) are recomputed.
 """
 
 from __future__ import annotations
@@ -14,13 +14,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bundleflow.operators.reconcile import reconcile
-from bundleflow.schemas import BUNDLES, MANIFEST_COLUMNS, MANIFEST_CSV, RAW_MANIFEST
-from bundleflow.sources.manifest import append_loads, read_loaded_manifest
+from pyspark.sql import types as T
+
+from bundleflow.operators.reconcile import (
+    apply_withdrawals,
+    builds_of,
+    dedupe_manifest,
+    reconcile,
+    summarize_bundles,
+    withdrawals_of,
+    withdrawn_ids,
+)
+from bundleflow.schemas import BUNDLES, LOAD_KEY, MANIFEST_COLUMNS, MANIFEST_CSV, RAW_MANIFEST
+from bundleflow.session import bounded_broadcast
+from bundleflow.sources.manifest import append_loads, existing_load_keys, read_loaded_manifest
 from bundleflow.sources.stores import path_exists
 from bundleflow.streaming.common import batch_complete, batch_path, limit_files as _limit, run_available
 
 
+LOAD_KEYS = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("loaded_at", T.TimestampType())])
+
+
 class ManifestPaths:
     """Folders of one manifest stream: table, quarantine, totals and stream checkpoint."""
 
@@ -29,6 +43,7 @@ class ManifestPaths:
         self.table = f"{root}/manifest"
         self.quarantine = f"{root}/quarantine"
         self.totals = f"{root}/totals"
+        self.deltas = f"{root}/deltas"
         self.checkpoint = f"{root}/checkpoint"
 
 
@@ -52,32 +67,93 @@ def manifest_csv_stream(spark: SparkSession, source: str, max_files: int | None
     )
 
 
+def _completed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(batch id, path) of the complete per-batch outputs under ``root``, in batch order."""
+    if not path_exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            done.append((int(name[len("batch="):]), status.getPath().toString()))
+    return sorted(done)
+
+
+def incremental_totals(
+    spark: SparkSession, table: DataFrame, new_rows: DataFrame, previous: DataFrame | None
+) -> DataFrame:
+    """Bundle totals after ``new_rows`` joined ``table``, recomputing only affected bundles.
+
+    A bundle is affected when a new build lands in it, or when a new withdrawal targets the
+    entry id of one of its builds (wherever and whenever that build arrived). Totals of all
+    other bundles carry over from ``previous``. Two cases change every bundle and fall back
+    to a full recomputation: the first withdrawals ever (builds with a NULL entry id stop
+    surviving) and a NULL withdrawal target (the result becomes empty).
+    """
+    if previous is None:
+        return reconcile(table, ordered=False)
+    stats = withdrawals_of(table).agg(
+        F.count(F.lit(1)).alias("all"), F.count_if(F.col("supersedes_id").isNull()).alias("nulls")
+    ).first()
+    if stats["nulls"] > 0:
+        return spark.createDataFrame([], BUNDLES)
+    new_withdrawals = withdrawals_of(new_rows)
+    if new_withdrawals.limit(1).count() and stats["all"] == new_withdrawals.count():
+        return reconcile(table, ordered=False)
+    targets = withdrawn_ids(new_withdrawals).where(F.col("entry_id").isNotNull())
+    hit = builds_of(table).select("entry_id", "bundle_id").join(targets, "entry_id", "left_semi")
+    affected = bounded_broadcast(
+        builds_of(new_rows).select("bundle_id").unionByName(hit.select("bundle_id")).distinct()
+    ).withColumnRenamed("bundle_id", "_affected")
+    same = F.col("bundle_id").eqNullSafe(F.col("_affected"))
+    rows = table.join(affected, same, "left_semi")
+    fresh = summarize_bundles(
+        apply_withdrawals(builds_of(dedupe_manifest(rows)), withdrawals_of(table))
+    )
+    kept = previous.join(affected, same, "left_anti")
+    return kept.unionByName(fresh)
+
+
 def load_stream(stream: DataFrame, paths: ManifestPaths, with_totals: bool = False) -> None:
     """Run the stream until drained: append clean loads, quarantine failing ones, optionally
-    publish current bundle totals after each batch."""
+    publish current bundle totals after each batch.
+
+    Each batch first records which of its loads are new (under its batch id, reused when the
+    batch is replayed), so a retry after a crash between appending and totalling still knows
+    its delta. Totals are then updated incrementally from the latest complete earlier batch.
+    """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        delta_path = batch_path(paths.deltas, batch_id)
+        if not batch_complete(spark, delta_path):
+            keys = batch.select(*LOAD_KEY).distinct()
+            known = existing_load_keys(spark, paths.table)
+            if known is not None:
+                keys = keys.join(known, LOAD_KEY, "left_anti")
+            keys.write.mode("overwrite").parquet(delta_path)
+        delta = spark.read.schema(LOAD_KEYS).parquet(delta_path)
         append_loads(batch, paths.table, paths.quarantine)
-        if with_totals:
-            out = batch_path(paths.totals, batch_id)
-            if not batch_complete(spark, out):
-                totals = reconcile(read_loaded_manifest(spark, paths.table), ordered=False)
-                totals.write.mode("overwrite").parquet(out)
+        if not with_totals:
+            return
+        out = batch_path(paths.totals, batch_id)
+        if batch_complete(spark, out) or delta.limit(1).count() == 0:
+            return
+        earlier = [path for bid, path in _completed_batches(spark, paths.totals) if bid < batch_id]
+        previous = spark.read.schema(BUNDLES).parquet(earlier[-1]) if earlier else None
+        table = read_loaded_manifest(spark, paths.table)
+        new_rows = table.join(F.broadcast(delta), LOAD_KEY, "left_semi")
+        incremental_totals(spark, table, new_rows, previous).write.mode("overwrite").parquet(out)
 
     run_available(stream, handle, paths.checkpoint)
 
 
 def current_totals(spark: SparkSession, paths: ManifestPaths) -> DataFrame:
     """Bundle totals of the latest complete batch (empty before the first batch)."""
-    if not path_exists(spark, paths.totals):
-        return spark.createDataFrame([], BUNDLES)
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(paths.totals)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = sorted(
-        s.getPath().toString() for s in fs.listStatus(fs_path)
-        if fs.exists(s.getPath().suffix("/_SUCCESS"))
-    )
+    done = _completed_batches(spark, paths.totals)
     if not done:
         return spark.createDataFrame([], BUNDLES)
-    return spark.read.schema(BUNDLES).parquet(done[-1])
+    return spark.read.schema(BUNDLES).parquet(done[-1][1])

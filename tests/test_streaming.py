@@ -39,3 +39,21 @@ def test_a_late_withdrawal_removes_an_earlier_build(spark, scratch):
     load(spark, late).write.mode("append").parquet(source)
     sm.load_stream(sm.raw_load_stream(spark, source), paths, with_totals=True)
     assert sm.current_totals(spark, paths).count() == 0
+
+
+def test_first_withdrawal_drops_builds_without_an_entry_id(spark, scratch):
+    t = BASE[0][1]
+    steps = [
+        [("a.csv", t, None, "BND-1", "5", "BUILD", None), ("a.csv", t, "MFR-1", "BND-2", "2", "BUILD", None)],
+        [("b.csv", t, "MFR-3", "BND-3", "1", "WITHDRAWAL", "MFR-404")],
+        [("c.csv", t, "MFR-4", "BND-2", "3", "BUILD", None)],
+        [("d.csv", t, "MFR-5", "BND-3", "1", "WITHDRAWAL", None)],
+    ]
+    expected = [{"BND-1": (1, 5), "BND-2": (1, 2)}, {"BND-2": (1, 2)}, {"BND-2": (2, 5)}, {}]
+    source = os.path.join(scratch, "incoming")
+    paths = sm.ManifestPaths(os.path.join(scratch, "state"))
+    for rows, want in zip(steps, expected):
+        load(spark, rows).write.mode("append").parquet(source)
+        sm.load_stream(sm.raw_load_stream(spark, source), paths, with_totals=True)
+        got = {r["bundle_id"]: (r["artifact_count"], r["total_bytes"]) for r in sm.current_totals(spark, paths).collect()}
+        assert got == want
