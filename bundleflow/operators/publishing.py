@@ -56,11 +56,14 @@ def report(bundles: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def write_report(report_rows: DataFrame, path: str) -> None:
-    """Write the report as text, one line per row, in bundle then stage order."""
+    """Write the report as text, one line per row, in bundle then stage order.
+
+    The global sort range-partitions the lines, so the part files, read in name order, are
+    the report; no task holds the whole report.
+    """
     (
         report_rows.orderBy(F.col("bundle_id").asc_nulls_last(), "stage")
         .select("line")
-        .coalesce(1)
         .write.mode("overwrite")
         .text(path)
     )

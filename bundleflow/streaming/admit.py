@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from bundleflow.functions.requests import PARSED_BODY
-from bundleflow.operators.admission import PARSED_COLUMNS, admit, admitted_publications, parse_requests
+from bundleflow.operators.admission import OUTCOME_COLUMNS, PARSED_COLUMNS, admit, admitted_publications, parse_requests
 from bundleflow.schemas import GATEWAY_REQUESTS
 from bundleflow.sources.stores import append_publications, path_exists, read_ledger
 from bundleflow.streaming.common import batch_complete, batch_path, limit_files as _limit, run_available
@@ -28,7 +28,7 @@ PARSED_REQUESTS = T.StructType(
 
 OUTCOMES = T.StructType(
     [T.StructField("seq", T.LongType())]
-    + [T.StructField(c, T.StringType()) for c in ("request_token", "outcome", "publication_id", "status")]
+    + [T.StructField(c, T.StringType()) for c in ("request_token", "outcome", "publication_id", "status", "descriptor")]
 )
 
 
@@ -65,7 +65,7 @@ def admit_batch(batch: DataFrame, batch_id: int, ledger_path: str, paths: Admiss
         decided = admit(parsed, read_ledger(spark, ledger_path), certificate)
         decided.write.mode("overwrite").parquet(outcomes_path)
     outcomes = spark.read.schema(OUTCOMES).parquet(outcomes_path)
-    append_publications(spark, ledger_path, admitted_publications(outcomes, parsed))
+    append_publications(spark, ledger_path, admitted_publications(outcomes))
 
 
 def run_admission_stream(stream: DataFrame, ledger_path: str, paths: AdmissionPaths, certificate: str) -> None:
@@ -80,5 +80,5 @@ def run_admission_stream(stream: DataFrame, ledger_path: str, paths: AdmissionPa
 def read_outcomes(spark: SparkSession, paths: AdmissionPaths) -> DataFrame:
     """Every stored outcome so far, one row per request."""
     if not path_exists(spark, paths.outcomes):
-        return spark.createDataFrame([], OUTCOMES)
-    return spark.read.schema(OUTCOMES).parquet(paths.outcomes).select(*OUTCOMES.fieldNames())
+        return spark.createDataFrame([], OUTCOMES).select(*OUTCOME_COLUMNS)
+    return spark.read.schema(OUTCOMES).parquet(paths.outcomes).select(*OUTCOME_COLUMNS)

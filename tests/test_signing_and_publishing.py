@@ -85,7 +85,9 @@ def test_publish_signs_new_bundles_once_and_reruns_add_nothing(spark, keys, tmp_
     assert {r["descriptor"] for r in ledger if r["request_token"] == "token-BND-2"} == {
         '{"artifact_count":1,"bundle_id":"BND-2","total_bytes":null}'
     }
-    lines = [r["value"] for r in spark.read.text(str(tmp_path / "report")).collect()]
+    report_dir = tmp_path / "report"
+    parts = sorted(p for p in os.listdir(report_dir) if p.startswith("part-"))
+    lines = "".join((report_dir / p).read_text() for p in parts).splitlines()
     assert lines[:2] == [
         "BUNDLE BND-1 SIGNED KEY=revoked-key",
         "BUNDLE BND-1 PUBLISHED RECEIPT=pub_old1 TOKEN=token-BND-1 STATUS=PUBLISHED",
