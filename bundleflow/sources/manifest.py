@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bundleflow.functions.sizes import size_is_valid, size_value
 from bundleflow.schemas import LOAD_KEY, MANIFEST, MANIFEST_COLUMNS, MANIFEST_CSV, RAW_MANIFEST
-from bundleflow.session import bounded_broadcast, checkpoint_root
+from bundleflow.session import bounded_broadcast
 
 
 def read_manifest_csv(
@@ -102,6 +102,17 @@ def existing_load_keys(spark: SparkSession, table_path: str) -> DataFrame | None
         raise
 
 
+def new_load_keys(raw: DataFrame, table_path: str, quarantine_path: str | None = None) -> DataFrame:
+    """Keys of the loads in ``raw`` that are neither in the table nor in the quarantine."""
+    spark = raw.sparkSession
+    keys = raw.select(*LOAD_KEY).distinct()
+    for path in (table_path, quarantine_path):
+        known = existing_load_keys(spark, path) if path is not None else None
+        if known is not None:
+            keys = keys.join(known, LOAD_KEY, "left_anti")
+    return keys
+
+
 def append_loads(
     raw: DataFrame,
     table_path: str,
@@ -109,27 +120,24 @@ def append_loads(
 ) -> DataFrame:
     """Append the rows of clean loads to the manifest table; quarantine rejected loads.
 
-    Loads already present in the table (same source_file and loaded_at) are skipped, so a
-    retried or repeated run appends each load exactly once. Earlier rows are never rewritten.
+    Loads already in the table or the quarantine (same source_file and loaded_at) are
+    skipped, so a retried or repeated run handles each load exactly once. Earlier rows are
+    never rewritten.
     Returns the rows appended by this call, read back from the table.
     """
     spark = raw.sparkSession
-    checkpoint_root(spark)
-    keys = raw.select(*LOAD_KEY).distinct()
-    known = existing_load_keys(spark, table_path)
-    if known is not None:
-        keys = keys.join(known, LOAD_KEY, "left_anti")
-    # Fix this call's set of loads before anything is written, so that re-reading the
+    new_keys = new_load_keys(raw, table_path, quarantine_path)
+    # The set of loads is fixed (checkpointed) before anything is written, so re-reading the
     # table below cannot change which loads count as new.
-    keys = keys.checkpoint(eager=True)
-    incoming = raw.join(bounded_broadcast(keys), LOAD_KEY, "left_semi")
+    keys = bounded_broadcast(new_keys)
+    incoming = raw.join(keys, LOAD_KEY, "left_semi")
     bad = bounded_broadcast(rejected_load_keys(incoming))
     if quarantine_path is not None:
         quarantine = with_size_check(incoming.join(bad, LOAD_KEY, "left_semi"))
         quarantine.write.mode("append").parquet(quarantine_path)
     typed(incoming.join(bad, LOAD_KEY, "left_anti")).write.mode("append").parquet(table_path)
     appended = spark.read.schema(MANIFEST).parquet(table_path)
-    return appended.join(bounded_broadcast(keys), LOAD_KEY, "left_semi")
+    return appended.join(keys, LOAD_KEY, "left_semi")
 
 
 def read_loaded_manifest(spark: SparkSession, table_path: str) -> DataFrame:

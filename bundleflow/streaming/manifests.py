@@ -27,7 +27,7 @@ from bundleflow.operators.reconcile import (
 )
 from bundleflow.schemas import BUNDLES, LOAD_KEY, MANIFEST_COLUMNS, MANIFEST_CSV, RAW_MANIFEST
 from bundleflow.session import bounded_broadcast
-from bundleflow.sources.manifest import append_loads, existing_load_keys, read_loaded_manifest
+from bundleflow.sources.manifest import append_loads, new_load_keys, read_loaded_manifest
 from bundleflow.sources.stores import path_exists
 from bundleflow.streaming.common import batch_complete, batch_path, limit_files as _limit, run_available
 
@@ -130,11 +130,7 @@ def load_stream(stream: DataFrame, paths: ManifestPaths, with_totals: bool = Fal
     def handle(batch: DataFrame, batch_id: int) -> None:
         delta_path = batch_path(paths.deltas, batch_id)
         if not batch_complete(spark, delta_path):
-            keys = batch.select(*LOAD_KEY).distinct()
-            known = existing_load_keys(spark, paths.table)
-            if known is not None:
-                keys = keys.join(known, LOAD_KEY, "left_anti")
-            keys.write.mode("overwrite").parquet(delta_path)
+            new_load_keys(batch, paths.table, paths.quarantine).write.mode("overwrite").parquet(delta_path)
         delta = spark.read.schema(LOAD_KEYS).parquet(delta_path)
         append_loads(batch, paths.table, paths.quarantine)
         if not with_totals:

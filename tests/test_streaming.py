@@ -57,3 +57,13 @@ def test_first_withdrawal_drops_builds_without_an_entry_id(spark, scratch):
         sm.load_stream(sm.raw_load_stream(spark, source), paths, with_totals=True)
         got = {r["bundle_id"]: (r["artifact_count"], r["total_bytes"]) for r in sm.current_totals(spark, paths).collect()}
         assert got == want
+
+
+def test_a_replayed_batch_appends_nothing_twice(spark, scratch):
+    raw = load(spark, BASE)
+    paths = sm.ManifestPaths(os.path.join(scratch, "state"))
+    batch = raw.where(raw.source_file != "b.csv")
+    for _ in range(2):
+        mf.append_loads(batch, paths.table, paths.quarantine)
+    assert spark_rows(mf.read_loaded_manifest(spark, paths.table)) == spark_rows(mf.clean_rows(batch))
+    assert spark.read.parquet(paths.quarantine).count() == 1
