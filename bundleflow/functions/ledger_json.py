@@ -8,8 +8,6 @@ out are then joined and grouped by Spark.
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -140,7 +138,3 @@ def _check_descriptors(texts: pd.Series) -> pd.DataFrame:
 def descriptor_check(text: Column) -> Column:
     """Struct telling whether a stored descriptor is JSON, its canonical form and its totals."""
     return _check_descriptors(text)
-
-
-def dumps(value) -> str:
-    return json.dumps(value)
