@@ -80,8 +80,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the session's Python workers.
 
     Jobs that run Python on the executors (parsing, signing, delivery) call this first. The
-    package is zipped once per application into the shared work folder and added with
-    ``addPyFile``; a worker that already has the package installed is unaffected.
+    package is zipped once per application into the work folder and added with
+    ``addPyFile``; a worker that already has the package installed is unaffected. When the
+    work folder is remote storage, the package must be installed on the executors.
     """
     sc = spark.sparkContext
     app = sc.applicationId
@@ -89,11 +90,15 @@ def ship_package(spark: SparkSession) -> None:
         return
     import zipfile
 
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        # Shared storage the driver cannot write with plain file APIs: the package is
+        # expected to be installed on the executors, as on any production cluster.
+        _SHIPPED.add(app)
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = work_dir(spark, "python").removeprefix("file:")
     archive = os.path.join(target, "bundleflow.zip")
-    if "://" in archive:
-        raise RuntimeError("install bundleflow on the executors when the work folder is remote")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
