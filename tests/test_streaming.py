@@ -67,3 +67,41 @@ def test_a_replayed_batch_appends_nothing_twice(spark, scratch):
         mf.append_loads(batch, paths.table, paths.quarantine)
     assert spark_rows(mf.read_loaded_manifest(spark, paths.table)) == spark_rows(mf.clean_rows(batch))
     assert spark.read.parquet(paths.quarantine).count() == 1
+
+
+def test_admission_stream_equals_batch_admission(spark, scratch):
+    import datetime as dt
+
+    from bundleflow.operators import admission as adm
+    from bundleflow.operators.signing import sign_bytes
+    from bundleflow.schemas import GATEWAY_REQUESTS, LEDGER
+    from bundleflow.sources.stores import read_ledger
+    from bundleflow.streaming import admit as sa
+    from tests.test_admission_model import body
+    from tests.test_signing_and_publishing import make_key
+
+    current = make_key(scratch, "current")
+    other = make_key(scratch, "other")
+    t = dt.datetime(2026, 8, 1)
+    plan = [("tok-a", other), ("tok-a", current), ("tok-b", current), ("tok-a", current), ("tok-c", other),
+            ("tok-b", other), ("tok-c", current), ("tok-known", other)]
+    rows = [(seq, t, "k", body(token, sign_bytes(b"d", key), "d")) for seq, (token, key) in enumerate(plan, 1)]
+    requests = spark.createDataFrame(rows, GATEWAY_REQUESTS)
+    ledger_rows = [("pub_known", "tok-known", "PUBLISHED", "d", t)]
+    batch = adm.admit(adm.parse_requests(requests), spark.createDataFrame(ledger_rows, LEDGER), current.certificate)
+    want = {r["seq"]: (r["outcome"], r["publication_id"]) for r in batch.collect()}
+
+    ledger_path = os.path.join(scratch, "ledger")
+    spark.createDataFrame(ledger_rows, LEDGER).write.parquet(ledger_path)
+    source = os.path.join(scratch, "incoming")
+    paths = sa.AdmissionPaths(os.path.join(scratch, "admission"))
+    for lo, hi in [(1, 3), (4, 6), (7, 8)]:
+        requests.where(f"seq between {lo} and {hi}").write.mode("append").parquet(source)
+        sa.run_admission_stream(sa.raw_request_stream(spark, source), ledger_path, paths, current.certificate)
+    got = {r["seq"]: (r["outcome"], r["publication_id"]) for r in sa.read_outcomes(spark, paths).collect()}
+    assert got == want
+    assert [want[s][0] for s in sorted(want)] == [
+        "UNTRUSTED_SIGNATURE", "PUBLISHED", "PUBLISHED", "REPLAYED", "UNTRUSTED_SIGNATURE",
+        "REPLAYED", "PUBLISHED", "REPLAYED",
+    ]
+    assert read_ledger(spark, ledger_path).count() == 4
