@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bundleflow.functions.sizes import size_is_valid, size_value
@@ -77,20 +77,56 @@ def typed(raw: DataFrame) -> DataFrame:
     )
 
 
+# Largest set of loads applied as a literal filter; larger sets become a join.
+LITERAL_LOAD_LIMIT = 1000
+
+
+def load_key() -> Column:
+    """One text per load: its file and its load time in microseconds (digits only, so the
+    pair is recovered unambiguously at the last separator)."""
+    return F.concat_ws("|", F.col("source_file"), F.unix_micros(F.col("loaded_at")).cast("string"))
+
+
+class LoadSet:
+    """A fixed set of loads, applied to manifest rows without shuffling them.
+
+    The set is computed once. Up to :data:`LITERAL_LOAD_LIMIT` loads, its keys are fetched and
+    become an ``IN`` filter evaluated in the scan stage; a larger set is checkpointed and
+    joined, broadcast when its size allows (:func:`bundleflow.session.bounded_broadcast`).
+    """
+
+    def __init__(self, keys: DataFrame):
+        values = keys.select(load_key().alias("_k")).distinct().limit(LITERAL_LOAD_LIMIT + 1).collect()
+        if len(values) <= LITERAL_LOAD_LIMIT:
+            self.values = [v["_k"] for v in values]
+            self.table = None
+        else:
+            self.values = None
+            self.table = bounded_broadcast(keys.select(*LOAD_KEY).distinct())
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        if self.table is None:
+            return rows.where(load_key().isin(self.values))
+        return rows.join(self.table, LOAD_KEY, "left_semi")
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        if self.table is None:
+            return rows.where(~load_key().isin(self.values))
+        return rows.join(self.table, LOAD_KEY, "left_anti")
+
+
 def clean_rows(raw: DataFrame) -> DataFrame:
     """Rows of clean loads, every occurrence kept, with typed sizes.
 
-    Rejected load keys are few (one per bad file), so they are checked for size, collected
-    and broadcast; the manifest itself is then filtered in place without a shuffle.
+    Rejected loads are few (one per bad file); they are found in a first pass over three
+    columns and then filtered out of the manifest in place, without a shuffle.
     """
-    bad = bounded_broadcast(rejected_load_keys(raw))
-    return typed(raw.join(bad, LOAD_KEY, "left_anti"))
+    return typed(LoadSet(rejected_load_keys(raw)).drop(raw))
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
     """Rows of rejected loads, as read, flagged with whether their own size passed."""
-    bad = bounded_broadcast(rejected_load_keys(raw))
-    return with_size_check(raw.join(bad, LOAD_KEY, "left_semi"))
+    return with_size_check(LoadSet(rejected_load_keys(raw)).keep(raw))
 
 
 def existing_load_keys(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -126,18 +162,16 @@ def append_loads(
     Returns the rows appended by this call, read back from the table.
     """
     spark = raw.sparkSession
-    new_keys = new_load_keys(raw, table_path, quarantine_path)
-    # The set of loads is fixed (checkpointed) before anything is written, so re-reading the
-    # table below cannot change which loads count as new.
-    keys = bounded_broadcast(new_keys)
-    incoming = raw.join(keys, LOAD_KEY, "left_semi")
-    bad = bounded_broadcast(rejected_load_keys(incoming))
+    # The set of new loads is fixed before anything is written, so re-reading the table
+    # below cannot change which loads count as new.
+    new = LoadSet(new_load_keys(raw, table_path, quarantine_path))
+    incoming = new.keep(raw)
+    bad = LoadSet(rejected_load_keys(incoming))
     if quarantine_path is not None:
-        quarantine = with_size_check(incoming.join(bad, LOAD_KEY, "left_semi"))
-        quarantine.write.mode("append").parquet(quarantine_path)
-    typed(incoming.join(bad, LOAD_KEY, "left_anti")).write.mode("append").parquet(table_path)
-    appended = spark.read.schema(MANIFEST).parquet(table_path)
-    return appended.join(keys, LOAD_KEY, "left_semi")
+        bad_rows = with_size_check(bad.keep(incoming))
+        bad_rows.write.mode("append").parquet(quarantine_path)
+    typed(bad.drop(incoming)).write.mode("append").parquet(table_path)
+    return new.keep(spark.read.schema(MANIFEST).parquet(table_path))
 
 
 def read_loaded_manifest(spark: SparkSession, table_path: str) -> DataFrame:

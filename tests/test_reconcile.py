@@ -111,3 +111,11 @@ def test_load_manifest_files_appends_each_load_once(spark, scratch):
     assert spark_rows(mf.read_loaded_manifest(spark, table)) == spark_rows(first)
     quarantined = spark.read.parquet(os.path.join(scratch, "quarantine"))
     assert {r["source_file"] for r in quarantined.collect()} == {"c.csv"}
+
+
+def test_large_load_sets_are_joined_with_the_same_result(spark, monkeypatch):
+    raw = load(spark, BASE)
+    literal = spark_rows(mf.clean_rows(raw))
+    monkeypatch.setattr(mf, "LITERAL_LOAD_LIMIT", 0)
+    assert spark_rows(mf.clean_rows(raw)) == literal
+    assert {r["source_file"] for r in mf.quarantined_rows(raw).collect()} == {"c.csv"}
