@@ -223,3 +223,33 @@ def key_receipt_counts(receipts: DataFrame, keys: DataFrame) -> DataFrame:
         .join(counts, F.col("key_id").eqNullSafe(F.col("_count_key")), "left")
         .select("key_id", "key_status", F.coalesce(F.col("receipts"), F.lit(0)).alias("receipts"))
     )
+
+
+def run_summary(
+    bundles: DataFrame, receipts_before: DataFrame, ledger_before: DataFrame, receipts_after: DataFrame
+) -> DataFrame:
+    """One row of figures for a publication run, from the states before and after it.
+
+    replayed: publishable bundles that already had a receipt; recovered: new receipts whose
+    token the ledger already held (a run stopped before storing them); published: new receipts
+    that created a publication; failed: publishable bundles still without a receipt;
+    unnamed: publishable rows with a NULL bundle id, which are never published. Each figure is
+    a scalar subquery over partially aggregated counts.
+    """
+    named = bundles.where(F.col("bundle_id").isNotNull()).select("bundle_id")
+    before = receipts_before.select("bundle_id")
+    fresh = receipts_after.join(before, "bundle_id", "left_anti").join(named, "bundle_id", "left_semi")
+    known = fresh.join(ledger_before.select("request_token"), "request_token", "left_semi")
+    unknown = fresh.join(ledger_before.select("request_token"), "request_token", "left_anti")
+
+    def count(df: DataFrame):
+        return df.agg(F.count(F.lit(1))).scalar()
+
+    spark = bundles.sparkSession
+    return spark.range(1).select(
+        count(named.join(before, "bundle_id", "left_semi")).alias("replayed"),
+        count(known).alias("recovered"),
+        count(unknown).alias("published"),
+        count(named.join(receipts_after.select("bundle_id"), "bundle_id", "left_anti")).alias("failed"),
+        count(bundles.where(F.col("bundle_id").isNull())).alias("unnamed"),
+    )
