@@ -35,6 +35,9 @@ from bundleflow.streaming.common import batch_complete, batch_path, limit_files
 LOAD_KEYS = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("loaded_at", T.TimestampType())])
 
 
+COUNTS = T.StructType([T.StructField("withdrawals", T.LongType()), T.StructField("null_targets", T.LongType())])
+
+
 class ManifestPaths:
     """Folders of one manifest stream: table, quarantine, totals and stream checkpoint."""
 
@@ -44,6 +47,7 @@ class ManifestPaths:
         self.quarantine = f"{root}/quarantine"
         self.totals = f"{root}/totals"
         self.deltas = f"{root}/deltas"
+        self.counts = f"{root}/counts"
         self.checkpoint = f"{root}/checkpoint"
 
 
@@ -82,28 +86,43 @@ def _completed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return sorted(done)
 
 
+def withdrawal_counts(rows: DataFrame) -> tuple[int, int]:
+    """(withdrawal rows, those with a NULL target) of manifest rows: one partial aggregate."""
+    row = withdrawals_of(rows).agg(
+        F.count(F.lit(1)).alias("all"), F.count_if(F.col("supersedes_id").isNull()).alias("nulls")
+    ).first()
+    return row["all"], row["nulls"]
+
+
 def incremental_totals(
-    spark: SparkSession, table: DataFrame, new_rows: DataFrame, previous: DataFrame | None
-) -> DataFrame:
+    spark: SparkSession,
+    table: DataFrame,
+    new_rows: DataFrame,
+    previous: DataFrame | None,
+    previous_counts: tuple[int, int] | None = None,
+) -> tuple[DataFrame, tuple[int, int]]:
     """Bundle totals after ``new_rows`` joined ``table``, recomputing only affected bundles.
 
     A bundle is affected when a new build lands in it, or when a new withdrawal targets the
     entry id of one of its builds (wherever and whenever that build arrived). Totals of all
     other bundles carry over from ``previous``. Two cases change every bundle and fall back
     to a full recomputation: the first withdrawals ever (builds with a NULL entry id stop
-    surviving) and a NULL withdrawal target (the result becomes empty).
+    surviving) and a NULL withdrawal target (the result becomes empty). The withdrawal counts
+    that decide them are carried from batch to batch (``previous_counts``), so only the new
+    rows are counted. Returns the totals and the running counts.
     """
-    if previous is None:
-        return reconcile(table, ordered=False)
-    stats = withdrawals_of(table).agg(
-        F.count(F.lit(1)).alias("all"), F.count_if(F.col("supersedes_id").isNull()).alias("nulls")
-    ).first()
-    if stats["nulls"] > 0:
-        return spark.createDataFrame([], BUNDLES)
-    new_withdrawals = withdrawals_of(new_rows)
-    if new_withdrawals.limit(1).count() and stats["all"] == new_withdrawals.count():
-        return reconcile(table, ordered=False)
-    targets = withdrawn_ids(new_withdrawals).where(F.col("entry_id").isNotNull())
+    new_all, new_nulls = withdrawal_counts(new_rows)
+    if previous is None or previous_counts is None:
+        counts = withdrawal_counts(table)
+        if previous is None:
+            return reconcile(table, ordered=False), counts
+    else:
+        counts = (previous_counts[0] + new_all, previous_counts[1] + new_nulls)
+    if counts[1] > 0:
+        return spark.createDataFrame([], BUNDLES), counts
+    if new_all and counts[0] == new_all:
+        return reconcile(table, ordered=False), counts
+    targets = withdrawn_ids(withdrawals_of(new_rows)).where(F.col("entry_id").isNotNull())
     hit = builds_of(table).select("entry_id", "bundle_id").join(targets, "entry_id", "left_semi")
     affected = bounded_broadcast(
         builds_of(new_rows).select("bundle_id").unionByName(hit.select("bundle_id")).distinct()
@@ -114,7 +133,7 @@ def incremental_totals(
         apply_withdrawals(builds_of(dedupe_manifest(rows)), withdrawals_of(table))
     )
     kept = previous.join(affected, same, "left_anti")
-    return kept.unionByName(fresh)
+    return kept.unionByName(fresh), counts
 
 
 def load_stream(stream: DataFrame, paths: ManifestPaths, with_totals: bool = False) -> None:
@@ -138,11 +157,20 @@ def load_stream(stream: DataFrame, paths: ManifestPaths, with_totals: bool = Fal
         out = batch_path(paths.totals, batch_id)
         if batch_complete(spark, out) or delta.limit(1).count() == 0:
             return
-        earlier = [path for bid, path in _completed_batches(spark, paths.totals) if bid < batch_id]
-        previous = spark.read.schema(BUNDLES).parquet(earlier[-1]) if earlier else None
+        earlier = [bid for bid, _ in _completed_batches(spark, paths.totals) if bid < batch_id]
+        previous, previous_counts = None, None
+        if earlier:
+            previous = spark.read.schema(BUNDLES).parquet(batch_path(paths.totals, earlier[-1]))
+            counts_path = batch_path(paths.counts, earlier[-1])
+            if batch_complete(spark, counts_path):
+                row = spark.read.schema(COUNTS).parquet(counts_path).first()
+                previous_counts = (row["withdrawals"], row["null_targets"])
         table = read_loaded_manifest(spark, paths.table)
         new_rows = table.join(F.broadcast(delta), LOAD_KEY, "left_semi")
-        incremental_totals(spark, table, new_rows, previous).write.mode("overwrite").parquet(out)
+        totals, counts = incremental_totals(spark, table, new_rows, previous, previous_counts)
+        # The counts are written first: totals mark the batch complete.
+        spark.createDataFrame([counts], COUNTS).write.mode("overwrite").parquet(batch_path(paths.counts, batch_id))
+        totals.write.mode("overwrite").parquet(out)
 
     run_available(stream, handle, paths.checkpoint)
 
