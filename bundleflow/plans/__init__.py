@@ -16,9 +16,3 @@ from importlib import resources
 
 def reference_sql(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
-
-
-def reference_sql_names() -> list[str]:
-    return sorted(
-        p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
-    )

@@ -36,11 +36,6 @@ MANIFEST = T.StructType(
     + [T.StructField(c, L if c == "size_bytes" else S) for c in MANIFEST_COLUMNS]
 )
 
-# Quarantined rows of loads that failed validation.
-QUARANTINE = T.StructType(
-    list(RAW_MANIFEST.fields) + [T.StructField("size_ok", T.BooleanType())]
-)
-
 BUNDLES = T.StructType(
     [
         T.StructField("bundle_id", S),

@@ -177,10 +177,3 @@ def append_loads(
 def read_loaded_manifest(spark: SparkSession, table_path: str) -> DataFrame:
     """The persistent manifest table written by :func:`append_loads`."""
     return spark.read.schema(MANIFEST).parquet(table_path)
-
-
-def as_raw(manifest: DataFrame) -> DataFrame:
-    """Turn typed manifest rows back into the raw text layout."""
-    return manifest.withColumn("size_bytes", F.col("size_bytes").cast("string")).select(
-        *[f.name for f in RAW_MANIFEST.fields]
-    )

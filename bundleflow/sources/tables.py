@@ -14,7 +14,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` with its declared schema (no inference)."""
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
-
-
-def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
