@@ -201,7 +201,7 @@ def verify_column(
     """Add ``out_col``: whether ``signature_col`` verifies over ``text_col`` against ``certificate``.
 
     Each distinct (text, signature) pair is verified once, keyed by a SHA-256 of the pair so
-    that the join back moves 32 bytes per row, not the texts. NULL text or signature gives
+    that the join back moves a 64-character key per row, not the texts. NULL text or signature gives
     false.
     """
     pair_key = F.sha2(
