@@ -97,7 +97,7 @@ def migrated_publications(parsed: DataFrame, ledger: DataFrame) -> DataFrame:
     recently written file, then the larger file id and map key. The choice is one grouped
     ``max`` over a struct, partially aggregated before the shuffle. The record's own
     publication id is kept, falling back to its map key; ``committed_at`` is the file's
-    write time.
+    write time. The result is unique on both token and publication id, as the ledger is.
     """
     records = imported_publications(parsed).where(F.col("request_token").isNotNull())
     fresh = records.join(ledger.select("request_token"), "request_token", "left_anti")
@@ -110,12 +110,26 @@ def migrated_publications(parsed: DataFrame, ledger: DataFrame) -> DataFrame:
             )
         ).alias("_best")
     )
-    return best.select(
+    chosen = best.select(
         F.col("_best.publication_id").alias("publication_id"),
         "request_token",
         F.col("_best.status").alias("status"),
         F.col("_best.descriptor").alias("descriptor"),
         F.col("_best.written_at").alias("committed_at"),
+        F.col("_best.indexed").alias("_indexed"),
+    )
+    # Publication ids stay unique too: an id the flat ledger already holds is not migrated,
+    # and of two tokens claiming one id the indexed, latest, then larger token wins.
+    unclaimed = chosen.join(ledger.select("publication_id"), "publication_id", "left_anti")
+    one_per_id = unclaimed.groupBy("publication_id").agg(
+        F.max(F.struct("_indexed", "committed_at", "request_token", "status", "descriptor")).alias("_p")
+    )
+    return one_per_id.select(
+        "publication_id",
+        F.col("_p.request_token").alias("request_token"),
+        F.col("_p.status").alias("status"),
+        F.col("_p.descriptor").alias("descriptor"),
+        F.col("_p.committed_at").alias("committed_at"),
     )
 
 

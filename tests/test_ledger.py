@@ -61,6 +61,10 @@ def test_migration_keeps_one_publication_per_token(spark):
     parsed = files(spark, [(3, "ledger/gw-3.json", T + dt.timedelta(days=1), later)])
     got = {r["request_token"]: r["publication_id"] for r in lg.migrated_publications(parsed, ledger).collect()}
     assert got == {"tok-b": "pub_B", "tok-c": "pub_c2"}
+    clash = '{"publications": {"pub_B": {"publication_id": "pub_B", "request_token": "tok-q", "status": "PUBLISHED"}}, "tokenIndex": {}}'
+    parsed = files(spark, [(4, "ledger/gw-4.json", T, clash)])
+    got = sorted(tuple(r)[:2] for r in lg.migrated_publications(parsed, ledger).collect())
+    assert got == [("pub_B", "tok-b"), ("pub_c", "tok-c")]
 
 
 def test_exported_document_reads_back_as_the_ledger(spark, scratch):
