@@ -46,46 +46,55 @@ def parse_request_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first validation error the gateway returns for each request, NULL when it passes."""
     parsed = adm.parse_requests(read_table(spark, tables_dir, "gateway_requests"))
     return adm.with_error(parsed).select("seq", "error")
 
 
 def lookup_request_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid requests whose token the ledger already holds, with that publication's receipt."""
     parsed = adm.parse_requests(read_table(spark, tables_dir, "gateway_requests"))
     ledger = read_table(spark, tables_dir, "gateway_ledger")
     return adm.lookup_tokens(adm.valid_requests(parsed), ledger)
 
 
 def canonical_descriptors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact bytes each request's signature must cover: strings verbatim, other values canonical."""
     parsed = adm.parse_requests(read_table(spark, tables_dir, "gateway_requests"))
     return adm.signed_descriptors(parsed)
 
 
 def descriptor_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SHA-256 of each request's signed descriptor bytes, for deduplication and audit."""
     parsed = adm.parse_requests(read_table(spark, tables_dir, "gateway_requests"))
     return adm.signed_descriptors(parsed).select("seq", fingerprint("signed_text").alias("fingerprint"))
 
 
 def token_payload_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens reused with different descriptors; later ones silently get the first receipt."""
     parsed = adm.parse_requests(read_table(spark, tables_dir, "gateway_requests"))
     return adm.token_payload_conflicts(adm.valid_requests(parsed))
 
 
 def ledger_files_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger files, one parsed document per file."""
     return lg.parsed_files(read_table(spark, tables_dir, "ledger_files"))
 
 
 def import_ledger_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publication records of the ledger files, flagged when the file's token index resolves them."""
     return lg.imported_publications(ledger_files_parsed(spark, tables_dir)).select(
         "file_id", "map_key", "publication_id", "request_token", "status", "descriptor", "indexed"
     )
 
 
 def ledger_index_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inconsistencies between the publication map and the token index inside ledger files."""
     return lg.index_audit(ledger_files_parsed(spark, tables_dir))
 
 
 def ledger_file_token_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The receipts each ledger file would replay, resolved through its token index."""
     return lg.token_receipts(ledger_files_parsed(spark, tables_dir))
 
 
@@ -112,10 +121,12 @@ def export_ledger_document(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publications and distinct tokens in the ledger; equal in a sound ledger."""
     return lg.ledger_size(read_table(spark, tables_dir, "gateway_ledger"))
 
 
 def ledger_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gateway's receipts, without descriptors, for the publication ids the release job holds."""
     return lg.receipts_of(
         read_table(spark, tables_dir, "gateway_ledger"),
         read_table(spark, tables_dir, "publication_receipts"),
@@ -123,6 +134,7 @@ def ledger_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def receipts_ledger_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts the ledger lacks, token disagreements, and publications whose receipt was lost."""
     return lg.receipts_ledger_mismatch(
         read_table(spark, tables_dir, "publication_receipts"),
         read_table(spark, tables_dir, "gateway_ledger"),
@@ -130,10 +142,12 @@ def receipts_ledger_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def noncanonical_ledger_descriptors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored descriptors that are not JSON or not in their own canonical form."""
     return lg.noncanonical_descriptors(read_table(spark, tables_dir, "gateway_ledger"))
 
 
 def published_bundle_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published bundles whose current totals differ from the descriptor the gateway stored."""
     bundles = publishable(mf.clean_rows(read_table(spark, tables_dir, "build_manifest")))
     return lg.bundle_drift(
         bundles,

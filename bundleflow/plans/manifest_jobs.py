@@ -20,6 +20,7 @@ DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def raw_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest table as loaded: one row per CSV line of each load, all text."""
     return read_table(spark, tables_dir, "build_manifest")
 
 
@@ -47,18 +48,22 @@ def reconcile_as_of(
 
 
 def dedupe_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct manifest rows of clean loads; rows sharing an entry_id but differing elsewhere all stay."""
     return rc.dedupe_manifest(clean_manifest(spark, tables_dir))
 
 
 def withdrawn_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry ids retracted by withdrawals of clean loads (a NULL target is one row)."""
     return rc.withdrawn_ids(rc.withdrawals_of(clean_manifest(spark, tables_dir)))
 
 
 def live_builds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct build rows of clean loads that survive withdrawal, before totalling."""
     return rc.live_builds(clean_manifest(spark, tables_dir))
 
 
 def rejected_manifest_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads with at least one failing size, with their row and failure counts."""
     return mf.rejected_loads(raw_manifest(spark, tables_dir))
 
 
@@ -74,32 +79,39 @@ def load_manifest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def manifest_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest rows that occur more than once across clean loads, with their copies."""
     return audits.manifest_duplicates(clean_manifest(spark, tables_dir))
 
 
 def conflicting_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry ids that appear with differing content, such as corrected sizes, which all count."""
     return audits.conflicting_entries(clean_manifest(spark, tables_dir))
 
 
 def withdrawal_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each distinct withdrawal does: removes a build, targets something else, or nothing."""
     return audits.withdrawal_audit(clean_manifest(spark, tables_dir))
 
 
 def unrecognized_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows reconciliation ignores because their record type is not exactly BUILD or WITHDRAWAL."""
     return audits.unrecognized_records(clean_manifest(spark, tables_dir))
 
 
 def publishable_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reconciled bundle totals with a non-NULL bundle id, the bundles a run may publish."""
     return rc.publishable(clean_manifest(spark, tables_dir))
 
 
 def bundle_descriptors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The canonical JSON descriptor of each publishable bundle, the exact bytes that get signed."""
     return publishing.with_descriptor(publishable_bundles(spark, tables_dir)).select(
         "bundle_id", "descriptor"
     )
 
 
 def pending_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dry run: publishable bundles without a stored receipt, with the descriptor and token to send."""
     receipts = read_table(spark, tables_dir, "publication_receipts")
     return publishing.pending_bundles(publishable_bundles(spark, tables_dir), receipts).select(
         "bundle_id", "artifact_count", "total_bytes", "descriptor", "request_token"
@@ -107,15 +119,18 @@ def pending_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored receipts a run replays unchanged instead of signing again."""
     receipts = read_table(spark, tables_dir, "publication_receipts")
     return publishing.replay_receipts(publishable_bundles(spark, tables_dir), receipts)
 
 
 def current_signing_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one signing key whose status is exactly 'current'; fails otherwise."""
     return current_key(read_table(spark, tables_dir, "signing_keys"))
 
 
 def receipts_signed_by_inactive_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishable bundles whose stored receipt names a key other than the current one."""
     keys = read_table(spark, tables_dir, "signing_keys")
     key = current_key_row(keys)
     receipts = read_table(spark, tables_dir, "publication_receipts")
@@ -125,6 +140,7 @@ def receipts_signed_by_inactive_keys(spark: SparkSession, tables_dir: str) -> Da
 
 
 def bundle_release_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One release state per bundle: published, pending, withdrawn after publication or never publishable."""
     clean = clean_manifest(spark, tables_dir)
     receipts = read_table(spark, tables_dir, "publication_receipts")
     return publishing.release_status(clean, rc.publishable(clean), receipts)
