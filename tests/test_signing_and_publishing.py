@@ -39,7 +39,8 @@ def test_signatures_verify_only_for_the_exact_bytes_and_key(keys):
     assert verify_bytes(text, sig, current.certificate)
     assert not verify_bytes(text + b" ", sig, current.certificate)
     assert not verify_bytes(text, sign_bytes(text, revoked), current.certificate)
-    assert not verify_bytes(text, "-----BEGIN CMS-----\nbm90IGEgc2lnbmF0dXJl\n-----END CMS-----\n", current.certificate)
+    made_up_pem = "-----BEGIN CMS-----\nbm90IGEgc2lnbmF0dXJl\n-----END CMS-----\n"  # not a signature
+    assert not verify_bytes(text, made_up_pem, current.certificate)
 
 
 def test_bulk_sign_and_verify(spark, keys):
