@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -43,4 +44,5 @@ def test_reconcile_pushes_record_type_filters_into_the_scans(spark):
 def test_request_validation_reads_two_columns(spark):
     text = plan_text(gateway_jobs.validate_requests(spark, tables_dir("sf0.001")))
     assert "ReadSchema: struct<seq:bigint,body:string>" in text
-    assert text.count("ArrowEvalPython") == 1
+    # One Python evaluation per row: a single ArrowEvalPython node in the plan.
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", text, flags=re.M)) == 1
