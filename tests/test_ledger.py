@@ -104,3 +104,18 @@ def test_noncanonical_descriptors_and_drift(spark):
     )
     drift = sorted(tuple(r) for r in lg.bundle_drift(bundles, receipts, ledger).collect())
     assert drift == [("BND-2", 1, 5, 1, 6), ("BND-4", None, None, 1, None)]
+
+
+def test_migration_of_the_shared_tables_keeps_the_ledger_and_every_replayable_token(spark):
+    from bundleflow.plans import gateway_jobs
+
+    from tests.conftest import tables_dir
+
+    folder = tables_dir("sf0.01")
+    out = gateway_jobs.migrate_ledger_files(spark, folder).collect()
+    key = lambda r: (r["publication_id"], r["request_token"], r["status"], r["descriptor"])
+    ledger = {key(r) for r in spark.read.parquet(f"{folder}/gateway_ledger.parquet").collect()}
+    assert ledger <= {key(r) for r in out}
+    tokens = {r["request_token"] for r in out}
+    assert {r["request_token"] for r in gateway_jobs.ledger_file_token_receipts(spark, folder).collect()} <= tokens
+    assert len(out) == len(tokens) == len({r["publication_id"] for r in out})
