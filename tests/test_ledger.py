@@ -119,3 +119,19 @@ def test_migration_of_the_shared_tables_keeps_the_ledger_and_every_replayable_to
     tokens = {r["request_token"] for r in out}
     assert {r["request_token"] for r in gateway_jobs.ledger_file_token_receipts(spark, folder).collect()} <= tokens
     assert len(out) == len(tokens) == len({r["publication_id"] for r in out})
+
+
+def test_exported_shared_ledger_reads_back_exactly(spark):
+    from bundleflow.plans import gateway_jobs
+
+    from tests.conftest import tables_dir
+
+    folder = tables_dir("sf0.01")
+    lines = gateway_jobs.export_ledger_document(spark, folder).orderBy("section", "key").collect()
+    doc = json.loads("\n".join(r["text"] for r in lines))
+    ledger = spark.read.parquet(f"{folder}/gateway_ledger.parquet").collect()
+    assert doc["tokenIndex"] == {r["request_token"]: r["publication_id"] for r in ledger}
+    assert doc["publications"] == {
+        r["publication_id"]: {k: r[k] for k in ("publication_id", "request_token", "status", "descriptor")}
+        for r in ledger
+    }
