@@ -119,3 +119,31 @@ def test_large_load_sets_are_joined_with_the_same_result(spark, monkeypatch):
     monkeypatch.setattr(mf, "LITERAL_LOAD_LIMIT", 0)
     assert spark_rows(mf.clean_rows(raw)) == literal
     assert {r["source_file"] for r in mf.quarantined_rows(raw).collect()} == {"c.csv"}
+
+
+def test_bundle_descriptors_are_compact_sorted_json_of_the_totals(spark):
+    import json
+
+    folder = tables_dir("sf0.01")
+    totals = {r["bundle_id"]: r for r in manifest_jobs.reconcile_bundles(spark, folder).collect()}
+    rows = manifest_jobs.bundle_descriptors(spark, folder).collect()
+    assert {r["bundle_id"] for r in rows} == {b for b in totals if b is not None}
+    for r in rows:
+        t = totals[r["bundle_id"]]
+        want = {"artifact_count": t["artifact_count"], "bundle_id": t["bundle_id"], "total_bytes": t["total_bytes"]}
+        assert r["descriptor"] == json.dumps(want, separators=(",", ":"), ensure_ascii=False)
+
+
+def test_descriptor_escapes_quotes_and_controls(spark):
+    from bundleflow.functions.descriptors import descriptor
+
+    # Made-up bundle ids with characters that need escaping.
+    ids = ['BND-"1"', "BND-\\2", "BND-\n3", "BND-é\u0001"]
+    df = spark.createDataFrame([(i, 1, None) for i in ids], "bundle_id string, artifact_count long, total_bytes long")
+    got = [r[0] for r in df.select(descriptor()).collect()]
+    import json
+
+    assert got == [
+        json.dumps({"artifact_count": 1, "bundle_id": i, "total_bytes": None}, separators=(",", ":"), ensure_ascii=False)
+        for i in ids
+    ]
