@@ -105,3 +105,30 @@ def test_admission_stream_equals_batch_admission(spark, scratch):
         "REPLAYED", "PUBLISHED", "REPLAYED",
     ]
     assert read_ledger(spark, ledger_path).count() == 4
+
+
+def test_a_replayed_admission_batch_reuses_its_outcomes(spark, scratch):
+    import datetime as dt
+
+    from bundleflow.operators import admission as adm
+    from bundleflow.operators.signing import sign_bytes
+    from bundleflow.schemas import GATEWAY_REQUESTS, LEDGER
+    from bundleflow.sources.stores import read_ledger
+    from bundleflow.streaming import admit as sa
+    from tests.test_admission_model import body
+    from tests.test_signing_and_publishing import make_key
+
+    current = make_key(scratch, "current")
+    t = dt.datetime(2026, 8, 1)
+    rows = [(seq, t, "k", body(f"tok-{seq % 2}", sign_bytes(b"d", current), "d")) for seq in range(1, 5)]
+    batch = adm.parse_requests(spark.createDataFrame(rows, GATEWAY_REQUESTS))
+    ledger_path = os.path.join(scratch, "ledger")
+    spark.createDataFrame([], LEDGER).write.parquet(ledger_path)
+    paths = sa.AdmissionPaths(os.path.join(scratch, "admission"))
+    sa.admit_batch(batch, 0, ledger_path, paths, current.certificate)
+    first = sorted(tuple(r) for r in sa.read_outcomes(spark, paths).collect())
+    # The same batch again, as after a failure between commit and checkpoint.
+    sa.admit_batch(batch, 0, ledger_path, paths, current.certificate)
+    assert sorted(tuple(r) for r in sa.read_outcomes(spark, paths).collect()) == first
+    assert [r[2] for r in first] == ["PUBLISHED", "PUBLISHED", "REPLAYED", "REPLAYED"]
+    assert read_ledger(spark, ledger_path).count() == 2
