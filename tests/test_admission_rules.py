@@ -55,3 +55,26 @@ def test_payload_conflicts_count_distinct_signed_text(spark):
 def test_ledger_size_counts_rows_and_tokens(spark):
     ledger = spark.createDataFrame([("p1", "a", "PUBLISHED", "d", T0), ("p2", "b", "PUBLISHED", "d", T0)], LEDGER)
     assert tuple(lg.ledger_size(ledger).first()) == (2, 2)
+
+
+def test_payload_conflicts_on_the_shared_tables_match_a_python_count(spark):
+    from collections import defaultdict
+
+    import pyarrow.parquet as pq
+
+    from bundleflow.functions.requests import parse_body
+    from bundleflow.plans import gateway_jobs
+    from tests.conftest import tables_dir
+
+    folder = tables_dir("sf0.01")
+    texts = defaultdict(list)
+    for r in pq.read_table(f"{folder}/gateway_requests.parquet").to_pylist():
+        if len(r["body"].encode()) > BODY_LIMIT_BYTES:
+            continue
+        err, ttype, token, stype, sig, dtype, text = parse_body(r["body"])
+        if err or ttype != "string" or token == "" or stype != "string" or sig == "" or dtype in (None, "null"):
+            continue
+        texts[token].append(text)
+    want = {t: (len(v), len(set(v))) for t, v in texts.items() if len(set(v)) > 1}
+    got = {r[0]: (r[1], r[2]) for r in gateway_jobs.token_payload_conflicts(spark, folder).collect()}
+    assert got == want
