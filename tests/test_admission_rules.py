@@ -78,3 +78,30 @@ def test_payload_conflicts_on_the_shared_tables_match_a_python_count(spark):
     want = {t: (len(v), len(set(v))) for t, v in texts.items() if len(set(v)) > 1}
     got = {r[0]: (r[1], r[2]) for r in gateway_jobs.token_payload_conflicts(spark, folder).collect()}
     assert got == want
+
+
+def test_token_lookup_and_validation_on_the_shared_tables(spark):
+    import pyarrow.parquet as pq
+
+    from bundleflow.functions.requests import parse_body
+    from bundleflow.plans import gateway_jobs
+    from tests.conftest import tables_dir
+
+    folder = tables_dir("odd")
+    ledger = {r["request_token"]: (r["publication_id"], r["status"])
+              for r in pq.read_table(f"{folder}/gateway_ledger.parquet").to_pylist()}
+    errors, hits = {}, {}
+    for r in pq.read_table(f"{folder}/gateway_requests.parquet").to_pylist():
+        if len(r["body"].encode()) > BODY_LIMIT_BYTES:
+            errors[r["seq"]] = "BODY_TOO_LARGE"
+            continue
+        err, ttype, token, stype, sig, dtype, _ = parse_body(r["body"])
+        errors[r["seq"]] = err or (
+            "MISSING_REQUEST_TOKEN" if ttype != "string" or token == ""
+            else "MISSING_SIGNATURE" if stype != "string" or sig == ""
+            else "MISSING_DESCRIPTOR" if dtype in (None, "null") else None
+        )
+        if errors[r["seq"]] is None and token in ledger:
+            hits[r["seq"]] = (token, *ledger[token])
+    assert {r[0]: r[1] for r in gateway_jobs.validate_requests(spark, folder).collect()} == errors
+    assert {r[0]: tuple(r)[1:] for r in gateway_jobs.lookup_request_tokens(spark, folder).collect()} == hits
