@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bundleflow.llm import decontamination, quality_rules
+from bundleflow.llm import decontamination, near_dedup, packing, quality_rules, secret_scan
 from bundleflow.session import work_dir
 
 
@@ -21,13 +21,34 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _keep(docs, quality_rules.judge_documents(docs), F.col("kept"))
 
 
+def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document, that of the smallest id, of each group of near duplicates."""
+    return _keep(docs, near_dedup.group_documents(docs), F.col("kept"))
+
+
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no notable share of benchmark passages."""
     items = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
     return _keep(docs, decontamination.find_items(docs, items), ~F.col("contaminated"))
 
 
-STAGES = [("quality rules", quality), ("benchmark decontamination", decontaminate)]
+def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with credentials in their texts masked and ``n_chars`` counted anew."""
+    return secret_scan.redact_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Training sequences of 1024 tokens, one row per piece of a document."""
+    return packing.pack_documents(docs)
+
+
+STAGES = [
+    ("quality rules", quality),
+    ("near duplicates", deduplicate),
+    ("benchmark decontamination", decontaminate),
+    ("secret scan", mask_secrets),
+    ("packing", pack),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
