@@ -125,6 +125,7 @@ def remove_known_passages(documents: DataFrame, length: int = 50) -> DataFrame:
         for batch in batches:
             columns: list[list] = [[] for _ in range(5)]
             for document, key, text, places in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
+                document = last_rank if document is None else document
                 words = text.encode("utf-8", "replace").split()
                 for p in places:
                     passage = b" ".join(words[p["first"] : p["last"] + length])
@@ -156,7 +157,7 @@ def remove_known_passages(documents: DataFrame, length: int = 50) -> DataFrame:
 
     spans = (
         keyed.join(found, "key")
-        .select(rank.alias("document"), "key", "text", "anchors")
+        .select("doc_id", "key", "text", "anchors")
         .mapInArrow(passages, "gram long, document long, key long, at long, passage binary")
         .repartition("gram")
         .sortWithinPartitions("gram")

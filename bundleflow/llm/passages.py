@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bundleflow.llm.frames import checkpointed
+
 
 def anchors(hashes: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of all windows over ``hashes``, the gram hashes of a text; a window has ``reach`` grams.
@@ -70,7 +72,8 @@ def repeated_anchors(documents: DataFrame, find: AnchorsOf, repeated: Column) ->
             )
 
     found = rows.mapInArrow(scan, f"doc_id {kind}, key long, gram long, at int, first int, last int")
-    wanted = found.groupBy("gram").agg(repeated.alias("repeated")).filter("repeated").select("gram")
+    # Stored first, so that the join below can split a gram that very many documents hold.
+    wanted = checkpointed(found.groupBy("gram").agg(repeated.alias("repeated")).filter("repeated").select("gram"))
     met = found.select("key", "gram", "at", "first", "last").join(wanted, "gram")
     return met.groupBy("key").agg(F.collect_set(F.struct("gram", "at", "first", "last")).alias("anchors"))
 

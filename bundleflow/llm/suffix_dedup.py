@@ -207,7 +207,8 @@ def remove_repeated_strings(documents: DataFrame, length: int = 400) -> DataFram
         if runs:
             yield spans(runs)
 
-    runs = keyed.join(found, "key").select("key", "text", "anchors").mapInArrow(sort, "bucket long, run binary")
+    # All columns of ``keyed`` are asked for, as at the end, so that Spark lays the texts out once.
+    runs = keyed.join(found, "key").select("key", "text", "anchors", "doc_id").mapInArrow(sort, "bucket long, run binary")
     cuts = (
         runs.repartition("bucket")
         .sortWithinPartitions("bucket")
