@@ -47,7 +47,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
 
     ``calls``: conv_id, turn, call_id, name, arguments (JSON text) and needs (call ids). ``results``: conv_id,
     turn, call_id and content. ``tools``: name, parameter, type (STRING, BIGINT, DOUBLE, BOOLEAN, ARRAY or
-    OBJECT) and required; a tool without parameters has one row with a NULL parameter.
+    OBJECT; whole numbers fit both numeric types) and required; a tool without parameters has one row with a NULL parameter.
 
     Returns one row per distinct call: ``conv_id``, ``depth`` and ``turn`` (their order gives every call after
     those it needs; depth is NULL on a cycle), ``call_id``, ``problems`` (sorted: ``arguments`` are no JSON object,
@@ -81,7 +81,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
           coalesce(transform(parameters, p -> CASE
             WHEN given IS NULL THEN NULL
             WHEN NOT map_contains_key(given, p.parameter) THEN CASE WHEN p.required THEN 'missing ' || p.parameter END
-            WHEN NOT startswith(regexp_replace(schema_of_variant(given[p.parameter]), '^DECIMAL', 'DOUBLE'), p.type)
+            WHEN NOT schema_of_variant(given[p.parameter]) RLIKE CASE p.type
+                WHEN 'BIGINT' THEN '^(BIGINT|DECIMAL[(][0-9]+,0[)])$'
+                WHEN 'DOUBLE' THEN '^(BIGINT|DOUBLE|DECIMAL)' ELSE '^' || p.type END
               THEN 'type ' || p.parameter END), array()),
           coalesce(transform(filter(map_keys(given), k -> NOT exists(parameters, p -> p.parameter = k)), k -> 'unexpected ' || k), array())
         ), x -> x IS NOT NULL))"""
