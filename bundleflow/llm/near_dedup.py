@@ -7,13 +7,14 @@ share a node at depth d with probability s**d in each tree, so a dozen trees mis
 
 Nodes compare short sketches, with a margin that the true similarity does not cross; every link is
 then confirmed on full sets. First each set checks the most similar earlier one, which connects most
-groups; afterwards only candidates that are not yet connected need a check. So a group of thousands of
-copies costs about one check each, and no link between different texts is lost on the way.
+groups; afterwards sets that look alike but are not connected are compared in full within their nodes. A
+set visits a fixed number of nodes of bounded size, so the work never grows with the square of a group.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -126,69 +127,91 @@ def _nodes(sets: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def _pairs(members: DataFrame, least: float, nearest: bool) -> DataFrame:
-    """Candidate pairs (``a``, ``b``, ``alike``) of sets in one node whose sketches agree on ``least`` of their values.
-
-    With ``nearest``, each set's most similar earlier one; else all pairs whose labels differ.
-    ``members`` has node, part, set_key, sketch and label.
-    """
-
-    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes], list[bytes]]]:
-        """Each node's sketches, keys and labels; nodes may continue in the next batch."""
-        left: pa.Table | None = None
-        for batch in batches:
+def _node_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each node part with two members or more; a node may go on in the next batch."""
+    left: pa.Table | None = None
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
             table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([left, table]) if left is not None else table
-            node = table["node"].to_numpy()
-            part = table["part"].to_numpy()
-            cuts = np.flatnonzero((np.diff(node) != 0) | (np.diff(part) != 0)) + 1
-            yield from cut(table, [0, *cuts.tolist()])
-            left = table.slice(int(cuts[-1]) if len(cuts) else 0).combine_chunks()
-        if left is not None and len(left):
-            yield from cut(left, [0, len(left)])
-
-    def cut(table: pa.Table, edges: list[int]) -> Iterator[tuple[np.ndarray, list[bytes], list[bytes]]]:
-        if len(edges) < 2:
-            return
-        keys, labels = table["set_key"].to_pylist(), table["label"].to_pylist()
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, SKETCH)
-        for a, b in zip(edges, edges[1:], strict=False):
+            left = table if left is None else pa.concat_tables([left, table])
+        if left is None or not len(left):
+            continue
+        node, part = left["node"].to_numpy(), left["part"].to_numpy()
+        cuts = [0, *(np.flatnonzero((np.diff(node) != 0) | (np.diff(part) != 0)) + 1).tolist()]
+        if batch is None:
+            cuts.append(len(left))
+        for a, b in zip(cuts, cuts[1:], strict=False):
             if b - a > 1:
-                yield sketches[a:b], keys[a:b], labels[a:b]
+                yield left.slice(a, b - a)
+        left = left.slice(cuts[-1]).combine_chunks()
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out: tuple[list, list, list] = ([], [], [])
 
-        def flush() -> pa.RecordBatch:
-            made = pa.RecordBatch.from_arrays(
-                [pa.array(out[0], pa.binary()), pa.array(out[1], pa.binary()), pa.array(out[2], pa.float64())], ["a", "b", "alike"]
-            )
-            for column in out:
-                column.clear()
-            return made
-
-        for sketches, keys, labels in groups(batches):
-            if not nearest and len(set(labels)) == 1:
-                continue
-            for i in range(1, len(keys)):  # keys rise, so j < i is the earlier set
-                alike = (sketches[:i] == sketches[i]).mean(axis=1)
-                chosen = [int(alike.argmax())] if nearest else range(i)
-                for j in chosen:
-                    if alike[j] >= least and (nearest or labels[i] != labels[j]):
-                        out[0].append(keys[j])
-                        out[1].append(keys[i])
-                        out[2].append(float(alike[j]))
-            if len(out[0]) > 20_000:
-                yield flush()
-        yield flush()
-
-    placed = members.repartition("node", "part").sortWithinPartitions("node", "part", "set_key")
-    return placed.select("node", "part", "set_key", "sketch", "label").mapInArrow(pairs, "a binary, b binary, alike double")
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full sets share at least ``percent`` of their union."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+def _by_node(members: DataFrame, *columns: str) -> DataFrame:
+    rows = members.repartition("node", "part").sortWithinPartitions("node", "part", "set_key")
+    return rows.select("node", "part", "set_key", *columns)
+
+
+def _alike(node: pa.Table) -> np.ndarray:
+    """Share of equal sketch values of all pairs of a node."""
+    sketches = np.frombuffer(b"".join(node["sketch"].to_pylist()), np.uint16).reshape(-1, SKETCH)
+    return (sketches[:, None] == sketches[None]).mean(axis=2)
+
+
+def _nearest(members: DataFrame, least: float) -> DataFrame:
+    """For each set ``b`` the most ``alike`` earlier set ``a`` in each of its nodes, if the sketches allow a link."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out: list[tuple[bytes, bytes, float]] = []
+        for node in _node_members(batches):
+            alike, keys = np.tril(_alike(node), -1), node["set_key"].to_pylist()  # keys rise
+            best = alike.argmax(axis=1)
+            out += [(keys[j], keys[i], float(alike[i, j])) for i, j in enumerate(best.tolist()) if alike[i, j] >= least]
+            if len(out) > 20_000:
+                yield pa.RecordBatch.from_pylist([dict(zip("abc", r, strict=True)) for r in out], pair)
+                out = []
+        yield pa.RecordBatch.from_pylist([dict(zip("abc", r, strict=True)) for r in out], pair)
+
+    pair = pa.schema([("a", pa.binary()), ("b", pa.binary()), ("c", pa.float64())])
+    return _by_node(members, "sketch").mapInArrow(choose, "a binary, b binary, c double").withColumnRenamed("c", "alike")
+
+
+def _open_members(members: DataFrame, least: float) -> DataFrame:
+    """Members that may have a link to a set of another ``label`` in their node, by the sketches."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node in _node_members(batches):
+            _, label = np.unique(np.array(node["label"].to_pylist(), object), return_inverse=True)
+            if label.any():
+                some = ((_alike(node) >= least) & (label[:, None] != label[None])).any(axis=1)
+                yield from node.select(["node", "part", "set_key", "label"]).filter(pa.array(some)).combine_chunks().to_batches()
+
+    return _by_node(members, "sketch", "label").mapInArrow(choose, "node long, part long, set_key binary, label binary")
+
+
+def _links_in_nodes(members: DataFrame, percent: int) -> DataFrame:
+    """Links between sets of different labels in one node, by full ``tokens``; enough to connect all linked labels."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node in _node_members(batches):
+            sets = [np.frombuffer(t, np.uint64) for t in node["tokens"].to_pylist()]
+            size = np.array([len(t) for t in sets])
+            distinct, column = np.unique(np.concatenate(sets), return_inverse=True)
+            holds = np.zeros((len(sets), len(distinct)), np.float32)
+            holds[np.repeat(np.arange(len(sets)), size), column] = 1
+            both = np.rint(holds @ holds.T).astype(np.int64)
+            linked = np.tril(100 * both >= percent * (size[:, None] + size[None] - both), -1)
+            keys, label, found = node["set_key"].to_pylist(), node["label"].to_pylist(), []
+            for i, j in np.argwhere(linked).tolist():
+                if label[i] != label[j]:
+                    found.append({"u": keys[i], "v": keys[j]})
+                    label = [label[j] if x == label[i] else x for x in label]
+            yield pa.RecordBatch.from_pylist(found, pa.schema([("u", pa.binary()), ("v", pa.binary())]))
+
+    return _by_node(members, "label", "tokens").mapInArrow(compare, "u binary, v binary")
+
+
+def _full_sets(wanted: DataFrame, sets: DataFrame, documents: DataFrame, size: int) -> DataFrame:
+    """The ``tokens`` of the ``wanted`` sets, made again from one document of each."""
     owners = sets.join(wanted, "set_key", "left_semi").select("set_key", F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"))
     same = documents["doc_id"].eqNullSafe(owners["_doc"]) & (documents["text_key"] == owners["_key"])
 
@@ -197,7 +220,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: in
             tokens = [t.tobytes() for t in _sets(batch.column(1).to_pylist(), size)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], ["set_key", "tokens"])
 
-    full = documents.join(owners, same).select("set_key", "text").dropDuplicates(["set_key"]).mapInArrow(collect, "set_key binary, tokens binary")
+    texts = documents.join(owners, same).select("set_key", "text").dropDuplicates(["set_key"])
+    return texts.mapInArrow(collect, "set_key binary, tokens binary")
+
+
+def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets share at least ``percent`` of their union."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -238,16 +266,19 @@ def group_documents(documents: DataFrame, size: int = 5, percent: int = 85) -> D
     expected = percent / 100
     least = expected - MARGIN * (expected * (1 - expected) / SKETCH) ** 0.5
 
-    nearest = _pairs(members.withColumn("label", F.col("set_key")), least, nearest=True)
+    nearest = _nearest(members, least)
     nearest = checkpointed(nearest.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a")).select("a", "b"))
-    links = connected_components(_confirmed(nearest, sets, keyed, size, percent))
+    wanted = nearest.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    links = connected_components(_confirmed(nearest, _full_sets(wanted, sets, keyed, size), percent))
 
+    # Sets that are alike but not connected yet are compared within their nodes.
     labelled = members.join(links.withColumnRenamed("node", "set_key"), "set_key", "left")
     labelled = labelled.withColumn("label", F.coalesce("component", "set_key")).drop("component")
-    open_pairs = checkpointed(_pairs(labelled, least, nearest=False).select("a", "b").distinct())
-    found = _confirmed(open_pairs, sets, keyed, size, percent)
-    edges = links.select(F.col("node").alias("u"), F.col("component").alias("v")).unionAll(found)
-    links = connected_components(edges) if not open_pairs.isEmpty() else links
+    waiting = checkpointed(_open_members(labelled, least))
+    if not waiting.isEmpty():
+        full = _full_sets(waiting.select("set_key").distinct(), sets, keyed, size)
+        found = _links_in_nodes(waiting.join(full, "set_key"), percent)
+        links = connected_components(links.select(F.col("node").alias("u"), F.col("component").alias("v")).unionAll(found))
 
     rows = described.select("doc_id", "text_key", "n_shingles", "set_key")
     placed = rows.join(links.withColumnRenamed("node", "set_key"), "set_key", "left")
