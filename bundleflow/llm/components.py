@@ -40,3 +40,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == seen:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
         seen = state
+
+
+def forest_roots(parents: DataFrame) -> DataFrame:
+    """Map every ``node`` of a forest to its root, as ``component``.
+
+    ``parents`` has one row per node that has a parent: ``node`` and ``component``, the parent. Each round
+    halves the remaining depth: nodes take over their parent's parent.
+    """
+    jumps = checkpointed(parents.select("node", "component"))
+    while True:
+        above = jumps.select(F.col("node").alias("component"), F.col("component").alias("above"))
+        jumped = checkpointed(jumps.join(above, "component", "left").select("node", F.coalesce("above", "component").alias("component"), "above"))
+        jumps = jumped.select("node", "component")
+        if jumped.filter("above is not null").isEmpty():
+            return jumps

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bundleflow.llm.components import connected_components
+from bundleflow.llm.components import connected_components, forest_roots
 from bundleflow.llm.frames import checkpointed
 from bundleflow.llm.hashing import grams, mix, words_of
 from bundleflow.session import ship_package
@@ -189,7 +189,7 @@ def _open_members(members: DataFrame, least: float) -> DataFrame:
 
 
 def _links_in_nodes(members: DataFrame, percent: int) -> DataFrame:
-    """Links between sets of different labels in one node, by full ``tokens``; enough to connect all linked labels."""
+    """Pairs of different labels (``u``, ``v``) with a link in one node, by full ``tokens``; enough to connect all."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node in _node_members(batches):
@@ -200,10 +200,11 @@ def _links_in_nodes(members: DataFrame, percent: int) -> DataFrame:
             holds[np.repeat(np.arange(len(sets)), size), column] = 1
             both = np.rint(holds @ holds.T).astype(np.int64)
             linked = np.tril(100 * both >= percent * (size[:, None] + size[None] - both), -1)
-            keys, label, found = node["set_key"].to_pylist(), node["label"].to_pylist(), []
+            own, found = node["label"].to_pylist(), []
+            label = own
             for i, j in np.argwhere(linked).tolist():
                 if label[i] != label[j]:
-                    found.append({"u": keys[i], "v": keys[j]})
+                    found.append({"u": own[i], "v": own[j]})
                     label = [label[j] if x == label[i] else x for x in label]
             yield pa.RecordBatch.from_pylist(found, pa.schema([("u", pa.binary()), ("v", pa.binary())]))
 
@@ -234,12 +235,12 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["u", "v"]).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["component", "node"]).filter(pa.array(keep, pa.bool_()))
 
     first = full.select(F.col("set_key").alias("a"), F.col("tokens").alias("tokens_a"))
     second = full.select(F.col("set_key").alias("b"), F.col("tokens").alias("tokens_b"))
     return (
-        pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "tokens_a", "tokens_b").mapInArrow(confirm, "u binary, v binary")
+        pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "tokens_a", "tokens_b").mapInArrow(confirm, "component binary, node binary")
     )
 
 
@@ -269,7 +270,7 @@ def group_documents(documents: DataFrame, size: int = 5, percent: int = 85) -> D
     nearest = _nearest(members, least)
     nearest = checkpointed(nearest.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a")).select("a", "b"))
     wanted = nearest.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    links = connected_components(_confirmed(nearest, _full_sets(wanted, sets, keyed, size), percent))
+    links = forest_roots(_confirmed(nearest, _full_sets(wanted, sets, keyed, size), percent))
 
     # Sets that are alike but not connected yet are compared within their nodes.
     labelled = members.join(links.withColumnRenamed("node", "set_key"), "set_key", "left")
@@ -277,8 +278,10 @@ def group_documents(documents: DataFrame, size: int = 5, percent: int = 85) -> D
     waiting = checkpointed(_open_members(labelled, least))
     if not waiting.isEmpty():
         full = _full_sets(waiting.select("set_key").distinct(), sets, keyed, size)
-        found = _links_in_nodes(waiting.join(full, "set_key"), percent)
-        links = connected_components(links.select(F.col("node").alias("u"), F.col("component").alias("v")).unionAll(found))
+        joined = connected_components(_links_in_nodes(waiting.join(full, "set_key"), percent))
+        further = joined.select(F.col("node").alias("component"), F.col("component").alias("further"))
+        moved = links.join(further, "component", "left").select("node", F.coalesce("further", "component").alias("component"))
+        links = moved.unionAll(joined)
 
     rows = described.select("doc_id", "text_key", "n_shingles", "set_key")
     placed = rows.join(links.withColumnRenamed("node", "set_key"), "set_key", "left")
