@@ -48,7 +48,79 @@ def parse(text: str):
     """Parse JSON text the way JavaScript does (numbers as doubles, last duplicate key wins)."""
     try:
         return _DECODER.decode(text)
-    except (ValueError, RecursionError) as err:
+    except RecursionError:
+        return _parse_deep(text)
+    except ValueError as err:
+        raise JsonError(str(err)) from err
+
+
+_TOKEN = re.compile(
+    r'[ \t\n\r]*(?:(?P<mark>[\[\]{},])|(?P<quote>")|(?P<word>true|false|null)'
+    r"|(?P<number>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?))"
+)
+_COLON = re.compile(r"[ \t\n\r]*:")
+_WORDS = {"true": True, "false": False, "null": None}
+
+
+def _parse_deep(text: str):
+    """Parse JSON text nested too deeply for the standard decoder, with a stack of open containers.
+
+    ``wanted`` is what may come next: a ``value`` or a ``key``, each also as the ``first`` of its
+    container, which may close instead, or what follows a value (``after``).
+    """
+    root: list = []
+    containers, keys = [root], [None]
+    wanted, at = "value", 0
+    while token := _TOKEN.match(text, at):
+        mark, at = token["mark"], token.end()
+        inside = containers[-1]
+        closing = "}" if isinstance(inside, dict) else "]"
+        if len(containers) > 1 and mark == closing and wanted in ("after", "first value", "first key"):
+            containers.pop()
+            keys.pop()
+            wanted = "after"
+        elif wanted == "after":
+            if mark != "," or len(containers) == 1:
+                raise JsonError(f"unexpected text at {at}")
+            wanted = "key" if isinstance(inside, dict) else "value"
+        elif wanted in ("key", "first key"):
+            if not token["quote"]:
+                raise JsonError(f"no key at {at}")
+            keys[-1], at = _string(text, at)
+            colon = _COLON.match(text, at)
+            if colon is None:
+                raise JsonError(f"no colon at {at}")
+            wanted, at = "value", colon.end()
+        else:
+            if token["quote"]:
+                value, at = _string(text, at)
+            elif token["word"]:
+                value = _WORDS[token["word"]]
+            elif token["number"]:
+                value = float(token["number"])
+            elif mark in ("[", "{"):
+                value = [] if mark == "[" else {}
+            else:
+                raise JsonError(f"no value at {at}")
+            if isinstance(inside, dict):
+                inside[keys[-1]] = value
+            else:
+                inside.append(value)
+            wanted = "after"
+            if mark:
+                containers.append(value)
+                keys.append(None)
+                wanted = "first value" if mark == "[" else "first key"
+    if wanted != "after" or len(containers) > 1 or text[at:].strip(" \t\n\r"):
+        raise JsonError(f"unexpected text or end at {at}")
+    return root[0]
+
+
+def _string(text: str, at: int) -> tuple[str, int]:
+    """The string whose opening quote ends at ``at``, and where it ends."""
+    try:
+        return json.decoder.scanstring(text, at, True)
+    except ValueError as err:
         raise JsonError(str(err)) from err
 
 
@@ -100,12 +172,31 @@ def _utf16_order(key: str) -> bytes:
 
 
 def encode(value) -> str:
-    """Canonical encoding of a parsed JSON value."""
-    if isinstance(value, dict):
-        members = sorted(value.items(), key=lambda kv: _utf16_order(kv[0]))
-        return "{" + ",".join(encode_string(k) + ":" + encode(v) for k, v in members) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(encode(v) for v in value) + "]"
+    """Canonical encoding of a parsed JSON value of any depth.
+
+    What is still to write waits on a stack, the next item last: finished text, marked true, or a value.
+    """
+    out, waiting = [], [(False, value)]
+    while waiting:
+        finished, item = waiting.pop()
+        if finished:
+            out.append(item)
+        elif isinstance(item, dict):
+            waiting.append((True, "}"))
+            for n, key in reversed(list(enumerate(sorted(item, key=_utf16_order)))):
+                waiting += [(False, item[key]), (True, ("," if n else "") + encode_string(key) + ":")]
+            waiting.append((True, "{"))
+        elif isinstance(item, list):
+            waiting.append((True, "]"))
+            for n in reversed(range(len(item))):
+                waiting += [(False, item[n]), (True, "," if n else "")]
+            waiting.append((True, "["))
+        else:
+            out.append(_encode_scalar(item))
+    return "".join(out)
+
+
+def _encode_scalar(value) -> str:
     if isinstance(value, str):
         return encode_string(value)
     if value is True:

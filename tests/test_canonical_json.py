@@ -72,3 +72,13 @@ def test_parse_body_follows_the_gateway():
     assert got == (None, "string", " t ", "string", "", "object", '{"a":2,"b":1}')
     got = parse_body('{"descriptor":"{ \\"b\\": 1 }","signature":["x"]}')
     assert got == (None, None, None, "array", None, "string", '{ "b": 1 }')
+
+
+def test_values_of_any_depth_are_parsed_and_encoded():
+    for depth in (600, 5_000, 20_000, 200_000):
+        text = '{ "b" : [1e3, "x\\n", true], "a": ' + "[{\"k\": " * depth + "null" + "}]" * depth + "}"
+        want = '{"a":' + '[{"k":' * depth + "null" + "}]" * depth + ',"b":[1000,"x\\n",true]}'
+        assert canonicalize(text) == want
+        for broken in (text[:-1], text + "]", text.replace("null", "nul"), text.replace("null", ","), text.replace('"b" :', '"b"')):
+            with pytest.raises(JsonError):
+                canonicalize(broken)
