@@ -23,7 +23,7 @@ _BIO_CTRL_INFO = 3
 _lock = threading.Lock()
 _lib = None
 _keys: dict[str, tuple] = {}
-_stores: dict[str, int] = {}
+_stores: dict[str, tuple[int, int]] = {}
 
 
 def _load():
@@ -49,6 +49,8 @@ def _load():
         "X509_STORE_add_cert": (ctypes.c_int, [_P, _P]),
         "X509_STORE_set_flags": (ctypes.c_int, [_P, ctypes.c_ulong]),
         "X509_STORE_set_purpose": (ctypes.c_int, [_P, ctypes.c_int]),
+        "OPENSSL_sk_new_null": (_P, []),
+        "OPENSSL_sk_push": (ctypes.c_int, [_P, _P]),
         "ERR_clear_error": (None, []),
     }
     for fname, (res, args) in signatures.items():
@@ -87,15 +89,19 @@ def _signing_key(certificate: str, private_key: str) -> tuple:
         return _keys[key]
 
 
-def _trust_store(certificate: str):
+def _trust_store(certificate: str) -> tuple[int, int]:
+    """A store that trusts ``certificate`` alone, and the same certificate as a candidate signer."""
     with _lock:
         if certificate not in _stores:
             lib = _load()
+            trusted = _read_pem(certificate, "PEM_read_bio_X509")
             store = lib.X509_STORE_new()
-            lib.X509_STORE_add_cert(store, _read_pem(certificate, "PEM_read_bio_X509"))
+            lib.X509_STORE_add_cert(store, trusted)
             lib.X509_STORE_set_flags(store, _X509_V_FLAG_NO_CHECK_TIME)
             lib.X509_STORE_set_purpose(store, _X509_PURPOSE_ANY)
-            _stores[certificate] = store
+            signers = lib.OPENSSL_sk_new_null()
+            lib.OPENSSL_sk_push(signers, trusted)
+            _stores[certificate] = (store, signers)
         return _stores[certificate]
 
 
@@ -122,9 +128,12 @@ def sign(content: bytes, certificate: str, private_key: str) -> str:
 
 
 def verify(content: bytes, signature_pem: str, certificate: str) -> bool:
-    """True when the signature is valid over ``content`` and chains to ``certificate``."""
+    """True when the signature is valid over ``content`` and chains to ``certificate``.
+
+    The signature need not embed its signer's certificate.
+    """
     lib = _load()
-    store = _trust_store(certificate)
+    store, signers = _trust_store(certificate)
     pem = signature_pem.encode("utf-8", "replace")
     bio = lib.BIO_new_mem_buf(pem, len(pem))
     cms = lib.PEM_read_bio_CMS(bio, None, None, None)
@@ -133,7 +142,7 @@ def verify(content: bytes, signature_pem: str, certificate: str) -> bool:
         lib.ERR_clear_error()
         return False
     data = lib.BIO_new_mem_buf(content, len(content))
-    ok = lib.CMS_verify(cms, None, store, data, None, _CMS_BINARY)
+    ok = lib.CMS_verify(cms, signers, store, data, None, _CMS_BINARY)
     lib.ERR_clear_error()
     lib.BIO_free(data)
     lib.CMS_ContentInfo_free(cms)
