@@ -131,3 +131,15 @@ def test_in_process_signing_matches_the_openssl_command(keys):
     assert not cms.verify(text, by_command, current.certificate)
     assert verify_bytes(text, by_command, revoked.certificate) == cms.verify(text, by_command, revoked.certificate)
     assert not cms.verify(text, "", current.certificate)
+
+
+def test_signatures_need_not_embed_the_certificate(keys, scratch):
+    from bundleflow.functions import cms
+
+    text = b"signed text"
+    for pair, trusted in zip(keys, (True, False)):
+        command = ["openssl", "cms", "-sign", "-binary", "-noattr", "-nocerts", "-outform", "PEM",
+                   "-signer", pair.certificate, "-inkey", pair.private_key]
+        signature = subprocess.run(command, input=text, capture_output=True, check=True).stdout.decode()
+        assert verify_bytes(text, signature, keys[0].certificate) is trusted
+        assert cms.verify(text, signature, keys[0].certificate) is trusted
