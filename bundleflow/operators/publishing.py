@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bundleflow.functions.descriptors import descriptor, publication_id, report_lines, request_token
 from bundleflow.operators.signing import sign_column, verify_column
 from bundleflow.schemas import RECEIPTS
-from bundleflow.session import bounded_broadcast, materialize
+from bundleflow.session import materialize
 from bundleflow.sources.stores import append_publications, read_ledger
 
 RECEIPT_COLUMNS = [f.name for f in RECEIPTS.fields]
@@ -73,7 +73,7 @@ def receipts_with_inactive_keys(
     bundles: DataFrame, receipts: DataFrame, keys: DataFrame, current_key_id: str
 ) -> DataFrame:
     """Receipts of publishable bundles signed by a key other than the current one."""
-    key_status = bounded_broadcast(keys.select("key_id", F.col("status").alias("key_status")))
+    key_status = keys.select("key_id", F.col("status").alias("key_status"))
     stale = receipts.join(bundles.select("bundle_id"), "bundle_id", "left_semi").where(
         F.col("key_id").isNull() | (F.col("key_id") != F.lit(current_key_id))
     )
@@ -175,6 +175,7 @@ def publish(bundles: DataFrame, store, ledger_path: str, key_id: str, key, repor
     after storing every success when a bundle was not published or has a NULL id.
     """
     spark = bundles.sparkSession
+    bundles = materialize(bundles, "bundles")  # every step below sees the same totals
     named = bundles.where(F.col("bundle_id").isNotNull())
     receipts = store.current()
     pending = pending_bundles(named, receipts)
@@ -212,11 +213,10 @@ def recovered_receipts(bundles: DataFrame, receipts: DataFrame, ledger: DataFram
 def key_receipt_counts(receipts: DataFrame, keys: DataFrame) -> DataFrame:
     """Per key id named by a key row or a stored receipt: its status and stored receipts.
 
-    A NULL key id in the receipts is one group; the key table is small and size-checked
-    before it is broadcast.
+    A NULL key id in the receipts is one group.
     """
     counts = receipts.groupBy(F.col("key_id").alias("_count_key")).agg(F.count(F.lit(1)).alias("receipts"))
-    statuses = bounded_broadcast(keys.select(F.col("key_id").alias("_status_key"), F.col("status").alias("key_status")))
+    statuses = keys.select(F.col("key_id").alias("_status_key"), F.col("status").alias("key_status"))
     ids = keys.select("key_id").unionByName(receipts.select("key_id")).distinct()
     return (
         ids.join(statuses, F.col("key_id").eqNullSafe(F.col("_status_key")), "left")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bundleflow.functions import cms
-from bundleflow.session import checkpoint_root, ship_package
+from bundleflow.session import checkpoint_root, ship_package, spread_for_cpu
 
 # OpenSSL processes in flight per Spark task.
 PROCESSES_PER_TASK = 4
@@ -78,7 +78,7 @@ def verify_bytes(content: bytes, signature_pem: str, certificate: str, exe: str
     cmd = [
         exe or _openssl(), "cms", "-verify", "-binary", "-inform", "PEM",
         "-in", "/dev/stdin", "-content", f"/dev/fd/{read_end}",
-        "-CAfile", certificate, "-no-CApath", "-no-CAstore",
+        "-CAfile", certificate, "-certfile", certificate, "-no-CApath", "-no-CAstore",
         "-purpose", "any", "-no_check_time", "-out", os.devnull,
     ]
     try:
@@ -155,6 +155,7 @@ def sign_column(
          T.StructField("_key", T.StringType()), T.StructField("_signature", T.StringType())]
     )
     key_map = dict(keys)
+    ship_package(df.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -175,6 +176,7 @@ def sign_column(
 def verify_pairs(pairs: DataFrame, certificate: str) -> DataFrame:
     """For distinct (_text, _signature) rows, add ``_trusted`` from OpenSSL verification."""
     require_file(certificate, "current certificate")
+    ship_package(pairs.sparkSession)
     schema = T.StructType(
         list(pairs.schema.fields) + [T.StructField("_trusted", T.BooleanType())]
     )
@@ -223,14 +225,3 @@ def verify_column(
         .withColumn(out_col, F.coalesce(F.col("_trusted"), F.lit(False)))
         .drop("_pair", "_trusted")
     )
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over twice as many partitions as the cluster has cores.
-
-    An explicit partition count is kept by adaptive execution, which would otherwise merge
-    a small shuffle into a single task and run every OpenSSL call there.
-    """
-    ship_package(df.sparkSession)
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(2, 2 * cores))

@@ -14,7 +14,7 @@ from bundleflow.functions.descriptors import fingerprint
 from bundleflow.operators import admission as adm
 from bundleflow.operators import ledger as lg
 from bundleflow.operators.reconcile import publishable
-from bundleflow.session import bounded_broadcast, materialize, work_dir
+from bundleflow.session import materialize, work_dir
 from bundleflow.sources import manifest as mf
 from bundleflow.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def parsed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_bodies(raw: DataFrame, parsed: DataFrame, path: str) -> None:
     """Write oversized and malformed requests, with their seq, error and raw body, to ``path``."""
-    bad = bounded_broadcast(parsed.where(F.col("parse_error").isNotNull()).select("seq", "parse_error"))
+    bad = materialize(parsed.where(F.col("parse_error").isNotNull()).select("seq", "parse_error"), "malformed")
     raw.select("seq", "received_at", "signed_by", "body").join(bad, "seq", "inner").write.mode(
         "append"
     ).parquet(path)

@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and bounded broadcasts.
+"""Session helpers: the shared work folder, stored intermediate results and CPU-bound stages.
 
 Jobs that write (receipt stores, ledgers, quarantines, stream state) put their output under
 the session's checkpoint folder (``spark.checkpoint.dir``), which on a cluster is shared
@@ -13,10 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest side, in rows, that is collected and broadcast after a size check.
-BROADCAST_ROW_LIMIT = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,33 +42,29 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` if it proves to hold at most ``max_rows`` rows, else return it as is.
-
-    ``df`` is computed once and checkpointed to the shared checkpoint folder, then counted
-    (at most ``max_rows + 1`` rows are read). Under the bound it is marked for broadcast, so
-    the large side of the join is filtered in place without a shuffle; beyond it, the join
-    falls back to a shuffle join chosen by the optimizer. The data never passes through the
-    driver's Python process.
-    """
-    checkpoint_root(df.sparkSession)
-    fixed = df.checkpoint(eager=True)
-    if fixed.limit(max_rows + 1).count() > max_rows:
-        return fixed
-    return F.broadcast(fixed)
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under a fresh work folder and return it read back.
 
     Used where a result feeds several later steps or a side effect, so that expensive work
-    (Python parsing, verification) runs once and the lineage is cut at shared storage.
+    (Python parsing, verification) runs once and the lineage is cut at shared storage. Spark
+    also knows the size of what it reads back, and so whether a join can broadcast it.
     """
     path = f"{work_dir(df.sparkSession, name)}/data"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin the rows of a CPU-bound stage over the session's shuffle partitions, or over
+    twice as many as it has cores if that is more.
+
+    An explicit partition count is kept by adaptive execution, which would otherwise merge rows
+    that are few but costly into a single task.
+    """
+    spark = df.sparkSession
+    return df.repartition(max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bundleflow.session import materialize, ship_package
+from bundleflow.session import materialize, ship_package, spread_for_cpu
 
 RESPONSES = T.StructType(
     [T.StructField(c, T.StringType()) for c in
@@ -46,8 +46,7 @@ def deliver(
     """Send every signed submission once and return the stored responses."""
     ship_package(signed.sparkSession)
     bodies = submission_bodies(signed)
-    cores = signed.sparkSession.sparkContext.defaultParallelism
-    bodies = bodies.repartition(partitions or max(2, 2 * cores))
+    bodies = bodies.repartition(partitions) if partitions else spread_for_cpu(bodies)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         send = make_sender()
@@ -56,6 +55,8 @@ def deliver(
             for start in range(0, len(batch), BATCH_SIZE):
                 part = batch.iloc[start:start + BATCH_SIZE]
                 responses = send(list(part["body"]))
+                if len(responses) != len(part):
+                    raise RuntimeError(f"the endpoint gave {len(responses)} responses to {len(part)} submissions")
                 for bundle_id, token, response in zip(part["bundle_id"], part["request_token"], responses):
                     row = {"bundle_id": bundle_id, "request_token": token}
                     row.update({k: response.get(k) for k in RESPONSE_FIELDS if k != "request_token"})

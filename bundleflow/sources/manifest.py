@@ -11,10 +11,15 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bundleflow.functions.sizes import size_is_valid, size_value
 from bundleflow.schemas import LOAD_KEY, MANIFEST, MANIFEST_COLUMNS, MANIFEST_CSV, RAW_MANIFEST
-from bundleflow.session import bounded_broadcast
+from bundleflow.session import materialize
+from bundleflow.sources.stores import path_exists
+
+#: Rows of rejected loads as read, each with whether its own size passed.
+QUARANTINE = T.StructType([*RAW_MANIFEST.fields, T.StructField("size_ok", T.BooleanType())])
 
 
 def read_manifest_csv(
@@ -27,7 +32,8 @@ def read_manifest_csv(
 
     Columns are taken by position, as the release job does; with ``check_header=True`` the
     header names must also match the manifest columns. Each file becomes one load:
-    ``source_file`` is its path and ``loaded_at`` the given time (default: now).
+    ``source_file`` is its path and ``loaded_at`` the given time (default: the time of this call,
+    the same in every job that reads the rows).
     """
     reader = (
         spark.read.schema(MANIFEST_CSV)
@@ -35,7 +41,7 @@ def read_manifest_csv(
         .option("mode", "FAILFAST")
         .option("enforceSchema", not check_header)
     )
-    stamp = F.lit(loaded_at) if loaded_at is not None else F.current_timestamp()
+    stamp = F.lit(loaded_at or dt.datetime.now(dt.timezone.utc))
     df = reader.csv(path)
     return df.select(
         F.col("_metadata.file_path").alias("source_file"),
@@ -77,10 +83,6 @@ def typed(raw: DataFrame) -> DataFrame:
     )
 
 
-# Largest set of loads applied as a literal filter; larger sets become a join.
-LITERAL_LOAD_LIMIT = 1000
-
-
 def load_key() -> Column:
     """One text per load: its file and its load time in microseconds (digits only, so the
     pair is recovered unambiguously at the last separator)."""
@@ -88,31 +90,20 @@ def load_key() -> Column:
 
 
 class LoadSet:
-    """A fixed set of loads, applied to manifest rows without shuffling them.
+    """A fixed set of loads, stored once so that later writes cannot change it.
 
-    The set is computed once. Up to :data:`LITERAL_LOAD_LIMIT` loads, its keys are fetched and
-    become an ``IN`` filter evaluated in the scan stage; a larger set is checkpointed and
-    joined, broadcast when its size allows (:func:`bundleflow.session.bounded_broadcast`).
+    The stored keys have a known size, so Spark broadcasts them when they are small and
+    shuffles when they are not.
     """
 
-    def __init__(self, keys: DataFrame):
-        values = keys.select(load_key().alias("_k")).distinct().limit(LITERAL_LOAD_LIMIT + 1).collect()
-        if len(values) <= LITERAL_LOAD_LIMIT:
-            self.values = [v["_k"] for v in values]
-            self.table = None
-        else:
-            self.values = None
-            self.table = bounded_broadcast(keys.select(*LOAD_KEY).distinct())
+    def __init__(self, rows: DataFrame):
+        self.keys = materialize(rows.select(load_key().alias("_load")).distinct(), "loads")
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        if self.table is None:
-            return rows.where(load_key().isin(self.values))
-        return rows.join(self.table, LOAD_KEY, "left_semi")
+        return rows.join(self.keys, load_key() == F.col("_load"), "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
-        if self.table is None:
-            return rows.where(~load_key().isin(self.values))
-        return rows.join(self.table, LOAD_KEY, "left_anti")
+        return rows.join(self.keys, load_key() == F.col("_load"), "left_anti")
 
 
 def clean_rows(raw: DataFrame) -> DataFrame:
@@ -129,51 +120,60 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
     return with_size_check(LoadSet(rejected_load_keys(raw)).keep(raw))
 
 
-def existing_load_keys(spark: SparkSession, table_path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(MANIFEST).parquet(table_path).select(*LOAD_KEY).distinct()
-    except Exception as err:  # a table that does not exist yet has no loads
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows at ``path``; a table not written yet is empty."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def new_load_keys(raw: DataFrame, table_path: str, quarantine_path: str | None = None) -> DataFrame:
-    """Keys of the loads in ``raw`` that are neither in the table nor in the quarantine."""
+def arriving_loads(raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """The loads of ``raw``, each with whether some of its rows are ``stored`` already."""
     spark = raw.sparkSession
-    keys = raw.select(*LOAD_KEY).distinct()
-    for path in (table_path, quarantine_path):
-        known = existing_load_keys(spark, path) if path is not None else None
-        if known is not None:
-            keys = keys.join(known, LOAD_KEY, "left_anti")
-    return keys
-
-
-def append_loads(
-    raw: DataFrame,
-    table_path: str,
-    quarantine_path: str | None = None,
-) -> DataFrame:
-    """Append the rows of clean loads to the manifest table; quarantine rejected loads.
+    table, quarantine = _stored(spark, table_path, MANIFEST), _stored(spark, quarantine_path, QUARANTINE)
+    before = table.select(*LOAD_KEY).unionAll(quarantine.select(*LOAD_KEY))
+    marked = raw.select(*LOAD_KEY, F.lit(False).alias("stored")).unionAll(
+        LoadSet(raw).keep(before).select(*LOAD_KEY, F.lit(True).alias("stored"))
+    )
+    return marked.groupBy(*LOAD_KEY).agg(F.max("stored").alias("stored"))
+
 
-    Loads already in the table or the quarantine (same source_file and loaded_at) are
-    skipped, so a retried or repeated run handles each load exactly once. Earlier rows are
-    never rewritten.
-    Returns the rows appended by this call, read back from the table.
+def append_loads(raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Append the rows of clean loads to the manifest table; quarantine rejected loads whole.
+
+    A load may arrive in parts, and a call may be repeated, also after one that stopped half
+    way: a row is added unless as many copies of it are stored for its load already. When a
+    later part has a failing size, the load's earlier rows are copied to the quarantine, and
+    :func:`read_loaded_manifest` leaves the load out from then on. Stored rows are never
+    rewritten. Returns the rows appended by this call.
     """
     spark = raw.sparkSession
-    # The set of new loads is fixed before anything is written, so re-reading the table
-    # below cannot change which loads count as new.
-    new = LoadSet(new_load_keys(raw, table_path, quarantine_path))
-    incoming = new.keep(raw)
-    bad = LoadSet(rejected_load_keys(incoming))
-    if quarantine_path is not None:
-        bad_rows = with_size_check(bad.keep(incoming))
-        bad_rows.write.mode("append").parquet(quarantine_path)
-    typed(bad.drop(incoming)).write.mode("append").parquet(table_path)
-    return new.keep(spark.read.schema(MANIFEST).parquet(table_path))
-
-
-def read_loaded_manifest(spark: SparkSession, table_path: str) -> DataFrame:
-    """The persistent manifest table written by :func:`append_loads`."""
-    return spark.read.schema(MANIFEST).parquet(table_path)
+    table, quarantine = _stored(spark, table_path, MANIFEST), _stored(spark, quarantine_path, QUARANTINE)
+    # All decisions are stored before anything is written to the two tables.
+    arriving = LoadSet(raw)
+    quarantined = LoadSet(arriving.keep(quarantine))
+    known = LoadSet(arriving.keep(table.select(*LOAD_KEY)).unionAll(quarantined.keep(quarantine.select(*LOAD_KEY))))
+    rejected = LoadSet(rejected_load_keys(raw).unionAll(quarantined.keep(quarantine.select(*LOAD_KEY))))
+    clean, bad = typed(rejected.drop(raw)), with_size_check(rejected.keep(raw))
+    late = None
+    if not known.keys.isEmpty():
+        late = materialize(known.keep(clean).exceptAll(known.keep(table)), "late-rows")
+        held = rejected.keep(quarantine)
+        earlier = rejected.keep(table).withColumn("size_bytes", F.col("size_bytes").cast("string"))
+        moved = with_size_check(earlier).exceptAll(held)
+        bad = materialize(moved.unionAll(bad.exceptAll(held.unionAll(moved))), "late-quarantine")
+    bad.write.mode("append").parquet(quarantine_path)
+    new = known.drop(clean)
+    (new if late is None else new.unionAll(late)).write.mode("append").parquet(table_path)
+    fresh = known.drop(rejected.drop(arriving.keep(spark.read.schema(MANIFEST).parquet(table_path))))
+    return fresh if late is None else fresh.unionAll(late)
+
+
+def read_loaded_manifest(spark: SparkSession, table_path: str, quarantine_path: str | None = None) -> DataFrame:
+    """The persistent manifest table written by :func:`append_loads`.
+
+    With ``quarantine_path``, loads that were rejected after some of their rows had been
+    appended are left out.
+    """
+    table = _stored(spark, table_path, MANIFEST)
+    if quarantine_path is None or not path_exists(spark, quarantine_path):
+        return table
+    return LoadSet(_stored(spark, quarantine_path, QUARANTINE)).drop(table)

@@ -1,9 +1,9 @@
 """Streams of manifest loads: append clean loads exactly once, keep bundle totals current.
 
-Input is a file stream of raw manifest rows (:data:`bundleflow.schemas.RAW_MANIFEST`, one or
-more whole loads per file) or of CSV files (:func:`manifest_csv_stream`). Each micro-batch
+Input is a file stream of raw manifest rows (:data:`bundleflow.schemas.RAW_MANIFEST`; a load
+may be spread over files) or of CSV files (:func:`manifest_csv_stream`). Each micro-batch
 appends its clean loads to the manifest table and quarantines the rest
-(:func:`bundleflow.sources.manifest.append_loads`, which skips loads already present, so a
+(:func:`bundleflow.sources.manifest.append_loads`, which skips rows already present, so a
 replayed batch adds nothing). Totals are written per batch id and the latest complete batch
 is current. They are updated incrementally: only bundles that gain a build or lose one to a
 new withdrawal (a late withdrawal can remove a build counted long ago) are recomputed.
@@ -25,14 +25,20 @@ from bundleflow.operators.reconcile import (
     withdrawals_of,
     withdrawn_ids,
 )
-from bundleflow.schemas import BUNDLES, LOAD_KEY, MANIFEST_COLUMNS, MANIFEST_CSV, RAW_MANIFEST
-from bundleflow.session import bounded_broadcast
-from bundleflow.sources.manifest import append_loads, new_load_keys, read_loaded_manifest
+from bundleflow.schemas import BUNDLES, MANIFEST_COLUMNS, MANIFEST_CSV, RAW_MANIFEST
+from bundleflow.session import materialize
+from bundleflow.sources.manifest import LoadSet, append_loads, arriving_loads, read_loaded_manifest
 from bundleflow.sources.stores import path_exists
 from bundleflow.streaming.common import batch_complete, batch_path, limit_files as _limit, run_available
 
 
-LOAD_KEYS = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("loaded_at", T.TimestampType())])
+LOADS = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("stored", T.BooleanType()),
+    ]
+)
 
 
 COUNTS = T.StructType([T.StructField("withdrawals", T.LongType()), T.StructField("null_targets", T.LongType())])
@@ -61,9 +67,9 @@ def manifest_csv_stream(spark: SparkSession, source: str, max_files: int | None
     csv = (
         spark.readStream.schema(MANIFEST_CSV)
         .option("header", True)
-        
-        .csv(source)
+        .option("mode", "FAILFAST")
     )
+    csv = _limit(csv, max_files).csv(source)
     return csv.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.current_timestamp().alias("loaded_at"),
@@ -124,8 +130,8 @@ def incremental_totals(
         return reconcile(table, ordered=False), counts
     targets = withdrawn_ids(withdrawals_of(new_rows)).where(F.col("entry_id").isNotNull())
     hit = builds_of(table).select("entry_id", "bundle_id").join(targets, "entry_id", "left_semi")
-    affected = bounded_broadcast(
-        builds_of(new_rows).select("bundle_id").unionByName(hit.select("bundle_id")).distinct()
+    affected = materialize(
+        builds_of(new_rows).select("bundle_id").unionByName(hit.select("bundle_id")).distinct(), "affected"
     ).withColumnRenamed("bundle_id", "_affected")
     same = F.col("bundle_id").eqNullSafe(F.col("_affected"))
     rows = table.join(affected, same, "left_semi")
@@ -140,7 +146,7 @@ def load_stream(stream: DataFrame, paths: ManifestPaths, with_totals: bool = Fal
     """Run the stream until drained: append clean loads, quarantine failing ones, optionally
     publish current bundle totals after each batch.
 
-    Each batch first records which of its loads are new (under its batch id, reused when the
+    Each batch first records its loads and which of them are new (under its batch id, reused when the
     batch is replayed), so a retry after a crash between appending and totalling still knows
     its delta. Totals are then updated incrementally from the latest complete earlier batch.
     """
@@ -149,8 +155,8 @@ def load_stream(stream: DataFrame, paths: ManifestPaths, with_totals: bool = Fal
     def handle(batch: DataFrame, batch_id: int) -> None:
         delta_path = batch_path(paths.deltas, batch_id)
         if not batch_complete(spark, delta_path):
-            new_load_keys(batch, paths.table, paths.quarantine).write.mode("overwrite").parquet(delta_path)
-        delta = spark.read.schema(LOAD_KEYS).parquet(delta_path)
+            arriving_loads(batch, paths.table, paths.quarantine).write.mode("overwrite").parquet(delta_path)
+        delta = spark.read.schema(LOADS).parquet(delta_path)
         append_loads(batch, paths.table, paths.quarantine)
         if not with_totals:
             return
@@ -159,14 +165,15 @@ def load_stream(stream: DataFrame, paths: ManifestPaths, with_totals: bool = Fal
             return
         earlier = [bid for bid, _ in _completed_batches(spark, paths.totals) if bid < batch_id]
         previous, previous_counts = None, None
-        if earlier:
+        # A further part of a load may reject rows that count already: then all is totalled anew.
+        if earlier and not delta.filter("stored").limit(1).count():
             previous = spark.read.schema(BUNDLES).parquet(batch_path(paths.totals, earlier[-1]))
             counts_path = batch_path(paths.counts, earlier[-1])
             if batch_complete(spark, counts_path):
                 row = spark.read.schema(COUNTS).parquet(counts_path).first()
                 previous_counts = (row["withdrawals"], row["null_targets"])
-        table = read_loaded_manifest(spark, paths.table)
-        new_rows = table.join(F.broadcast(delta), LOAD_KEY, "left_semi")
+        table = read_loaded_manifest(spark, paths.table, paths.quarantine)
+        new_rows = LoadSet(delta).keep(table)
         totals, counts = incremental_totals(spark, table, new_rows, previous, previous_counts)
         # The counts are written first: totals mark the batch complete.
         spark.createDataFrame([counts], COUNTS).write.mode("overwrite").parquet(batch_path(paths.counts, batch_id))

@@ -113,11 +113,9 @@ def test_load_manifest_files_appends_each_load_once(spark, scratch):
     assert {r["source_file"] for r in quarantined.collect()} == {"c.csv"}
 
 
-def test_large_load_sets_are_joined_with_the_same_result(spark, monkeypatch):
+def test_rejected_loads_are_set_apart_whole(spark):
     raw = load(spark, BASE)
-    literal = spark_rows(mf.clean_rows(raw))
-    monkeypatch.setattr(mf, "LITERAL_LOAD_LIMIT", 0)
-    assert spark_rows(mf.clean_rows(raw)) == literal
+    assert {r[0] for r in spark_rows(mf.clean_rows(raw))} == {r[0] for r in BASE} - {"c.csv"}
     assert {r["source_file"] for r in mf.quarantined_rows(raw).collect()} == {"c.csv"}
 
 

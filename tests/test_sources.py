@@ -85,3 +85,28 @@ def test_delivery_sends_each_submission_once(spark):
     errors = [r for r in got if r["error"]]
     assert len(errors) == 20 and all(r["publication_id"] is None for r in errors)
     assert {r["publication_id"] for r in got if not r["error"]} == {f"pub_token-BND-{i}" for i in range(200) if i % 10}
+
+
+def test_csv_loads_keep_one_load_time_across_jobs(spark, scratch):
+    # Made-up manifests: one clean file, one with a bad size.
+    header = "entry_id,bundle_id,component_id,version,size_bytes,record_type,supersedes_id,recorded_at\n"
+    for name, size in [("good", "7"), ("bad", "7 MB")]:
+        with open(os.path.join(scratch, f"{name}.csv"), "w") as handle:
+            handle.write(header + f"E-{name}-1,B-1,C-1,1.0,{size},BUILD,,2026-01-01\nE-{name}-2,B-1,C-2,1.0,8,BUILD,,2026-01-01\n")
+    raw = mf.read_manifest_csv(spark, os.path.join(scratch, "*.csv"))
+    assert mf.clean_rows(raw).count() == 2
+    added = mf.append_loads(raw, os.path.join(scratch, "table"), os.path.join(scratch, "quarantine"))
+    assert sorted(r["entry_id"] for r in added.collect()) == ["E-good-1", "E-good-2"]
+    assert spark.read.parquet(os.path.join(scratch, "quarantine")).count() == 2
+
+
+def test_a_short_answer_of_the_endpoint_fails_the_delivery(spark):
+    import pytest
+
+    def forgetful_endpoint():
+        """A made-up endpoint that leaves out one response."""
+        return lambda bodies: [{"publication_id": "p", "status": "PUBLISHED"}] * (len(bodies) - 1)
+
+    signed = spark.createDataFrame([("B-1", "{}", "s", "t")], "bundle_id string, descriptor string, signature string, request_token string")
+    with pytest.raises(Exception, match="0 responses to 1 submissions"):
+        delivery.deliver(signed, forgetful_endpoint)

@@ -132,3 +132,25 @@ def test_a_replayed_admission_batch_reuses_its_outcomes(spark, scratch):
     assert sorted(tuple(r) for r in sa.read_outcomes(spark, paths).collect()) == first
     assert [r[2] for r in first] == ["PUBLISHED", "PUBLISHED", "REPLAYED", "REPLAYED"]
     assert read_ledger(spark, ledger_path).count() == 2
+
+
+def test_a_load_in_two_files_is_judged_whole(spark, scratch):
+    t = BASE[0][1]
+    first = [("a.csv", t, "E-1", "B-1", "5", "BUILD", None), ("a.csv", t, "E-2", "B-1", "6", "BUILD", None)]
+    for size, kept, refused, totals in [("7", 4, 0, [("B-1", 4, 19)]), ("n/a", 0, 4, [])]:
+        second = [("a.csv", t, "E-3", "B-1", size, "BUILD", None), ("a.csv", t, "E-4", "B-1", "1", "BUILD", None)]
+        source, paths = os.path.join(scratch, size[0], "in"), sm.ManifestPaths(os.path.join(scratch, size[0], "state"))
+        for rows in (first, second):
+            load(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        sm.load_stream(sm.raw_load_stream(spark, source, max_files=1), paths, with_totals=True)
+        assert mf.read_loaded_manifest(spark, paths.table, paths.quarantine).count() == kept
+        assert spark.read.parquet(paths.quarantine).count() == refused
+        assert [tuple(r) for r in sm.current_totals(spark, paths).collect()] == totals
+
+
+def test_an_append_that_stopped_half_way_is_completed(spark, scratch):
+    rows = [("a.csv", BASE[0][1], f"E-{i % 3}", "B-1", "5", "BUILD", None) for i in range(5)]
+    table, quarantine = os.path.join(scratch, "table"), os.path.join(scratch, "quarantine")
+    mf.typed(load(spark, rows[:2])).write.parquet(table)
+    assert mf.append_loads(load(spark, rows), table, quarantine).count() == 3
+    assert spark_rows(mf.read_loaded_manifest(spark, table, quarantine)) == spark_rows(mf.clean_rows(load(spark, rows)))
