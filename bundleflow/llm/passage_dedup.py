@@ -1,9 +1,11 @@
 """Remove passages that an earlier document holds already, by matching against suffix automata.
 
-Passages around repeated anchors (see ``passages``) form reference shards. The passages of one anchor
-become a suffix automaton whose states know the first document that holds their strings. Documents
-stream through it: the matching statistics tell at each word how long a known passage ends there, and
-spans of the threshold or more that an earlier document holds are removed.
+Passages around repeated anchors (see ``passages``) form reference shards. The different passages of one
+anchor become a suffix automaton whose states know the first document that holds their strings. The
+passages stream through it: the matching statistics tell at each word how long a known passage ends there,
+and spans of the threshold or more that an earlier document holds are removed. Copies of a passage are
+settled by its first document and never gather in one place. An anchor with more different passages than
+an automaton should hold is split into shards of one window each.
 """
 
 from __future__ import annotations
@@ -16,10 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bundleflow.llm.hashing import grams, words_of
+from bundleflow.llm.frames import checkpointed
+from bundleflow.llm.hashing import grams, prefix_sums, run_hashes, words_of
 from bundleflow.llm.passages import anchors, keyed_documents, merged, repeated_anchors
 from bundleflow.session import ship_package
 
+#: Different passages around one anchor that share an automaton; anchors with more are split by window.
+PASSAGES_PER_AUTOMATON = 2000
+
 
 class Automaton:
     """Suffix automaton of word sequences; texts are added in the order of their documents."""
@@ -77,26 +83,48 @@ class Automaton:
                 yield i - length + 1
 
 
-def known_spans(passages: list[tuple[int, int, int, bytes]], length: int) -> Iterator[tuple[int, int, int]]:
-    """(key, start, end) of words that an earlier document holds, from passages around one anchor.
+def known_spans(passages: list[tuple[int, int, bytes]], length: int) -> Iterator[tuple[int, int, int]]:
+    """(passage, start, end) of words that an earlier document holds, from different passages around one anchor.
 
-    A passage is its document's rank, its key, the place of its first word, and its words joined by spaces.
+    A passage is the rank of its first document, its hash, and its words joined by spaces.
     """
+    if len(passages) < 2:
+        return
     passages.sort()
-    first: dict[bytes, int] = {}
-    for rank, _, _, text in passages:
-        first.setdefault(text, rank)
-    words = {text: text.split() for text in first}
-    automaton, starts = Automaton(), {}
-    if len(first) > 1:
-        for text, rank in first.items():
-            automaton.add(words[text], rank)
-        starts = {text: list(automaton.earlier(words[text], rank, length)) for text, rank in first.items()}
-    for rank, key, at, text in passages:
-        # The words of a passage that an earlier document holds as a whole need no second look.
-        found = range(len(words[text]) - length + 1) if first[text] < rank else starts.get(text, ())
-        for start, end in merged([(at + s, at + s + length) for s in found]):
-            yield key, start, end
+    automaton = Automaton()
+    for rank, _, text in passages:
+        automaton.add(text.split(), rank)
+    for rank, passage, text in passages:
+        for start, end in merged([(s, s + length) for s in automaton.earlier(text.split(), rank, length)]):
+            yield passage, start, end
+
+
+def _known_windows(passages: DataFrame, length: int) -> DataFrame:
+    """``known_spans`` of the passages (gram, passage, rank, words) of crowded anchors, each window a shard."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns: list[list] = [[] for _ in range(5)]
+            for *passage, text in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
+                words = text.split()
+                for start in range(len(words) - length + 1):
+                    window = hashlib.blake2b(b" ".join(words[start : start + length]), digest_size=16).digest()
+                    for column, value in zip(columns, (*passage, start, window), strict=True):
+                        column.append(value)
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["gram", "passage", "rank", "start", "window"]
+            )
+
+    windows = checkpointed(passages.mapInArrow(split, "gram long, passage long, rank long, start int, window binary"))
+    least = F.min("rank").alias("least")
+    # Stored first, so that the join can split a window that very many passages hold.
+    known = checkpointed(windows.groupBy("window").agg(least, F.max("rank").alias("most")).filter("least < most"))
+    return (
+        windows.join(known, "window")
+        .filter("least < rank")
+        .select("gram", "passage", F.col("start").cast("long"), (F.col("start") + length).cast("long").alias("end"))
+    )
 
 
 def remove_known_passages(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -115,55 +143,80 @@ def remove_known_passages(documents: DataFrame, length: int = 50) -> DataFrame:
         for hashes, _, _ in words_of([(t or "").encode("utf-8", "replace") for t in texts]):
             runs = grams(hashes, gram)
             at, first, last = anchors(runs, length - gram + 1)
-            yield runs[at], at, first, last
+            yield runs[at], run_hashes(prefix_sums(hashes), first, last + length), at, first, last
 
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(last_rank))
     keyed = keyed_documents(documents)
-    found = repeated_anchors(documents, find, F.min(rank) < F.max(rank))
+    found = checkpointed(
+        repeated_anchors(documents, find, F.min(rank) < F.max(rank)).select(
+            "gram", "passage", rank.alias("rank"), "key", "first", "last"
+        )
+    )
+    # Of equal passages only the first is compared.
+    firsts = checkpointed(
+        found.groupBy("gram", "passage").agg(F.min(F.struct("rank", "key", "first", "last")).alias("one")).select("gram", "passage", "one.*")
+    )
+    crowded = checkpointed(firsts.groupBy("gram").count().filter(F.col("count") > PASSAGES_PER_AUTOMATON).select("gram"))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list] = [[] for _ in range(5)]
-            for document, key, text, places in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
-                document = last_rank if document is None else document
+            columns: list[list] = [[] for _ in range(4)]
+            for text, places in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 words = text.encode("utf-8", "replace").split()
                 for p in places:
                     passage = b" ".join(words[p["first"] : p["last"] + length])
-                    for column, value in zip(columns, (p["gram"], document, key, p["first"], passage), strict=True):
+                    for column, value in zip(columns, (p["gram"], p["passage"], p["rank"], passage), strict=True):
                         column.append(value)
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["gram", "document", "key", "at", "passage"]
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["gram", "passage", "rank", "words"]
             )
 
+    def with_words(wanted: DataFrame) -> DataFrame:
+        places = wanted.groupBy("key").agg(F.collect_list(F.struct("gram", "passage", "rank", "first", "last")).alias("places"))
+        texts = keyed.join(places, "key").dropDuplicates(["key"]).select("text", "places")
+        return texts.mapInArrow(passages, "gram long, passage long, rank long, words binary")
+
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held, out = None, [], []
 
+        def settle() -> None:
+            out.extend((current, *span) for span in known_spans(held, length))
+            held.clear()
+
         def flush() -> pa.RecordBatch:
-            made = [pa.array(c, pa.int64()) for c in (zip(*out, strict=True) if out else ((), (), ()))]
+            made = [pa.array(c, pa.int64()) for c in (zip(*out, strict=True) if out else ((), (), (), ()))]
             out.clear()
-            return pa.RecordBatch.from_arrays(made, ["key", "start", "end"])
+            return pa.RecordBatch.from_arrays(made, ["gram", "passage", "start", "end"])
 
         for batch in batches:
-            for gram_hash, *passage in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
+            for gram_hash, passage, first, text in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
                 if gram_hash != current:
-                    out += known_spans(held, length)
-                    held = []
+                    settle()
                 current = gram_hash
-                held.append(tuple(passage))
+                held.append((first, passage, text))
             yield flush()
-        out += known_spans(held, length)
+        settle()
         yield flush()
 
-    spans = (
-        keyed.join(found, "key")
-        .select("doc_id", "key", "text", "anchors")
-        .mapInArrow(passages, "gram long, document long, key long, at long, passage binary")
+    known = (
+        with_words(firsts.join(crowded, "gram", "left_anti"))
         .repartition("gram")
         .sortWithinPartitions("gram")
-        .mapInArrow(match, "key long, start long, end long")
+        .mapInArrow(match, "gram long, passage long, start long, end long")
+    )
+    if not crowded.isEmpty():
+        known = known.union(_known_windows(with_words(firsts.join(crowded, "gram", "left_semi")), length))
+    inside = known.groupBy("gram", "passage").agg(F.collect_list(F.struct("start", "end")).alias("inside"))
+    # Stored first, so that the join can split a passage that very many documents hold.
+    judged = checkpointed(firsts.select("gram", "passage", F.col("rank").alias("least")).join(inside, ["gram", "passage"], "left"))
+    whole = F.array(F.struct(F.col("first").cast("long").alias("start"), (F.col("last") + length).cast("long").alias("end")))
+    moved = F.transform("inside", lambda s: F.struct((s["start"] + F.col("first")).alias("start"), (s["end"] + F.col("first")).alias("end")))
+    spans = (
+        found.join(judged, ["gram", "passage"])
+        .select("key", F.explode(F.when(F.col("rank") > F.col("least"), whole).otherwise(moved)).alias("cut"))
         .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+        .agg(F.collect_set("cut").alias("cuts"))
     )
     kind = keyed.schema["doc_id"].dataType.simpleString()
 

@@ -43,15 +43,14 @@ def keyed_documents(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text").repartition("key")
 
 
-AnchorsOf = Callable[[list[str | None]], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]]
+AnchorsOf = Callable[[list[str | None]], Iterator[tuple[np.ndarray, ...]]]
 
 
 def repeated_anchors(documents: DataFrame, find: AnchorsOf, repeated: Column) -> DataFrame:
-    """Per ``key``, its ``anchors`` (gram, at, first, last) whose gram is ``repeated``, an aggregate condition.
+    """Rows doc_id, key, gram, passage, at, first, last of all anchors whose gram is ``repeated``, an aggregate condition.
 
-    ``find`` gives for each text the anchors' gram hashes, places, and first and last window starts.
-    Grams are counted with partial aggregates before they meet, and a text's anchors are as many as its
-    length allows.
+    ``find`` gives for each text the anchors' gram hashes, the hashes of the whole passages that they serve, their
+    places, and their first and last window starts. Grams are counted with partial aggregates before they meet.
     """
     rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -60,22 +59,22 @@ def repeated_anchors(documents: DataFrame, find: AnchorsOf, repeated: Column) ->
         for batch in batches:
             found = list(find(batch.column(2).to_pylist()))
             owner = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-            grams, *places = (np.concatenate([f[i] for f in found]) if found else np.empty(0, np.uint64) for i in range(4))
+            hashes = [np.concatenate([f[i] for f in found]) if found else np.empty(0, np.uint64) for i in range(2)]
+            places = [np.concatenate([f[i] for f in found]) if found else np.empty(0, np.int64) for i in range(2, 5)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(owner),
                     batch.column(1).take(owner),
-                    pa.array(grams.view(np.int64)),
+                    *[pa.array(h.view(np.int64)) for h in hashes],
                     *[pa.array(p.astype(np.int32)) for p in places],
                 ],
-                ["doc_id", "key", "gram", "at", "first", "last"],
+                ["doc_id", "key", "gram", "passage", "at", "first", "last"],
             )
 
-    found = rows.mapInArrow(scan, f"doc_id {kind}, key long, gram long, at int, first int, last int")
+    found = rows.mapInArrow(scan, f"doc_id {kind}, key long, gram long, passage long, at int, first int, last int")
     # Stored first, so that the join below can split a gram that very many documents hold.
     wanted = checkpointed(found.groupBy("gram").agg(repeated.alias("repeated")).filter("repeated").select("gram"))
-    met = found.select("key", "gram", "at", "first", "last").join(wanted, "gram")
-    return met.groupBy("key").agg(F.collect_set(F.struct("gram", "at", "first", "last")).alias("anchors"))
+    return found.join(wanted, "gram")
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

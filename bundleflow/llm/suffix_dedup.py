@@ -159,15 +159,17 @@ def remove_repeated_strings(documents: DataFrame, length: int = 400) -> DataFram
         for text in texts:
             data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
             if len(data) < length:
-                yield np.empty(0, np.uint64), *anchors(np.empty(0, np.uint64), 1)
+                yield np.empty(0, np.uint64), np.empty(0, np.uint64), *anchors(np.empty(0, np.uint64), 1)
                 continue
             starts = np.arange(len(data) - gram + 1)
-            hashes = run_hashes(prefix_sums(data), starts, starts + gram)
+            sums = prefix_sums(data)
+            hashes = run_hashes(sums, starts, starts + gram)
             at, first, last = anchors(hashes, length - gram + 1)
-            yield hashes[at], at, first, last
+            yield hashes[at], run_hashes(sums, first, last + length), at, first, last
 
     keyed = keyed_documents(documents)
-    found = repeated_anchors(documents, find, F.count("*") > 1)
+    places = F.collect_set(F.struct("gram", "at", "first", "last"))
+    found = repeated_anchors(documents, find, F.count("*") > 1).groupBy("key").agg(places.alias("anchors"))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:

@@ -129,7 +129,9 @@ def test_merging_front_coded_runs_sorts_and_measures():
     assert [same for same, _ in merged][1:] == [len(os.path.commonprefix([a, b])) for a, b in zip(texts, texts[1:], strict=False)]
 
 
-def test_passages_of_earlier_documents_are_removed(spark, corpus):
+@pytest.mark.parametrize("crowded", [1, 2000])
+def test_passages_of_earlier_documents_are_removed(spark, corpus, monkeypatch, crowded):
+    monkeypatch.setattr(passage_dedup, "PASSAGES_PER_AUTOMATON", crowded)
     texts = [(t or "").encode().split() for t in corpus_texts()]
     first = {}
     for d, w in enumerate(texts):
