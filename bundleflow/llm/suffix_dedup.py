@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bundleflow.llm.frames import checkpointed
 from bundleflow.llm.hashing import prefix_sums, run_hashes
 from bundleflow.llm.passages import anchors, keyed_documents, merged, repeated_anchors
 from bundleflow.session import ship_package
@@ -168,8 +169,16 @@ def remove_repeated_strings(documents: DataFrame, length: int = 400) -> DataFram
             yield hashes[at], run_hashes(sums, first, last + length), at, first, last
 
     keyed = keyed_documents(documents)
-    places = F.collect_set(F.struct("gram", "at", "first", "last"))
-    found = repeated_anchors(documents, find, F.count("*") > 1).groupBy("key").agg(places.alias("anchors"))
+    found = checkpointed(repeated_anchors(documents, find, F.count("*") > 1).drop("doc_id"))
+    # Of equal passages only one is sorted; as it occurs twice, all of its copies go as a whole.
+    place = F.struct("key", "at", "first", "last")
+    passages = checkpointed(
+        found.groupBy("gram", "passage").agg(F.min(place).alias("one"), (F.min(place) < F.max(place)).alias("copied"))
+    )
+    copies = found.join(passages.filter("copied").select("gram", "passage"), ["gram", "passage"]).select(
+        "key", F.col("first").cast("long").alias("start"), (F.col("last") + length).cast("long").alias("end")
+    )
+    chosen = passages.select("gram", "one.*").groupBy("key").agg(F.collect_list(F.struct("gram", "at", "first", "last")).alias("anchors"))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
@@ -210,11 +219,12 @@ def remove_repeated_strings(documents: DataFrame, length: int = 400) -> DataFram
             yield spans(runs)
 
     # All columns of ``keyed`` are asked for, as at the end, so that Spark lays the texts out once.
-    runs = keyed.join(found, "key").select("key", "text", "anchors", "doc_id").mapInArrow(sort, "bucket long, run binary")
+    runs = keyed.join(chosen, "key").select("key", "text", "anchors", "doc_id").mapInArrow(sort, "bucket long, run binary")
     cuts = (
         runs.repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(merge, "key long, start long, end long")
+        .union(copies)
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
     )
