@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bundleflow.functions.descriptors import descriptor, publication_id, report_lines, request_token
 from bundleflow.operators.signing import sign_column, verify_column
 from bundleflow.schemas import RECEIPTS
 from bundleflow.session import materialize
+from bundleflow.sources.delivery import deliver
 from bundleflow.sources.stores import append_publications, read_ledger
 
 RECEIPT_COLUMNS = [f.name for f in RECEIPTS.fields]
@@ -105,11 +108,17 @@ def release_status(manifest_bundle_ids: DataFrame, bundles: DataFrame, receipts:
 class PublishError(RuntimeError):
     """Some bundles could not be published; every success was stored before this was raised.
 
+    ``rejected`` counts the bundles that the target refused, ``unnamed`` those without an id;
     ``receipts`` and ``report`` hold the stored receipt table and the report of the run.
     """
 
-    def __init__(self, message: str, receipts: DataFrame, report_rows: DataFrame):
-        super().__init__(message)
+    def __init__(self, rejected: int, unnamed: int, receipts: DataFrame, report_rows: DataFrame):
+        super().__init__(
+            f"{rejected} bundle(s) rejected by the gateway, {unnamed} bundle(s) without an id; "
+            f"all other receipts are stored"
+        )
+        self.rejected = rejected
+        self.unnamed = unnamed
         self.receipts = receipts
         self.report = report_rows
 
@@ -120,11 +129,13 @@ def signed_pending(pending: DataFrame, key_id: str, key) -> DataFrame:
     return sign_column(with_key, "descriptor", "key_id", {key_id: key})
 
 
-def submit_to_ledger(signed: DataFrame, ledger: DataFrame, certificate: str) -> DataFrame:
+def submit_to_ledger(
+    signed: DataFrame, ledger: DataFrame, certificate: str, new_id: Callable[[Column], Column] = publication_id
+) -> DataFrame:
     """The gateway's decision for each signed submission (one per token).
 
     A token the ledger holds replays its publication; otherwise a signature that verifies
-    against ``certificate`` publishes under an id derived from the token, and one that does
+    against ``certificate`` publishes under ``new_id`` of its token, and one that does
     not is ``UNTRUSTED_SIGNATURE``. Returns the submissions with ``outcome`` and
     ``publication_id``.
     """
@@ -140,16 +151,14 @@ def submit_to_ledger(signed: DataFrame, ledger: DataFrame, certificate: str) ->
     fresh = unseen.select(
         *signed.columns,
         F.when(F.col("trusted"), F.lit(PUBLISHED)).otherwise(F.lit("UNTRUSTED_SIGNATURE")).alias("outcome"),
-        F.when(F.col("trusted"), publication_id(F.col("request_token"))).alias("publication_id"),
+        F.when(F.col("trusted"), new_id(F.col("request_token"))).alias("publication_id"),
     )
     return known.unionByName(fresh)
 
 
 def new_receipts(outcomes: DataFrame) -> DataFrame:
-    """Receipt rows for the submissions the gateway published or replayed."""
-    return outcomes.where(F.col("publication_id").isNotNull()).select(
-        "bundle_id", "request_token", "publication_id", F.lit(PUBLISHED).alias("status"), "key_id"
-    )
+    """Receipt rows for the submissions that the target published or replayed."""
+    return outcomes.where(F.col("publication_id").isNotNull()).select(*RECEIPT_COLUMNS)
 
 
 def ledger_rows(outcomes: DataFrame) -> DataFrame:
@@ -160,43 +169,61 @@ def ledger_rows(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def publish(bundles: DataFrame, store, ledger_path: str, key_id: str, key, report_path: str | None = None):
+#: Takes signed submissions; returns, stored, the ``bundle_id``, ``request_token``,
+#: ``publication_id`` (NULL if refused) and ``status`` of each.
+Target = Callable[[DataFrame], DataFrame]
+
+
+def ledger_target(path: str, certificate: str, new_id: Callable[[Column], Column] = publication_id) -> Target:
+    """Publish into the ledger table at ``path``; ``new_id`` makes a publication id from a request token.
+
+    The id must depend on the token alone and differ between tokens, so that retries repeat it.
+    """
+
+    def submit(signed: DataFrame) -> DataFrame:
+        spark = signed.sparkSession
+        outcomes = materialize(submit_to_ledger(signed, read_ledger(spark, path), certificate, new_id), "submissions")
+        append_publications(spark, path, ledger_rows(outcomes))
+        return outcomes.withColumn("status", F.when(F.col("publication_id").isNotNull(), F.lit(PUBLISHED)))
+
+    return submit
+
+
+def endpoint_target(make_sender: Callable[[], Callable[[list[str]], list[dict]]]) -> Target:
+    """Publish through an external endpoint; see :func:`bundleflow.sources.delivery.deliver`."""
+    return lambda signed: deliver(signed, make_sender)
+
+
+def publish(bundles: DataFrame, store, target: str | Target, key_id: str, key, report_path: str | None = None):
     """One publication run: sign and submit new bundles, replay stored receipts, report.
 
     ``bundles`` are the reconciled totals (a NULL ``bundle_id`` is never published);
-    ``store`` is a :class:`bundleflow.sources.stores.ReceiptStore`; the ledger at
-    ``ledger_path`` is the publication target; ``key`` the current key's
-    :class:`bundleflow.operators.signing.KeyPair`. Bundles with a stored receipt are neither
-    signed nor sent. Side effects happen in a safe order: decisions are fixed first, then the
-    ledger gains the new publications, then the receipt store is replaced once. A stop between
-    the last two is repaired by the next run, since the ledger replays those tokens.
+    ``store`` is a :class:`bundleflow.sources.stores.ReceiptStore`; ``target`` is the path of a
+    ledger table, or what :func:`ledger_target` or :func:`endpoint_target` returns; ``key`` the
+    current key's :class:`bundleflow.operators.signing.KeyPair`. Bundles with a stored receipt are
+    neither signed nor sent. Side effects happen in a safe order: submissions are fixed first,
+    then the target gains the new publications, then the receipt store is replaced once. A stop
+    between the last two is repaired by the next run, since targets replay tokens they know.
 
     Returns ``(receipts, report)``, both read back from storage; raises :class:`PublishError`
     after storing every success when a bundle was not published or has a NULL id.
     """
-    spark = bundles.sparkSession
+    submit = ledger_target(target, key.certificate) if isinstance(target, str) else target
     bundles = materialize(bundles, "bundles")  # every step below sees the same totals
     named = bundles.where(F.col("bundle_id").isNotNull())
     receipts = store.current()
     pending = pending_bundles(named, receipts)
     signed = materialize(signed_pending(pending, key_id, key), "signed")
-    outcomes = materialize(
-        submit_to_ledger(signed, read_ledger(spark, ledger_path), key.certificate), "submissions"
-    )
-    append_publications(spark, ledger_path, ledger_rows(outcomes))
-    stored = store.merge(new_receipts(outcomes))
-    report_rows = report(named, stored)
+    outcomes = submit(signed).withColumn("key_id", F.lit(key_id))
+    fresh = new_receipts(outcomes)
+    stored = store.merge(fresh)
+    report_rows = report(named, combine_receipts(replay_receipts(named, receipts), fresh))
     if report_path is not None:
         write_report(report_rows, report_path)
-    failed = outcomes.where(F.col("publication_id").isNull()).count()
-    unnamed = bundles.where(F.col("bundle_id").isNull()).limit(1).count()
-    if failed or unnamed:
-        raise PublishError(
-            f"{failed} bundle(s) rejected by the gateway, {unnamed} bundle(s) without an id; "
-            f"all other receipts are stored",
-            stored,
-            report_rows,
-        )
+    rejected = outcomes.where(F.col("publication_id").isNull()).count()
+    unnamed = bundles.where(F.col("bundle_id").isNull()).count()
+    if rejected or unnamed:
+        raise PublishError(rejected, unnamed, stored, report_rows)
     return stored, report_rows
 
 

@@ -7,6 +7,7 @@ import os
 import subprocess
 
 import pytest
+from pyspark.sql import functions as F
 
 from bundleflow.operators import publishing as pb
 from bundleflow.operators.signing import KeyPair, SigningError, sign_bytes, sign_column, verify_bytes, verify_column
@@ -119,6 +120,47 @@ def test_null_bundle_fails_after_storing_the_rest(spark, keys, tmp_path):
     assert store.current().count() == 6
 
 
+def test_publish_through_an_endpoint_stores_what_it_accepts(spark, keys, tmp_path):
+    current, _ = keys
+    bundles, store, _ = publication_inputs(spark, str(tmp_path))
+
+    def endpoint(refused, drop=0):
+        """A made-up endpoint that refuses some tokens, and may lose responses."""
+
+        def answer(body):
+            import json
+
+            token = json.loads(body)["request_token"]
+            if token in refused:
+                return {"error": "UNTRUSTED_SIGNATURE", "message": "refused"}
+            return {"publication_id": f"ext-{token}", "request_token": token, "status": "ACCEPTED"}
+
+        return pb.endpoint_target(lambda: lambda bodies: [answer(b) for b in bodies][drop:])
+
+    with pytest.raises(Exception, match="responses"):
+        pb.publish(bundles, store, endpoint([], drop=1), "current-key", current)
+    assert store.current().count() == 2
+    with pytest.raises(pb.PublishError) as failure:
+        pb.publish(bundles, store, endpoint(["token-BND-4"]), "current-key", current)
+    assert (failure.value.rejected, failure.value.unnamed) == (1, 0)
+    got = {r["bundle_id"]: tuple(r)[1:] for r in store.current().collect()}
+    assert set(got) == {"BND-1", "BND-2", "BND-3", "BND-5", "BND-8"}
+    assert got["BND-2"] == ("token-BND-2", "ext-token-BND-2", "ACCEPTED", "current-key")
+    # Everything but BND-4 would be refused now, so only BND-4 is sent again.
+    again, report = pb.publish(bundles, store, endpoint(["token-BND-2", "token-BND-3", "token-BND-5"]), "current-key", current)
+    assert {r["bundle_id"] for r in again.collect()} == set(got) | {"BND-4"}
+    assert report.count() == 10
+
+
+def test_publication_ids_can_follow_the_callers_format(spark, keys, tmp_path):
+    current, _ = keys
+    bundles, store, ledger_path = publication_inputs(spark, str(tmp_path))
+    target = pb.ledger_target(ledger_path, current.certificate, lambda token: F.regexp_replace(token, "^token-", "release-"))
+    receipts, _ = pb.publish(bundles, store, target, "current-key", current)
+    ids = {r["bundle_id"]: r["publication_id"] for r in receipts.collect()}
+    assert (ids["BND-2"], ids["BND-3"]) == ("release-BND-2", "pub_lost")
+
+
 def test_in_process_signing_matches_the_openssl_command(keys):
     from bundleflow.functions import cms
 
