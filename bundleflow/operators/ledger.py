@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bundleflow.functions.descriptors import TOKEN_PREFIX, json_quote
 from bundleflow.functions.ledger_json import descriptor_check, ledger_document
-from bundleflow.session import ship_package
+from bundleflow.session import materialize, ship_package
 
 LEDGER_COLUMNS = ["publication_id", "request_token", "status", "descriptor", "committed_at"]
 
@@ -27,9 +27,14 @@ RECEIPT_LOST = "RECEIPT_LOST"
 
 
 def parsed_files(files: DataFrame) -> DataFrame:
-    """Ledger files with their parsed document; fails on content that is not a JSON object."""
+    """Ledger files with their parsed document; fails on content that is not a JSON object.
+
+    The documents are stored, so that each file is parsed once, however often they are read.
+    """
     ship_package(files.sparkSession)
-    return files.select("file_id", "file_name", "written_at", ledger_document(F.col("content")).alias("_doc"))
+    return materialize(
+        files.select("file_id", "file_name", "written_at", ledger_document(F.col("content")).alias("_doc")), "ledger-documents"
+    )
 
 
 def file_publications(parsed: DataFrame) -> DataFrame:
@@ -133,6 +138,26 @@ def migrated_publications(parsed: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def tokens_published_twice(parsed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Tokens under which ledger files or the flat ledger hold more than one publication id.
+
+    Returns ``request_token``, its distinct ``publication_ids`` in order, and ``descriptors``, how many
+    different texts were published under it. Records without a token or an id of their own do not count.
+    """
+    columns = ["request_token", "publication_id", "descriptor"]
+    # Equal records are merged first, so that a file imported many times costs no more than once.
+    publications = file_publications(parsed).select(*columns).unionByName(ledger.select(*columns)).distinct()
+    return (
+        publications.where(F.col("request_token").isNotNull() & F.col("publication_id").isNotNull())
+        .groupBy("request_token")
+        .agg(
+            F.array_sort(F.collect_set("publication_id")).alias("publication_ids"),
+            F.count_distinct("descriptor").alias("descriptors"),
+        )
+        .where(F.size("publication_ids") > 1)
+    )
+
+
 def ledger_size(ledger: DataFrame) -> DataFrame:
     return ledger.agg(
         F.count(F.lit(1)).alias("publications"),

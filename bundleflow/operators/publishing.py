@@ -252,6 +252,35 @@ def key_receipt_counts(receipts: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
+def key_rotation_impact(bundles: DataFrame, receipts: DataFrame, ledger: DataFrame, keys: DataFrame) -> DataFrame:
+    """Per key id named by a key row or a stored receipt: what of the release still depends on it.
+
+    ``bundles`` are the publishable totals. Returns ``key_id`` (NULL is one group), ``key_status``,
+    ``publishable_bundles`` with their ``artifact_count`` and ``total_bytes``, and ``ledger_publications``,
+    the ledger rows that receipts of the key name. Keys meet in one partially aggregated group by, never
+    in a join, so a key that signed most of the release is no special case.
+    """
+    replayed = receipts.select("bundle_id", "key_id").join(bundles.withColumn("_bundle", F.lit(1)), "bundle_id", "left")
+    named = receipts.select("key_id", "publication_id").distinct().join(ledger.select("publication_id"), "publication_id")
+    facts = (
+        keys.select("key_id", F.col("status").alias("key_status"))
+        .unionByName(replayed.select("key_id", "_bundle", "artifact_count", "total_bytes"), allowMissingColumns=True)
+        .unionByName(named.select("key_id", F.lit(1).alias("_publication")), allowMissingColumns=True)
+    )
+    return facts.groupBy("key_id").agg(
+        F.max("key_status").alias("key_status"),
+        F.count("_bundle").alias("publishable_bundles"),
+        F.coalesce(F.sum("artifact_count"), F.lit(0)).alias("artifact_count"),
+        F.sum("total_bytes").alias("total_bytes"),
+        F.count("_publication").alias("ledger_publications"),
+    )
+
+
+def released(bundles: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The totals of publishable bundles beside their stored receipts."""
+    return bundles.join(receipts.select(*RECEIPT_COLUMNS), "bundle_id")
+
+
 def run_summary(
     bundles: DataFrame, receipts_before: DataFrame, ledger_before: DataFrame, receipts_after: DataFrame
 ) -> DataFrame:

@@ -111,3 +111,38 @@ def reconcile(rows: DataFrame, null_targets: str = "block", ordered: bool = True
 def publishable(rows: DataFrame) -> DataFrame:
     """Bundles a publication run may publish: reconciled totals with a non-NULL id."""
     return reconcile(rows, ordered=False).where(F.col("bundle_id").isNotNull())
+
+
+def first_publication_totals(rows: DataFrame) -> DataFrame:
+    """What each bundle would have been published with, had publication run after every load.
+
+    ``rows`` are those of clean loads, with ``loaded_at``. A distinct build counts from its first load until a
+    withdrawal ends it: one of its ``entry_id``, one with a NULL target, or, for a build without an id, any. A
+    bundle is published when its first build counts, with the builds that count then. Returns ``bundle_id``,
+    ``published_at``, ``artifact_count``, ``total_bytes``, and the totals of today, ``current_count`` and
+    ``current_bytes``, NULL if the bundle is no longer publishable. The loads are not replayed one by one, so
+    the work does not grow with their number.
+    """
+    builds = builds_of(rows).groupBy(*MANIFEST_COLUMNS).agg(F.min("loaded_at").alias("since"))
+    withdrawals = withdrawals_of(rows)
+    ends = withdrawals.groupBy(F.col("supersedes_id").alias("entry_id")).agg(F.min("loaded_at").alias("withdrawn"))
+    bounds = withdrawals.agg(
+        F.struct(
+            F.min("loaded_at").alias("any"),
+            F.min(F.when(F.col("supersedes_id").isNull(), F.col("loaded_at"))).alias("null_target"),
+        )
+    ).scalar()
+    end = F.least("withdrawn", bounds.getField("null_target"), F.when(F.col("entry_id").isNull(), bounds.getField("any")))
+    counted = builds.join(ends, "entry_id", "left").where(F.col("bundle_id").isNotNull() & (end.isNull() | (F.col("since") < end)))
+    first = (
+        counted.groupBy("bundle_id", "since")
+        .agg(F.count(F.lit(1)).alias("artifact_count"), F.sum("size_bytes").alias("total_bytes"))
+        .groupBy("bundle_id")
+        .agg(F.min(F.struct("since", "artifact_count", "total_bytes")).alias("_f"))
+    )
+    current = reconcile(rows, ordered=False).select(
+        "bundle_id", F.col("artifact_count").alias("current_count"), F.col("total_bytes").alias("current_bytes")
+    )
+    return first.join(current, "bundle_id", "left").select(
+        "bundle_id", F.col("_f.since").alias("published_at"), "_f.artifact_count", "_f.total_bytes", "current_count", "current_bytes"
+    )

@@ -113,6 +113,13 @@ def migrate_ledger_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(ledger.schema).parquet(path)
 
 
+def tokens_published_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens that several gateway instances published separately, to settle before their ledgers are merged."""
+    return lg.tokens_published_twice(
+        ledger_files_parsed(spark, tables_dir), read_table(spark, tables_dir, "gateway_ledger")
+    )
+
+
 def export_ledger_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the flat ledger as the gateway's JSON document; returns the document's rows."""
     lines = materialize(lg.ledger_document_lines(read_table(spark, tables_dir, "gateway_ledger")), "ledger-lines")

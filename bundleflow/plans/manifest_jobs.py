@@ -171,3 +171,18 @@ def key_receipt_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publishing.key_receipt_counts(
         read_table(spark, tables_dir, "publication_receipts"), read_table(spark, tables_dir, "signing_keys")
     )
+
+
+def key_rotation_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What of the release depends on each signing key, to judge a rotation before it is made."""
+    return publishing.key_rotation_impact(
+        publishable_bundles(spark, tables_dir),
+        read_table(spark, tables_dir, "publication_receipts"),
+        read_table(spark, tables_dir, "gateway_ledger"),
+        read_table(spark, tables_dir, "signing_keys"),
+    )
+
+
+def first_publication_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bundle totals at first publication and now, to find bundles frozen before they were complete."""
+    return rc.first_publication_totals(clean_manifest(spark, tables_dir))

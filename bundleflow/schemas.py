@@ -93,6 +93,16 @@ LEDGER_FILES = T.StructType(
     ]
 )
 
+# Manifest files as they arrived, the whole CSV text of each in one row.
+MANIFEST_FILES = T.StructType(
+    [
+        T.StructField("file_id", L),
+        T.StructField("file_name", S),
+        T.StructField("received_at", TS),
+        T.StructField("content", S),
+    ]
+)
+
 TABLES = {
     "build_manifest": RAW_MANIFEST,
     "signing_keys": SIGNING_KEYS,
@@ -100,4 +110,5 @@ TABLES = {
     "gateway_ledger": LEDGER,
     "gateway_requests": GATEWAY_REQUESTS,
     "ledger_files": LEDGER_FILES,
+    "manifest_files": MANIFEST_FILES,
 }

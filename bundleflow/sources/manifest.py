@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from bundleflow.functions.sizes import size_is_valid, size_value
 from bundleflow.schemas import LOAD_KEY, MANIFEST, MANIFEST_COLUMNS, MANIFEST_CSV, RAW_MANIFEST
@@ -22,6 +24,29 @@ from bundleflow.sources.stores import path_exists
 QUARANTINE = T.StructType([*RAW_MANIFEST.fields, T.StructField("size_ok", T.BooleanType())])
 
 
+def manifest_csv(
+    reader: DataFrameReader | DataStreamReader, path: str, loaded_at: Column, check_header: bool = False
+) -> DataFrame:
+    """The raw rows of headed manifest CSV files read by ``reader``; see :func:`read_manifest_csv`."""
+    rows = (
+        reader.schema(T.StructType([*MANIFEST_CSV.fields, T.StructField("_malformed", T.StringType())]))
+        .option("columnNameOfCorruptRecord", "_malformed")
+        .option("header", True)
+        .option("enforceSchema", not check_header)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .csv(path)
+    )
+    values = {c: F.nullif(F.col(c), F.lit("")) for c in MANIFEST_COLUMNS}
+    malformed = F.concat(F.lit("malformed line: "), F.col("_malformed"))
+    values["size_bytes"] = F.coalesce(malformed, values["size_bytes"])
+    return rows.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        loaded_at.cast("timestamp").alias("loaded_at"),
+        *[value.alias(c) for c, value in values.items()],
+    )
+
+
 def read_manifest_csv(
     spark: SparkSession,
     path: str,
@@ -31,23 +56,13 @@ def read_manifest_csv(
     """Read headed manifest CSV files as raw loads, every column kept as text.
 
     Columns are taken by position, as the release job does; with ``check_header=True`` the
-    header names must also match the manifest columns. Each file becomes one load:
-    ``source_file`` is its path and ``loaded_at`` the given time (default: the time of this call,
-    the same in every job that reads the rows).
+    header names must also match the manifest columns. Quoted fields may hold commas, doubled quotes
+    and line breaks; an empty field is NULL. A line without eight fields has its text as
+    ``size_bytes``, which never passes validation, so its load is rejected whole and the quarantine
+    shows why. Each file becomes one load: ``source_file`` is its path and ``loaded_at`` the given
+    time (default: the time of this call, the same in every job that reads the rows).
     """
-    reader = (
-        spark.read.schema(MANIFEST_CSV)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", not check_header)
-    )
-    stamp = F.lit(loaded_at or dt.datetime.now(dt.timezone.utc))
-    df = reader.csv(path)
-    return df.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        stamp.cast("timestamp").alias("loaded_at"),
-        *MANIFEST_COLUMNS,
-    )
+    return manifest_csv(spark.read, path, F.lit(loaded_at or dt.datetime.now(dt.timezone.utc)), check_header)
 
 
 def with_size_check(raw: DataFrame) -> DataFrame:

@@ -25,9 +25,9 @@ from bundleflow.operators.reconcile import (
     withdrawals_of,
     withdrawn_ids,
 )
-from bundleflow.schemas import BUNDLES, MANIFEST_COLUMNS, MANIFEST_CSV, RAW_MANIFEST
+from bundleflow.schemas import BUNDLES, MANIFEST_COLUMNS, RAW_MANIFEST
 from bundleflow.session import materialize
-from bundleflow.sources.manifest import LoadSet, append_loads, arriving_loads, read_loaded_manifest
+from bundleflow.sources.manifest import LoadSet, append_loads, arriving_loads, manifest_csv, read_loaded_manifest
 from bundleflow.sources.stores import path_exists
 from bundleflow.streaming.common import batch_complete, batch_path, limit_files as _limit, run_available
 
@@ -64,17 +64,7 @@ def raw_load_stream(spark: SparkSession, source: str, max_files: int | None = No
 
 def manifest_csv_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Headed manifest CSV files landing in ``source``; each file is one load, stamped now."""
-    csv = (
-        spark.readStream.schema(MANIFEST_CSV)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-    )
-    csv = _limit(csv, max_files).csv(source)
-    return csv.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.current_timestamp().alias("loaded_at"),
-        *MANIFEST_COLUMNS,
-    )
+    return manifest_csv(_limit(spark.readStream, max_files), source, F.current_timestamp())
 
 
 def _completed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
