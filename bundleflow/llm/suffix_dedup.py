@@ -6,7 +6,8 @@ with the one before and its remaining bytes. These runs are exchanged, and a los
 Its players carry the length they share with the last winner, so a known prefix is never compared
 again, and the merge yields the shared length of all neighbours as a by-product. With the same lengths
 for the text before the anchors, every string around an anchor is a pair of small numbers, and equal
-pairs are repeated strings.
+pairs are repeated strings. An anchor with more different passages around it than one merge should hold
+is split into its strings, which are counted on their own.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from bundleflow.session import ship_package
 
 #: Documents of the corpus for each merge; more documents make more merges, not longer ones.
 DOCUMENTS_PER_MERGE = 2000
+#: Different passages around one anchor that are merged; anchors with more are split into their strings.
+PASSAGES_PER_ANCHOR = 2000
 
 #: A suffix: text from the anchor on, text before it backwards, document key, place, first and last start.
 Suffix = tuple[bytes, bytes, int, int, int, int]
@@ -144,6 +147,26 @@ def repeated_spans(runs: list[bytes], length: int) -> Iterator[tuple[int, int, i
         yield rows[i][2], anchor - (further + low - 1), anchor - (nearer + low) + length
 
 
+def _crowded_spans(texts: DataFrame, length: int) -> DataFrame:
+    """``repeated_spans`` (key, start, end) of crowded anchors, from ``texts`` with key, text and anchors."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text, places in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+                starts = [np.arange(p["first"], p["last"] + 1) for p in places]
+                grams = np.repeat(np.array([p["gram"] for p in places]), [len(s) for s in starts])
+                start = np.concatenate(starts)
+                sums = prefix_sums(np.frombuffer(text.encode("utf-8", "replace"), np.uint8))
+                strings = run_hashes(sums, start, start + length).view(np.int64)
+                columns = (np.full(len(start), key), start, grams, strings)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "start", "gram", "string"])
+
+    strings = checkpointed(texts.mapInArrow(split, "key long, start long, gram long, string long"))
+    # Stored first, so that the join can split a string that very many documents hold.
+    repeated = checkpointed(strings.groupBy("gram", "string").count().filter("count > 1").select("gram", "string"))
+    return strings.join(repeated, ["gram", "string"]).select("key", "start", (F.col("start") + length).alias("end"))
+
+
 def remove_repeated_strings(documents: DataFrame, length: int = 400) -> DataFrame:
     """Cut from ``documents`` (doc_id, text) every byte inside a ``length``-byte string that starts elsewhere too.
 
@@ -178,7 +201,12 @@ def remove_repeated_strings(documents: DataFrame, length: int = 400) -> DataFram
     copies = found.join(passages.filter("copied").select("gram", "passage"), ["gram", "passage"]).select(
         "key", F.col("first").cast("long").alias("start"), (F.col("last") + length).cast("long").alias("end")
     )
-    chosen = passages.select("gram", "one.*").groupBy("key").agg(F.collect_list(F.struct("gram", "at", "first", "last")).alias("anchors"))
+    crowded = checkpointed(passages.groupBy("gram").count().filter(F.col("count") > PASSAGES_PER_ANCHOR).select("gram"))
+
+    def with_text(wanted: DataFrame) -> DataFrame:
+        chosen = wanted.select("gram", "one.*").groupBy("key").agg(F.collect_list(F.struct("gram", "at", "first", "last")).alias("anchors"))
+        # All columns of ``keyed`` are asked for, as at the end, so that Spark lays the texts out once.
+        return keyed.join(chosen, "key").select("key", "text", "anchors", "doc_id")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
@@ -218,16 +246,18 @@ def remove_repeated_strings(documents: DataFrame, length: int = 400) -> DataFram
         if runs:
             yield spans(runs)
 
-    # All columns of ``keyed`` are asked for, as at the end, so that Spark lays the texts out once.
-    runs = keyed.join(chosen, "key").select("key", "text", "anchors", "doc_id").mapInArrow(sort, "bucket long, run binary")
-    cuts = (
+    runs = with_text(passages.join(crowded, "gram", "left_anti")).mapInArrow(sort, "bucket long, run binary")
+    spans = (
         runs.repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(merge, "key long, start long, end long")
         .union(copies)
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
     )
+    if not crowded.isEmpty():
+        # Rows that repeat both doc_id and text are one document.
+        split = with_text(passages.join(crowded, "gram", "left_semi")).dropDuplicates(["key"])
+        spans = spans.union(_crowded_spans(split, length))
+    cuts = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
     kind = keyed.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -106,7 +106,9 @@ def _kept(units, covered):
     return [u for u, c in zip(units, covered, strict=True) if not c]
 
 
-def test_repeated_strings_are_removed(spark, corpus):
+@pytest.mark.parametrize("crowded", [0, 1, 2000])
+def test_repeated_strings_are_removed(spark, corpus, monkeypatch, crowded):
+    monkeypatch.setattr(suffix_dedup, "PASSAGES_PER_ANCHOR", crowded)
     texts = [(t or "").encode() for t in corpus_texts()]
     uses = Counter(t[i : i + 60] for t in texts for i in range(len(t) - 59))
     for r in suffix_dedup.remove_repeated_strings(corpus, 60).collect():
