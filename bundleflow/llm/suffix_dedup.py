@@ -29,7 +29,8 @@ from bundleflow.session import ship_package
 #: Documents of the corpus for each merge; more documents make more merges, not longer ones.
 DOCUMENTS_PER_MERGE = 2000
 #: Different passages around one anchor that are merged; anchors with more are split into their strings.
-PASSAGES_PER_ANCHOR = 2000
+#: A passage takes about 2 KB in a merge, so this bounds one to some 100 MB; splitting costs more disk.
+PASSAGES_PER_ANCHOR = 50_000
 
 #: A suffix: text from the anchor on, text before it backwards, document key, place, first and last start.
 Suffix = tuple[bytes, bytes, int, int, int, int]
