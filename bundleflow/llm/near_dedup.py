@@ -7,8 +7,11 @@ share a node at depth d with probability s**d in each tree, so a dozen trees mis
 
 Nodes compare short sketches, with a margin that the true similarity does not cross; every link is
 then confirmed on full sets. First each set checks the most similar earlier one, which connects most
-groups; afterwards sets that look alike but are not connected are compared in full within their nodes. A
-set visits a fixed number of nodes of bounded size, so the work never grows with the square of a group.
+groups; afterwards sets that look alike but are not connected are compared in full within their nodes.
+
+Sets that share a template can fill a node that no drawn token splits. Such a node is compared in parts
+first. What that leaves unconnected is joined exactly on the rarest shingles: two similar sets always
+share one of them, while the template's own shingles are too common to be among them.
 """
 
 from __future__ import annotations
@@ -244,6 +247,59 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest ``token`` values of each of ``sets`` (set_key, label, tokens), enough to meet every similar set.
+
+    A set with n tokens shares at least 2 * percent * n / (100 + percent) of them with a similar set that is no
+    smaller, and percent * n / 100 with a smaller one. So one of its first tokens in any fixed order is
+    shared; ``short`` marks those that suffice for partners that are no smaller.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, data in enumerate(batch.column(2).to_pylist()):
+                tokens = np.frombuffer(data, np.int64)
+                same = pa.array(np.full(len(tokens), i))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(same), batch.column(1).take(same), pa.array(tokens)], ["set_key", "label", "token"]
+                )
+
+    tokens = sets.select("set_key", "label", "tokens").mapInArrow(spread, "set_key binary, label binary, token long")
+    tokens = checkpointed(tokens)
+    ranked = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("uses")), "token")
+    ranked = ranked.groupBy("set_key", "label").agg(F.sort_array(F.collect_list(F.struct("uses", "token"))).alias("t"))
+    ranked = ranked.withColumn("n", F.size("t").cast("long"))
+    first = f"slice(t, 1, CAST(n - (n * {percent} + 99) div 100 + 1 AS int))"
+    short = f"at <= n - (2 * {percent} * n + {99 + percent}) div {100 + percent}"
+    return ranked.select("set_key", "label", "n", F.posexplode(F.expr(first)).alias("at", "t")).select(
+        "set_key", "label", "n", F.expr(short).alias("short"), F.col("t.token").alias("token"), F.col("t.uses").alias("uses")
+    ).filter("uses > 1")
+
+
+def _pairs_on_rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a``, ``b`` of ``sets`` (set_key, label, tokens) of different labels that may be similar."""
+    rare = checkpointed(_rarest(sets, percent))
+    x = rare.filter("short").select("token", *[F.col(c).alias(f"{c}_a") for c in ("set_key", "label", "n")])
+    y = rare.select("token", *[F.col(c).alias(f"{c}_b") for c in ("set_key", "label", "n")])
+    fits = F.expr(f"(n_a < n_b OR (n_a = n_b AND set_key_a < set_key_b)) AND 100 * n_a >= {percent} * n_b AND label_a != label_b")
+    met = x.join(y, (x["token"] == y["token"]) & fits)
+    return met.select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")).distinct()
+
+
+def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with the ``label`` of their component so far."""
+    found = members.join(links.withColumnRenamed("node", "set_key"), "set_key", "left")
+    return found.withColumn("label", F.coalesce("component", "set_key")).drop("component")
+
+
+def _joined(links: DataFrame, edges: DataFrame) -> DataFrame:
+    """``links`` after joining the components that ``edges`` (``u``, ``v``) connect."""
+    joined = connected_components(edges)
+    further = joined.select(F.col("node").alias("component"), F.col("component").alias("further"))
+    moved = links.join(further, "component", "left").select("node", F.coalesce("further", "component").alias("component"))
+    return moved.unionAll(joined)
+
+
 def group_documents(documents: DataFrame, size: int = 5, percent: int = 85) -> DataFrame:
     """Connected groups of documents (doc_id, text) whose shingle sets are at least ``percent`` alike.
 
@@ -273,15 +329,21 @@ def group_documents(documents: DataFrame, size: int = 5, percent: int = 85) -> D
     links = forest_roots(_confirmed(nearest, _full_sets(wanted, sets, keyed, size), percent))
 
     # Sets that are alike but not connected yet are compared within their nodes.
-    labelled = members.join(links.withColumnRenamed("node", "set_key"), "set_key", "left")
-    labelled = labelled.withColumn("label", F.coalesce("component", "set_key")).drop("component")
-    waiting = checkpointed(_open_members(labelled, least))
+    waiting = checkpointed(_open_members(_labelled(members, links), least))
     if not waiting.isEmpty():
         full = _full_sets(waiting.select("set_key").distinct(), sets, keyed, size)
-        joined = connected_components(_links_in_nodes(waiting.join(full, "set_key"), percent))
-        further = joined.select(F.col("node").alias("component"), F.col("component").alias("further"))
-        moved = links.join(further, "component", "left").select("node", F.coalesce("further", "component").alias("component"))
-        links = moved.unionAll(joined)
+        links = checkpointed(_joined(links, _links_in_nodes(waiting.join(full, "set_key"), percent)))
+
+    # Nodes that were cut into parts and are not connected yet may hide links between their parts.
+    labelled = _labelled(members.select("node", "part", "set_key"), links)
+    mixed = labelled.groupBy("node").agg(F.max("part").alias("parts"), F.min("label").alias("a"), F.max("label").alias("b"))
+    crowded = checkpointed(labelled.join(mixed.filter("parts > 0 AND a != b"), "node", "left_semi").select("set_key", "label").distinct())
+    if not crowded.isEmpty():
+        full = checkpointed(_full_sets(crowded.select("set_key"), sets, keyed, size))
+        similar = _confirmed(_pairs_on_rarest(crowded.join(full, "set_key"), percent), full, percent)
+        label = crowded.withColumnRenamed("set_key", "node").withColumnRenamed("label", "v")
+        other = crowded.withColumnRenamed("set_key", "component").withColumnRenamed("label", "u")
+        links = _joined(links, similar.join(label, "node").join(other, "component").select("u", "v"))
 
     rows = described.select("doc_id", "text_key", "n_shingles", "set_key")
     placed = rows.join(links.withColumnRenamed("node", "set_key"), "set_key", "left")

@@ -95,6 +95,21 @@ def test_a_large_group_of_near_copies_stays_whole(spark):
     assert sum(r.kept for r in got) == 21
 
 
+def test_close_pairs_are_found_in_a_large_family_below_the_threshold(spark):
+    """Made-up forms that share most of their text: alike by 0.8, but for twenty pairs alike by 0.87."""
+    form, rows = words(7, 400).split(), []
+    for i in range(1500):
+        own = [f"own{i}x{k}" for k in range(44)]
+        if i < 40 and i % 2:
+            own[:18] = [f"own{i - 1}x{k}" for k in range(18)]
+        rows.append((i, " ".join([*form, *own])))
+    sets = [_shingles(t) for _, t in rows[:42]]
+    alike = lambda a, b: len(a & b) / len(a | b)
+    assert alike(sets[40], sets[41]) < 0.83 and all(alike(sets[i], sets[i + 1]) > 0.85 for i in range(0, 40, 2))
+    got = near_dedup.group_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 if i < 40 else i for i in range(1500)}
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, 101), (103, 102), (101, 103), (200, 200)] + [(300, 301 + i) for i in range(20)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
