@@ -34,7 +34,8 @@ class Tokenizer:
     """Byte-level BPE of a ``tokenizers`` JSON file; ids as little-endian unsigned 32-bit bytes.
 
     A space before a visible character always starts a new token, so texts are cut there and the ids
-    of each piece are remembered. Strings of special tokens count as ordinary text.
+    of each piece are remembered. Added tokens of the file, such as an end-of-text mark, get their own id
+    wherever a text spells them.
     """
 
     def __init__(self, path: str):
@@ -42,11 +43,16 @@ class Tokenizer:
 
         with open(path, encoding="utf-8") as file:
             model = json.load(file)
-        special = {t["content"] for t in model.get("added_tokens", [])}
+        added = model.get("added_tokens", [])
+        if any(t.get(flag) for t in added for flag in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that match only whole words or take in white space are not supported")
+        self._added = {t["content"]: array("I", [t["id"]]).tobytes() for t in added}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._marks = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if added else None
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that the file spells as themselves
         spelled = {chr(b): b for b in shown}
         spelled |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(shown))}
-        ranks = {bytes(spelled[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in special}
+        ranks = {bytes(spelled[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in self._added}
         self._encode = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._known: dict[str, bytes] = {}
 
@@ -54,6 +60,11 @@ class Tokenizer:
         return array("I", self._encode(piece)).tobytes()
 
     def encode(self, text: str) -> bytes:
+        if self._marks is None or not self._marks.search(text):
+            return self._plain(text)
+        return b"".join(self._added.get(part) or self._plain(part) for part in self._marks.split(text) if part)
+
+    def _plain(self, text: str) -> bytes:
         first, *words = WORD_STARTS.split(text) if UNSURE.search(text) else text.split(" ")
         known = self._known
         if len(known) > REMEMBERED:

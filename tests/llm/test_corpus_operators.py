@@ -187,7 +187,7 @@ def test_tokenizer_keeps_ids_across_its_cuts():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain, cut = Tokenizer.from_file(path), packing.Tokenizer(path)
-    for text in ("a  b   c", " lead\n\n two \t x ", "it's 12 o'clock,\xa0 né ö", "\x1c a\x85 b", "  ", "x\n y\r\n  z"):
+    for text in ("a  b   c", " lead\n\n two \t x ", "it's 12 o'clock,\xa0 né ö", "\x1c a\x85 b", "  ", "x\n y\r\n  z", "<|endoftext|>", "a <|endoftext|> b<|endoftext|><|endoftext|>  c <|endoftext"):
         assert cut.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
