@@ -28,10 +28,14 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "key", "credential", "auth", "bearer")
+CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "key", "credential", "auth", "bearer", "basic")
+#: A credential-like name and ``:`` or ``=``, or an authentication scheme and a space, or both, before a value.
+#: A scheme alone also starts prose ("basic understanding"), so what follows it must be no plain word and no name.
 CONTEXT = re.compile(
-    r"""(?<![A-Za-z])(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|auth(?:orization)?"""
-    r"""|(?:api|access|private|secret|signing|client)[_-]?(?:key|secret|token))["']?\x20*[:=]\x20*["']?([^\s"'<>,;]{8,})""",
+    r"""(?<![A-Za-z])(?:(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|auth(?:orization)?"""
+    r"""|(?:api|access|private|secret|signing|client)[_-]?(?:key|secret|token))["']?\x20*[:=]\x20*["']?(?:(?:bearer|basic|token)\x20+)?"""
+    r"""|(?:bearer|basic|token)\x20+["']?(?!(?-i:[A-Za-z]?[a-z]+(?:[-'/][A-Za-z]?[a-z]+)*)[^\w\s]*(?:\s|\Z))(?![\w-]+["']?(?::|=[^=\s"'<>,;])))"""
+    r"""([^\s"'<>,;]{8,})""",
     re.I | re.A,
 )
 
@@ -105,17 +109,16 @@ def find_secrets(text: str | None, guesses: float = 10.0) -> list[tuple[int, int
     if not text:
         return []
     found = []
-    if ":" in text or "=" in text:
-        low = text.lower()
-        if any(name in low for name in NAMES):
-            found += [(m.start(), 0, m.end(), m.start(1)) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 8]
-        if any(word in low for word in CONTEXT_WORDS):
-            known = {(f[3], f[2]) for f in found}
-            found += [
-                (m.start(), 3, m.end(), m.start(1))
-                for m in CONTEXT.finditer(text)
-                if (m.start(1), m.end()) not in known and guess_cost(m[1]) >= guesses
-            ]
+    low = text.lower()
+    if any(name in low for name in NAMES):
+        found += [(m.start(), 0, m.end(), m.start(1)) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 8]
+    if any(word in low for word in CONTEXT_WORDS):
+        known = {(f[3], f[2]) for f in found}
+        found += [
+            (m.start(), 3, m.end(), m.start(1))
+            for m in CONTEXT.finditer(text)
+            if (m.start(1), m.end()) not in known and guess_cost(m[1]) >= guesses
+        ]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]

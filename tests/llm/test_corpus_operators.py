@@ -245,6 +245,9 @@ def test_secrets():
     assert spell("pwd: 12345678, passphrase = welcome2020") == []
     assert spell("pwd: x9!Kp2@LqZ7vTe") == [("guess", "pwd: x9!Kp2@LqZ7vTe")]
     assert secret_scan.redact("a pwd: x9!Kp2@LqZ7vTe b") == "a pwd: [secret] b"
+    assert secret_scan.redact("Authorization: Bearer x9Kp2LqZ7vTe4 b") == "Authorization: Bearer [secret] b"
+    assert secret_scan.redact('-H "Bearer x9Kp2LqZ7vTe4", Basic eDlLcDJMcVo3dg==') == '-H "Bearer [secret]", Basic [secret]'
+    assert spell("Basic internationalization-frameworks, a token representation.") == []
     assert secret_scan.guess_cost("qwertyuiop") < 4 < 12 < secret_scan.guess_cost("x9Kp2LqZ7vTe")
     assert secret_scan.guess_cost("") == 0 and secret_scan.guess_cost("İ1a" * 5000) > 100
 
