@@ -4,7 +4,8 @@ Each document gets a vector of transformed text statistics. Per language and sou
 covariance determinant estimates location and scatter of the clean majority: starting from medians,
 concentration steps refit mean and covariance on the share of rows closest to the last fit, which
 never raises the determinant. Rows whose Mahalanobis distance from that fit is beyond a chi-square
-quantile are rejected.
+quantile are rejected. A source too small for a fit of its own is judged by that of its language, or
+of the whole corpus.
 
 All steps are built-in Spark SQL. A group is only ever aggregated, never gathered, so a source that
 holds a third of the corpus is no special case.
@@ -12,6 +13,9 @@ holds a third of the corpus is no special case.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,8 @@ SYMBOLS = r"[^#*$%&|<>]+"
 FEATURES = ("f_symbols", "f_word", "f_case", "f_repeat")
 #: Natural spread below which a feature counts as constant: differences this small mean nothing.
 FLOORS = (0.02, 0.35, 0.08, 0.1)
+#: The 0.999 quantile of chi-square with a degree of freedom per feature.
+CUTOFF = 18.467
 
 
 def _words(text: Column) -> Column:
@@ -106,10 +112,20 @@ def _cholesky(at: dict[tuple[int, int], Column], size: int) -> dict[tuple[int, i
     return out
 
 
-def _fit(rows: DataFrame, group: list[str]) -> DataFrame:
+def _widening(share: float) -> float:
+    """What the covariance of the innermost ``share`` of normal rows is multiplied by to be that of all (four features)."""
+    low, high = 0.0, 50.0  # half the squared distance that holds the share
+    for _ in range(60):
+        half = (low + high) / 2
+        low, high = (half, high) if 1 - math.exp(-half) * (1 + half) < share else (low, half)
+    return share / (1 - math.exp(-half) * (1 + half + half * half / 2))
+
+
+def _fit(rows: DataFrame, group: list[str], wider: float) -> DataFrame:
     """Mean ``m*`` and Cholesky factor ``l**`` of the covariance of FEATURES, per group.
 
-    The squared floors are added to the variances, so that constant features stay harmless.
+    The covariance is multiplied by ``wider``. The squared floors are added to the variances, so that
+    constant features stay harmless.
     """
     p = range(len(FEATURES))
     pairs = [(i, j) for i in p for j in range(i + 1)]
@@ -117,7 +133,7 @@ def _fit(rows: DataFrame, group: list[str]) -> DataFrame:
         *[F.avg(FEATURES[i]).alias(f"m{i}") for i in p],
         *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i, j in pairs],
     )
-    at = {(i, j): F.col(f"c{i}{j}") + (F.lit(FLOORS[i] ** 2) if i == j else F.lit(0.0)) for i, j in pairs}
+    at = {(i, j): F.col(f"c{i}{j}") * wider + (F.lit(FLOORS[i] ** 2) if i == j else F.lit(0.0)) for i, j in pairs}
     for (i, j), value in _cholesky(at, len(FEATURES)).items():
         fit = fit.withColumn(f"l{i}{j}", value)
     return fit.drop(*[f"c{i}{j}" for i, j in pairs])
@@ -133,31 +149,45 @@ def _distance(rows: DataFrame) -> DataFrame:
     return rows.withColumn("d2", sum((F.col(f"z{i}") ** 2 for i in range(len(FEATURES))), F.lit(0.0)))
 
 
-def outliers(
-    rows: DataFrame, group: list[str], share: float = 0.75, steps: int = 4, cutoff: float = 100.0, least: int = 50
-) -> DataFrame:
-    """Add ``outlier`` to ``rows`` (with the FEATURES columns) by minimum covariance determinant.
-
-    ``share`` of each group is taken as clean, ``steps`` concentration steps refine the fit, and rows
-    with a squared distance above ``cutoff`` are outliers. Groups of fewer than ``least`` rows, too
-    small to estimate a covariance, have none. Every pass aggregates the group; percentiles come from
-    mergeable summaries.
-    """
+def _clean_fit(rows: DataFrame, group: list[str], share: float, steps: int) -> DataFrame:
+    """The fit (see _fit) of the clean ``share`` of each group, after ``steps`` concentration steps."""
     names = [F.col(f) for f in FEATURES]
-    centre = rows.groupBy(*group).agg(
-        F.count("*").alias("_n"), *[F.percentile_approx(c, F.lit(0.5), F.lit(1000)).alias(f"m{i}") for i, c in enumerate(names)]
-    )
+    centre = rows.groupBy(*group).agg(*[F.percentile_approx(c, F.lit(0.5), F.lit(1000)).alias(f"m{i}") for i, c in enumerate(names)])
     near = rows.join(centre, group).withColumn(
         "d2", sum((((c - F.col(f"m{i}")) / FLOORS[i]) ** 2 for i, c in enumerate(names)), F.lit(0.0))
     )
-    fit = None
     for _ in range(steps):
         inside = near.groupBy(*group).agg(F.percentile_approx("d2", F.lit(share), F.lit(1000)).alias("_most"))
         kept = near.join(inside, group).filter("d2 <= _most")
-        fit = checkpointed(_fit(kept, group))
+        fit = checkpointed(_fit(kept, group, _widening(share)))
         near = _distance(rows.join(fit, group))
-    judged = near.join(centre.select(*group, "_n"), group)
-    return judged.withColumn("outlier", (F.col("_n") >= least) & (F.col("d2") > cutoff)).select(*rows.columns, "d2", "outlier")
+    return fit
+
+
+def outliers(
+    rows: DataFrame, group: list[str], share: float = 0.75, steps: int = 4, cutoff: float = CUTOFF, least: int = 50
+) -> DataFrame:
+    """Add ``outlier`` to ``rows`` (with the FEATURES columns) by minimum covariance determinant.
+
+    ``share`` of each group is taken as clean, ``steps`` concentration steps refine the fit, and rows
+    with a squared distance above ``cutoff`` are outliers. Groups of fewer than ``least`` rows, too
+    small to estimate a covariance, are judged by the fit of the group without its last column, in the end
+    by that of all rows; only if these are fewer than ``least`` too, there are no outliers. Every pass
+    aggregates the group; percentiles come from mergeable summaries.
+    """
+    every = rows.withColumn("_all", F.lit(0))
+    waiting, judged = every, []
+    for level in [group[:n] or ["_all"] for n in range(len(group), -1, -1)]:
+        counts = checkpointed(every.groupBy(*level).agg(F.count("*").alias("_n")))
+        last = level == ["_all"]
+        now = waiting if last else waiting.join(counts.filter(F.col("_n") >= least), level, "left_semi")
+        fit = _clean_fit(every.join(now.select(*level).distinct(), level, "left_semi") if judged else now, level, share, steps)
+        judged.append(_distance(now.join(fit, level)).join(counts, level))
+        if counts.filter(F.col("_n") < least).isEmpty():
+            break
+        waiting = waiting.join(counts.filter(F.col("_n") < least), level, "left_semi")
+    found = reduce(DataFrame.unionByName, [j.select(*rows.columns, "d2", "_n") for j in judged])
+    return found.withColumn("outlier", (F.col("_n") >= least) & (F.col("d2") > cutoff)).drop("_n")
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:

@@ -225,6 +225,14 @@ def test_quality_rules_reject_outliers_and_keep_the_rest(spark):
     assert odd.base_failed
 
 
+def test_outliers_are_found_in_small_sources_and_by_one_feature(spark):
+    """Made-up junk: a shouted text in a source of three rows, and noisy ones in a source of its own."""
+    rows = [(i, words(i, 60).capitalize(), "en", "web") for i in range(300)]
+    rows += [(1000, words(1, 60).upper(), "en", "small"), (1001, words(2, 60).capitalize(), "en", "small"), (1002, words(3, 60).replace(" ", "# "), "fr", "new")]
+    got = {r.doc_id: r for r in quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert len(got) == 303 and [got[i].kept for i in (1000, 1001, 1002)] == [False, True, False]
+
+
 def test_quality_model_learns_from_labels(spark):
     """Shouted texts are labelled bad; held-out documents are judged."""
     rows = [(i, words(i, 80).upper() if i % 4 == 0 else words(i, 80)) for i in range(500)]
