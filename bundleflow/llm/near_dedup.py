@@ -292,6 +292,12 @@ def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
     return found.withColumn("label", F.coalesce("component", "set_key")).drop("component")
 
 
+def _crowded(members: DataFrame) -> DataFrame:
+    """The sets (``set_key``, ``label``) of nodes that were cut into parts and hold several labels."""
+    nodes = members.groupBy("node").agg(F.max("part").alias("parts"), F.min("label").alias("a"), F.max("label").alias("b"))
+    return members.join(nodes.filter("parts > 0 AND a != b"), "node", "left_semi").select("set_key", "label").distinct()
+
+
 def _joined(links: DataFrame, edges: DataFrame) -> DataFrame:
     """``links`` after joining the components that ``edges`` (``u``, ``v``) connect."""
     joined = connected_components(edges)
@@ -329,21 +335,19 @@ def group_documents(documents: DataFrame, size: int = 5, percent: int = 85) -> D
     links = forest_roots(_confirmed(nearest, _full_sets(wanted, sets, keyed, size), percent))
 
     # Sets that are alike but not connected yet are compared within their nodes.
-    waiting = checkpointed(_open_members(_labelled(members, links), least))
-    if not waiting.isEmpty():
-        full = _full_sets(waiting.select("set_key").distinct(), sets, keyed, size)
+    labelled = _labelled(members, links)
+    waiting = checkpointed(_open_members(labelled, least))
+    wanted = checkpointed(waiting.select("set_key").unionAll(_crowded(labelled).select("set_key")).distinct())
+    if not wanted.isEmpty():
+        full = checkpointed(_full_sets(wanted, sets, keyed, size))
         links = checkpointed(_joined(links, _links_in_nodes(waiting.join(full, "set_key"), percent)))
-
-    # Nodes that were cut into parts and are not connected yet may hide links between their parts.
-    labelled = _labelled(members.select("node", "part", "set_key"), links)
-    mixed = labelled.groupBy("node").agg(F.max("part").alias("parts"), F.min("label").alias("a"), F.max("label").alias("b"))
-    crowded = checkpointed(labelled.join(mixed.filter("parts > 0 AND a != b"), "node", "left_semi").select("set_key", "label").distinct())
-    if not crowded.isEmpty():
-        full = checkpointed(_full_sets(crowded.select("set_key"), sets, keyed, size))
-        similar = _confirmed(_pairs_on_rarest(crowded.join(full, "set_key"), percent), full, percent)
-        label = crowded.withColumnRenamed("set_key", "node").withColumnRenamed("label", "v")
-        other = crowded.withColumnRenamed("set_key", "component").withColumnRenamed("label", "u")
-        links = _joined(links, similar.join(label, "node").join(other, "component").select("u", "v"))
+        # Nodes that were cut into parts may hide links between their parts.
+        crowded = checkpointed(_crowded(_labelled(members, links)))
+        if not crowded.isEmpty():
+            similar = _confirmed(_pairs_on_rarest(crowded.join(full, "set_key"), percent), full, percent)
+            first = crowded.select(F.col("set_key").alias("component"), F.col("label").alias("u"))
+            second = crowded.select(F.col("set_key").alias("node"), F.col("label").alias("v"))
+            links = _joined(links, similar.join(first, "component").join(second, "node").select("u", "v"))
 
     rows = described.select("doc_id", "text_key", "n_shingles", "set_key")
     placed = rows.join(links.withColumnRenamed("node", "set_key"), "set_key", "left")
