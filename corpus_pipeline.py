@@ -22,8 +22,8 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near duplicates."""
-    return _keep(docs, near_dedup.group_documents(docs), F.col("kept"))
+    """One document, that of the smallest id, of each group of near duplicates, alike by 0.8 or more."""
+    return _keep(docs, near_dedup.group_documents(docs, percent=80), F.col("kept"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,3 +21,12 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, scratch):
     assert kept == [[1, 2, 4, 5], [1, 4, 5], [1, 5], [1, 5]]
     assert {r.doc_id: r.text for r in docs.collect()} == {1: texts[1], 5: f"{words(5, 60)} pwd: [secret]"}
     assert {r.doc_id for r in corpus_pipeline.STAGES[-1][1](spark, docs, scratch).collect()} == {1, 5}
+
+
+def test_copies_alike_by_little_more_than_four_fifths_are_dropped(spark, scratch):
+    """Two changed words leave 78 of 94 shingles in common, a share of 0.83."""
+    text = words(1, 90).split()
+    near = [*text[:2], "changed", *text[3:40], "changed", *text[41:]]
+    rows = [(1, " ".join(text), "en"), (2, " ".join(near), "en"), (3, words(3, 90), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.deduplicate(spark, docs, scratch).collect()) == [1, 3]
