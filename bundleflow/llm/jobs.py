@@ -39,7 +39,7 @@ def mixture_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its group of documents with at least 85 % of five-word shingles in common."""
-    return near_dedup.group_documents(_table(spark, tables_dir, "documents")).drop("text_key")
+    return near_dedup.group_documents(_table(spark, tables_dir, "documents")).drop("text_key", "group_key")
 
 
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:

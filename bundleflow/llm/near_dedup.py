@@ -312,7 +312,7 @@ def group_documents(documents: DataFrame, size: int = 5, percent: int = 85) -> D
     Words are split at ASCII white space, A-Z in lower case; a set holds distinct ``size``-word shingles,
     or the whole sequence of a shorter text. Returns one row per row of ``documents``: ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest doc_id reachable over links), ``kept`` (it is the
-    document's own) and ``text_key``. NULL and empty texts have no shingles and stay alone; NULL ids are
+    document's own), ``text_key`` and ``group_key``, which tells groups apart even without ids. NULL and empty texts have no shingles and stay alone; NULL ids are
     never a component's id unless alone, and such rows are kept only then; repeated rows are judged alike;
     other columns are ignored.
     """
@@ -356,5 +356,6 @@ def group_documents(documents: DataFrame, size: int = 5, percent: int = 85) -> D
     placed = placed.withColumn("component", F.coalesce("component", "set_key", alone))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "component").select(
-        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key"
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key",
+        F.col("component").alias("group_key"),
     )

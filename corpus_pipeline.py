@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bundleflow.llm import decontamination, near_dedup, packing, quality_rules, secret_scan
+from bundleflow.llm.frames import checkpointed
 from bundleflow.session import work_dir
 
 
@@ -22,8 +23,19 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near duplicates, alike by 0.8 or more."""
-    return _keep(docs, near_dedup.group_documents(docs, percent=80), F.col("kept"))
+    """One row of each group of near duplicates, alike by 0.8 or more: that of the smallest id.
+
+    NULL ids come last, a hash of the text settles ties, and repeated rows become one.
+    """
+    groups = near_dedup.group_documents(docs, percent=80)
+    rows = groups.groupBy("group_key", "doc_id", "text_key").agg(F.count("*").alias("n"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "n")
+    first = checkpointed(rows.groupBy("group_key").agg(F.min(order).alias("first")).select("first.*"))
+    kept = _keep(docs, first, F.col("n") == 1)
+    if first.filter("n > 1").isEmpty():
+        return kept
+    repeated = _keep(docs, first, F.col("n") > 1).groupBy("doc_id", "text").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return kept.unionByName(repeated.select("row.*"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,3 +30,12 @@ def test_copies_alike_by_little_more_than_four_fifths_are_dropped(spark, scratch
     rows = [(1, " ".join(text), "en"), (2, " ".join(near), "en"), (3, words(3, 90), "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.deduplicate(spark, docs, scratch).collect()) == [1, 3]
+
+
+def test_one_row_of_each_group_stays(spark, scratch):
+    """Repeated rows, two texts under one id, and groups without ids."""
+    a, b, c = words(1, 90), words(2, 90), words(3, 90)
+    rows = [(1, a, "en"), (1, a, "en"), (1, a, "de"), (1, f"{a} more", "en"), (None, a, "en"), (None, b, "en"), (None, b, "en"), (None, c, "en"), (4, c, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = corpus_pipeline.deduplicate(spark, docs, scratch).collect()
+    assert sorted((r.doc_id or 0, r.text.removesuffix(" more")) for r in got) == [(0, b), (1, a), (4, c)]
