@@ -34,7 +34,7 @@ CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "key", "credential", "auth",
 CONTEXT = re.compile(
     r"""(?<![A-Za-z])(?:(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|auth(?:orization)?"""
     r"""|(?:api|access|private|secret|signing|client)[_-]?(?:key|secret|token))["']?\x20*[:=]\x20*["']?(?:(?:bearer|basic|token)\x20+)?"""
-    r"""|(?:bearer|basic|token)\x20+["']?(?!(?-i:[A-Za-z]?[a-z]+(?:[-'/][A-Za-z]?[a-z]+)*)[^\w\s]*(?:\s|\Z))(?![\w-]+["']?(?::|=[^=\s"'<>,;])))"""
+    r"""|(?:bearer|basic|token)\x20+["']?(?!(?-i:[A-Z]?[a-z]+(?:[-'/][A-Z]?[a-z]+)*)[^\w\s]*(?:\s|\Z))(?![\w-]+["']?(?::|=[^=\s"'<>,;])))"""
     r"""([^\s"'<>,;]{8,})""",
     re.I | re.A,
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -295,3 +296,10 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     }
     assert by[1, "b"].message == '{"arguments":{"n":2,"q":"x"},"id":"b","name":"find","result":"two \\"quoted\\""}'
     assert by[1, "a"].message.startswith('{"arguments":{"n":1,"q":{"a":[2],"z":1}}')
+
+
+def test_hyphenated_words_after_a_credential_name_are_read_in_linear_time():
+    """Made-up prose: each part of the long word could once be matched in two ways."""
+    start = time.perf_counter()
+    assert secret_scan.find_secrets("the token " + "-".join(["abc"] * 5000) + " 7") is not None
+    assert time.perf_counter() - start < 1
