@@ -11,6 +11,7 @@ from bundleflow.llm import (
     passage_dedup,
     quality_model,
     quality_rules,
+    resampling,
     secret_scan,
     sharding,
     suffix_dedup,
@@ -65,3 +66,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the credentials in its text."""
     return secret_scan.scan_documents(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how much its words resemble the benchmark's, and its rank in a sample drawn by that."""
+    return resampling.resample_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
