@@ -135,50 +135,100 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
     return with_size_check(LoadSet(rejected_load_keys(raw)).keep(raw))
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows at ``path``; a table not written yet is empty."""
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+#: Partition column of the stored tables: whole weeks from 1970-01-01 UTC to the load time.
+LOAD_WEEK = "load_week"
 
+#: Arriving loads: whether they are ``rejected``, and whether some of their rows are ``stored`` already.
+LOADS = T.StructType(
+    [T.StructField("load", T.StringType()), T.StructField(LOAD_WEEK, T.IntegerType())]
+    + [T.StructField(c, T.BooleanType()) for c in ("rejected", "stored")]
+)
+
+
+def load_week() -> Column:
+    return F.expr("CAST(unix_seconds(loaded_at) div (7 * 86400) AS int)")
+
+
+def by_week(schema: T.StructType) -> T.StructType:
+    """``schema`` as stored, with its partition column."""
+    return T.StructType([*schema.fields, T.StructField(LOAD_WEEK, T.IntegerType())])
+
+
+def stored_loads(spark: SparkSession, path: str, schema: T.StructType, weeks: list[int] | None = None) -> DataFrame:
+    """The rows at ``path``, of loads from the given ``weeks`` only; a table not written yet is empty."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(by_week(schema)).parquet(path)
+    return (rows if weeks is None else rows.where(F.col(LOAD_WEEK).isin(weeks))).select(*schema.names)
 
-def arriving_loads(raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """The loads of ``raw``, each with whether some of its rows are ``stored`` already."""
-    spark = raw.sparkSession
-    table, quarantine = _stored(spark, table_path, MANIFEST), _stored(spark, quarantine_path, QUARANTINE)
-    before = table.select(*LOAD_KEY).unionAll(quarantine.select(*LOAD_KEY))
-    marked = raw.select(*LOAD_KEY, F.lit(False).alias("stored")).unionAll(
-        LoadSet(raw).keep(before).select(*LOAD_KEY, F.lit(True).alias("stored"))
-    )
-    return marked.groupBy(*LOAD_KEY).agg(F.max("stored").alias("stored"))
 
+def write_loads(rows: DataFrame, path: str) -> None:
+    """Append rows to a stored table, partitioned by the week of their load.
 
-def append_loads(raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    The rows of a week are gathered into few files; a week that holds most of them is still written by many tasks.
+    """
+    placed = rows.withColumn(LOAD_WEEK, load_week()).hint("rebalance", LOAD_WEEK)
+    placed.write.mode("append").partitionBy(LOAD_WEEK).parquet(path)
+
+
+def weeks_of(loads: DataFrame) -> list[int]:
+    """The weeks of some loads (:data:`LOADS`); one number a week reaches the driver."""
+    return sorted(row[0] for row in loads.select(LOAD_WEEK).distinct().collect() if row[0] is not None)
+
+
+def judge_loads(raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """The loads of ``raw`` (:data:`LOADS`); a load is rejected for any failing size, now or in an earlier part.
+
+    Of the stored tables only the load keys of the weeks that arrive are read.
+    """
+    spark = raw.sparkSession
+    no = F.lit(False)
+    arriving = raw.select(load_key().alias("load"), load_week().alias(LOAD_WEEK), (~size_is_valid(F.col("size_bytes"))).alias("rejected"))
+    arriving = arriving.groupBy("load", LOAD_WEEK).agg(F.bool_or("rejected").alias("rejected")).withColumn("stored", no)
+    tables = [(path, schema) for path, schema in ((table_path, MANIFEST), (quarantine_path, QUARANTINE)) if path_exists(spark, path)]
+    if not tables:
+        return materialize(arriving, "loads")
+    arriving = materialize(arriving, "arriving-loads")
+    weeks, known = weeks_of(arriving), arriving
+    for path, schema in tables:
+        held = stored_loads(spark, path, schema, weeks).select(load_key().alias("load"), load_week().alias(LOAD_WEEK)).distinct()
+        held = held.join(arriving.select("load"), "load", "left_semi")
+        known = known.unionByName(held.withColumn("rejected", F.lit(schema is QUARANTINE)).withColumn("stored", F.lit(True)))
+    return materialize(known.groupBy("load", LOAD_WEEK).agg(F.bool_or("rejected").alias("rejected"), F.bool_or("stored").alias("stored")), "loads")
+
+
+def append_loads(raw: DataFrame, table_path: str, quarantine_path: str, loads: DataFrame | None = None) -> DataFrame:
     """Append the rows of clean loads to the manifest table; quarantine rejected loads whole.
 
     A load may arrive in parts, and a call may be repeated, also after one that stopped half
     way: a row is added unless as many copies of it are stored for its load already. When a
     later part has a failing size, the load's earlier rows are copied to the quarantine, and
     :func:`read_loaded_manifest` leaves the load out from then on. Stored rows are never
-    rewritten. Returns the rows appended by this call.
+    rewritten, and only those of the weeks that arrive are read. ``loads`` is the result of
+    :func:`judge_loads` if it is known already. Returns the rows appended by this call.
     """
     spark = raw.sparkSession
-    table, quarantine = _stored(spark, table_path, MANIFEST), _stored(spark, quarantine_path, QUARANTINE)
     # All decisions are stored before anything is written to the two tables.
-    arriving = LoadSet(raw)
-    quarantined = LoadSet(arriving.keep(quarantine))
-    known = LoadSet(arriving.keep(table.select(*LOAD_KEY)).unionAll(quarantined.keep(quarantine.select(*LOAD_KEY))))
-    rejected = LoadSet(rejected_load_keys(raw).unionAll(quarantined.keep(quarantine.select(*LOAD_KEY))))
-    clean, bad = typed(rejected.drop(raw)), with_size_check(rejected.keep(raw))
-    late = None
-    if not known.keys.isEmpty():
-        late = materialize(known.keep(clean).exceptAll(known.keep(table)), "late-rows")
-        held = rejected.keep(quarantine)
-        earlier = rejected.keep(table).withColumn("size_bytes", F.col("size_bytes").cast("string"))
+    loads = judge_loads(raw, table_path, quarantine_path) if loads is None else loads
+    some = loads.agg(F.bool_or("rejected").alias("rejected"), F.bool_or("stored").alias("stored")).first()
+    weeks = weeks_of(loads)
+
+    def keep(rows: DataFrame, wanted: str) -> DataFrame:
+        return rows.join(loads.where(wanted).select(F.col("load").alias("_load")), load_key() == F.col("_load"), "left_semi")
+
+    new, late = typed(keep(raw, "not rejected and not stored")), None
+    bad = with_size_check(keep(raw, "rejected"))
+    if some.stored:
+        table, quarantine = stored_loads(spark, table_path, MANIFEST, weeks), stored_loads(spark, quarantine_path, QUARANTINE, weeks)
+        late = materialize(typed(keep(raw, "stored and not rejected")).exceptAll(keep(table, "stored")), "late-rows")
+        held = keep(quarantine, "rejected")
+        earlier = keep(table, "rejected").withColumn("size_bytes", F.col("size_bytes").cast("string"))
         moved = with_size_check(earlier).exceptAll(held)
         bad = materialize(moved.unionAll(bad.exceptAll(held.unionAll(moved))), "late-quarantine")
-    bad.write.mode("append").parquet(quarantine_path)
-    new = known.drop(clean)
-    (new if late is None else new.unionAll(late)).write.mode("append").parquet(table_path)
-    fresh = known.drop(rejected.drop(arriving.keep(spark.read.schema(MANIFEST).parquet(table_path))))
+    if some.rejected:
+        write_loads(bad, quarantine_path)
+    write_loads(new if late is None else new.unionAll(late), table_path)
+    fresh = keep(stored_loads(spark, table_path, MANIFEST, weeks), "not rejected and not stored")
     return fresh if late is None else fresh.unionAll(late)
 
 
@@ -188,7 +238,7 @@ def read_loaded_manifest(spark: SparkSession, table_path: str, quarantine_path:
     With ``quarantine_path``, loads that were rejected after some of their rows had been
     appended are left out.
     """
-    table = _stored(spark, table_path, MANIFEST)
+    table = stored_loads(spark, table_path, MANIFEST)
     if quarantine_path is None or not path_exists(spark, quarantine_path):
         return table
-    return LoadSet(_stored(spark, quarantine_path, QUARANTINE)).drop(table)
+    return LoadSet(stored_loads(spark, quarantine_path, QUARANTINE)).drop(table)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bundleflow.sources.stores import path_exists
+from bundleflow.sources.stores import folders_in, path_exists
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -17,6 +17,12 @@ def batch_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def completed_batches(spark: SparkSession, root: str, mark: str = "_SUCCESS") -> list[tuple[int, str]]:
+    """(batch id, path) of the per-batch folders under ``root`` that hold the file ``mark``, in batch order."""
+    found = [(int(path.rsplit("batch=", 1)[1]), path) for path in folders_in(spark, root) if "batch=" in path.rsplit("/", 1)[1]]
+    return sorted((batch_id, path) for batch_id, path in found if path_exists(spark, f"{path}/{mark}"))
+
+
 def run_available(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

@@ -4,9 +4,9 @@ Input is a file stream of raw manifest rows (:data:`bundleflow.schemas.RAW_MANIF
 may be spread over files) or of CSV files (:func:`manifest_csv_stream`). Each micro-batch
 appends its clean loads to the manifest table and quarantines the rest
 (:func:`bundleflow.sources.manifest.append_loads`, which skips rows already present, so a
-replayed batch adds nothing). Totals are written per batch id and the latest complete batch
-is current. They are updated incrementally: only bundles that gain a build or lose one to a
-new withdrawal (a late withdrawal can remove a build counted long ago) are recomputed.
+replayed batch adds nothing). Totals follow the table through a stream of their own
+(:mod:`bundleflow.streaming.totals`), whose state remembers builds and withdrawals, so neither
+step reads the history again.
 """
 
 from __future__ import annotations
@@ -14,34 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql import types as T
-
-from bundleflow.operators.reconcile import (
-    apply_withdrawals,
-    builds_of,
-    dedupe_manifest,
-    reconcile,
-    summarize_bundles,
-    withdrawals_of,
-    withdrawn_ids,
-)
-from bundleflow.schemas import BUNDLES, MANIFEST_COLUMNS, RAW_MANIFEST
-from bundleflow.session import materialize
-from bundleflow.sources.manifest import LoadSet, append_loads, arriving_loads, manifest_csv, read_loaded_manifest
-from bundleflow.sources.stores import path_exists
+from bundleflow.schemas import BUNDLES, RAW_MANIFEST
+from bundleflow.sources.manifest import LOADS, append_loads, judge_loads, manifest_csv
 from bundleflow.streaming.common import batch_complete, batch_path, limit_files as _limit, run_available
-
-
-LOADS = T.StructType(
-    [
-        T.StructField("source_file", T.StringType()),
-        T.StructField("loaded_at", T.TimestampType()),
-        T.StructField("stored", T.BooleanType()),
-    ]
-)
-
-
-COUNTS = T.StructType([T.StructField("withdrawals", T.LongType()), T.StructField("null_targets", T.LongType())])
+from bundleflow.streaming.totals import TotalsStream, current_changes, totals_of
 
 
 class ManifestPaths:
@@ -53,7 +29,6 @@ class ManifestPaths:
         self.quarantine = f"{root}/quarantine"
         self.totals = f"{root}/totals"
         self.deltas = f"{root}/deltas"
-        self.counts = f"{root}/counts"
         self.checkpoint = f"{root}/checkpoint"
 
 
@@ -67,114 +42,38 @@ def manifest_csv_stream(spark: SparkSession, source: str, max_files: int | None
     return manifest_csv(_limit(spark.readStream, max_files), source, F.current_timestamp())
 
 
-def _completed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(batch id, path) of the complete per-batch outputs under ``root``, in batch order."""
-    if not path_exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            done.append((int(name[len("batch="):]), status.getPath().toString()))
-    return sorted(done)
-
-
-def withdrawal_counts(rows: DataFrame) -> tuple[int, int]:
-    """(withdrawal rows, those with a NULL target) of manifest rows: one partial aggregate."""
-    row = withdrawals_of(rows).agg(
-        F.count(F.lit(1)).alias("all"), F.count_if(F.col("supersedes_id").isNull()).alias("nulls")
-    ).first()
-    return row["all"], row["nulls"]
-
-
-def incremental_totals(
-    spark: SparkSession,
-    table: DataFrame,
-    new_rows: DataFrame,
-    previous: DataFrame | None,
-    previous_counts: tuple[int, int] | None = None,
-) -> tuple[DataFrame, tuple[int, int]]:
-    """Bundle totals after ``new_rows`` joined ``table``, recomputing only affected bundles.
-
-    A bundle is affected when a new build lands in it, or when a new withdrawal targets the
-    entry id of one of its builds (wherever and whenever that build arrived). Totals of all
-    other bundles carry over from ``previous``. Two cases change every bundle and fall back
-    to a full recomputation: the first withdrawals ever (builds with a NULL entry id stop
-    surviving) and a NULL withdrawal target (the result becomes empty). The withdrawal counts
-    that decide them are carried from batch to batch (``previous_counts``), so only the new
-    rows are counted. Returns the totals and the running counts.
-    """
-    new_all, new_nulls = withdrawal_counts(new_rows)
-    if previous is None or previous_counts is None:
-        counts = withdrawal_counts(table)
-        if previous is None:
-            return reconcile(table, ordered=False), counts
-    else:
-        counts = (previous_counts[0] + new_all, previous_counts[1] + new_nulls)
-    if counts[1] > 0:
-        return spark.createDataFrame([], BUNDLES), counts
-    if new_all and counts[0] == new_all:
-        return reconcile(table, ordered=False), counts
-    targets = withdrawn_ids(withdrawals_of(new_rows)).where(F.col("entry_id").isNotNull())
-    hit = builds_of(table).select("entry_id", "bundle_id").join(targets, "entry_id", "left_semi")
-    affected = materialize(
-        builds_of(new_rows).select("bundle_id").unionByName(hit.select("bundle_id")).distinct(), "affected"
-    ).withColumnRenamed("bundle_id", "_affected")
-    same = F.col("bundle_id").eqNullSafe(F.col("_affected"))
-    rows = table.join(affected, same, "left_semi")
-    fresh = summarize_bundles(
-        apply_withdrawals(builds_of(dedupe_manifest(rows)), withdrawals_of(table))
-    )
-    kept = previous.join(affected, same, "left_anti")
-    return kept.unionByName(fresh), counts
-
-
 def load_stream(stream: DataFrame, paths: ManifestPaths, with_totals: bool = False) -> None:
     """Run the stream until drained: append clean loads, quarantine failing ones, optionally
     publish current bundle totals after each batch.
 
-    Each batch first records its loads and which of them are new (under its batch id, reused when the
-    batch is replayed), so a retry after a crash between appending and totalling still knows
-    its delta. Totals are then updated incrementally from the latest complete earlier batch.
+    Each batch first records its loads and which of them had arrived in part before (under its
+    batch id). If such a load is rejected now, rows of it may have been counted, and the totals
+    start over without it.
     """
     spark = stream.sparkSession
+    totals = TotalsStream(spark, paths.table, paths.quarantine, paths.totals) if with_totals else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta_path = batch_path(paths.deltas, batch_id)
-        if not batch_complete(spark, delta_path):
-            arriving_loads(batch, paths.table, paths.quarantine).write.mode("overwrite").parquet(delta_path)
-        delta = spark.read.schema(LOADS).parquet(delta_path)
-        append_loads(batch, paths.table, paths.quarantine)
-        if not with_totals:
-            return
-        out = batch_path(paths.totals, batch_id)
-        if batch_complete(spark, out) or delta.limit(1).count() == 0:
-            return
-        earlier = [bid for bid, _ in _completed_batches(spark, paths.totals) if bid < batch_id]
-        previous, previous_counts = None, None
-        # A further part of a load may reject rows that count already: then all is totalled anew.
-        if earlier and not delta.filter("stored").limit(1).count():
-            previous = spark.read.schema(BUNDLES).parquet(batch_path(paths.totals, earlier[-1]))
-            counts_path = batch_path(paths.counts, earlier[-1])
-            if batch_complete(spark, counts_path):
-                row = spark.read.schema(COUNTS).parquet(counts_path).first()
-                previous_counts = (row["withdrawals"], row["null_targets"])
-        table = read_loaded_manifest(spark, paths.table, paths.quarantine)
-        new_rows = LoadSet(delta).keep(table)
-        totals, counts = incremental_totals(spark, table, new_rows, previous, previous_counts)
-        # The counts are written first: totals mark the batch complete.
-        spark.createDataFrame([counts], COUNTS).write.mode("overwrite").parquet(batch_path(paths.counts, batch_id))
-        totals.write.mode("overwrite").parquet(out)
-
-    run_available(stream, handle, paths.checkpoint)
+        record, loads = batch_path(paths.deltas, batch_id), None
+        if not batch_complete(spark, record):
+            judge_loads(batch, paths.table, paths.quarantine).write.mode("overwrite").parquet(record)
+            loads = spark.read.schema(LOADS).parquet(record)
+        append_loads(batch, paths.table, paths.quarantine, loads)
+        if totals is not None:
+            if not spark.read.schema(LOADS).parquet(record).where("stored and rejected").isEmpty():
+                totals.start_over(batch_id + 1)
+            totals.catch_up()
+
+    try:
+        run_available(stream, handle, paths.checkpoint)
+        if totals is not None:
+            totals.catch_up()
+    finally:
+        if totals is not None:
+            totals.query.stop()
 
 
 def current_totals(spark: SparkSession, paths: ManifestPaths) -> DataFrame:
-    """Bundle totals of the latest complete batch (empty before the first batch)."""
-    done = _completed_batches(spark, paths.totals)
-    if not done:
-        return spark.createDataFrame([], BUNDLES)
-    return spark.read.schema(BUNDLES).parquet(done[-1][1])
+    """Bundle totals as last published (empty before the first batch)."""
+    changes = current_changes(spark, paths.totals)
+    return spark.createDataFrame([], BUNDLES) if changes is None else totals_of(changes)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
+import re
 
 from bundleflow.operators import reconcile as rc
 from bundleflow.sources import manifest as mf
 from bundleflow.streaming import manifests as sm
+from bundleflow.streaming import totals
 
 from tests.conftest import spark_rows
 from tests.test_reconcile import BASE, load
@@ -144,13 +148,57 @@ def test_a_load_in_two_files_is_judged_whole(spark, scratch):
             load(spark, rows).coalesce(1).write.mode("append").parquet(source)
         sm.load_stream(sm.raw_load_stream(spark, source, max_files=1), paths, with_totals=True)
         assert mf.read_loaded_manifest(spark, paths.table, paths.quarantine).count() == kept
-        assert spark.read.parquet(paths.quarantine).count() == refused
+        assert mf.stored_loads(spark, paths.quarantine, mf.QUARANTINE).count() == refused
         assert [tuple(r) for r in sm.current_totals(spark, paths).collect()] == totals
 
 
+def test_totals_follow_loads_in_any_order(spark, scratch):
+    """Random loads: repeated rows and entry ids, withdrawals before and after their builds, builds without an id."""
+    chance, rows = random.Random(5), []
+    for name in range(12):
+        day = BASE[0][1] + dt.timedelta(days=chance.randint(0, 9))
+        for _ in range(chance.randint(1, 12)):
+            entry = chance.choice(["E-1", "E-1", "E-2", "E-3", "E-4", "E-5", None if name > 3 else "E-6"])
+            kind = chance.choice(["BUILD", "BUILD", "BUILD", "build", "WITHDRAWAL"]) if name > 5 else "BUILD"
+            size = "n/a" if chance.random() < 0.02 else chance.choice(["1", "20", None])
+            target = chance.choice(["E-1", "E-4", "E-5", "E-9"]) if kind == "WITHDRAWAL" else None
+            rows.append((f"{name}.csv", day, entry, f"B-{chance.randint(1, 4)}", size, kind, target))
+    source, paths = os.path.join(scratch, "incoming"), sm.ManifestPaths(os.path.join(scratch, "state"))
+    names = [f"{name}.csv" for name in range(12)]
+    chance.shuffle(names)
+    landed = []
+    for part in (names[:4], names[4:8], names[8:]):
+        landed += [row for row in rows if row[0] in part]
+        load(spark, [row for row in rows if row[0] in part]).write.mode("append").parquet(source)
+        sm.load_stream(sm.raw_load_stream(spark, source), paths, with_totals=True)
+        wanted = spark_rows(rc.reconcile(mf.clean_rows(load(spark, landed))))
+        assert wanted and spark_rows(sm.current_totals(spark, paths)) == wanted
+
+
+def test_changes_are_folded_into_one_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(totals, "FOLD_EVERY", 2)
+    source, paths = os.path.join(scratch, "incoming"), sm.ManifestPaths(os.path.join(scratch, "state"))
+    for number in range(3):
+        load(spark, [(f"{number}.csv", BASE[0][1], f"E-{number}", "B-1", "5", "BUILD", None)]).write.mode("append").parquet(source)
+        sm.load_stream(sm.raw_load_stream(spark, source), paths, with_totals=True)
+    assert [tuple(r) for r in sm.current_totals(spark, paths).collect()] == [("B-1", 3, 15)]
+    assert os.listdir(os.path.join(paths.totals, "batch=000000000", "folded")) == ["batch=000000001"]
+
+
+def test_an_append_reads_only_the_weeks_that_arrive(spark, scratch):
+    table = os.path.join(scratch, "table")
+    days = [BASE[0][1] + dt.timedelta(weeks=i) for i in range(5)]
+    mf.write_loads(mf.typed(load(spark, [(f"{i}.csv", day, f"E-{i}", "B-1", "5", "BUILD", None) for i, day in enumerate(days)])), table)
+    loads = mf.judge_loads(load(spark, [("x.csv", days[3], "E-9", "B-1", "5", "BUILD", None)]), table, os.path.join(scratch, "none"))
+    assert [tuple(row)[2:] for row in loads.collect()] == [(False, False)]
+    read = mf.stored_loads(spark, table, mf.MANIFEST, mf.weeks_of(loads))
+    assert [row.entry_id for row in read.collect()] == ["E-3"]
+    assert re.search(r"PartitionFilters: \[[^]]*load_week", read._jdf.queryExecution().toString())
+
+
 def test_an_append_that_stopped_half_way_is_completed(spark, scratch):
     rows = [("a.csv", BASE[0][1], f"E-{i % 3}", "B-1", "5", "BUILD", None) for i in range(5)]
     table, quarantine = os.path.join(scratch, "table"), os.path.join(scratch, "quarantine")
-    mf.typed(load(spark, rows[:2])).write.parquet(table)
+    mf.write_loads(mf.typed(load(spark, rows[:2])), table)
     assert mf.append_loads(load(spark, rows), table, quarantine).count() == 3
     assert spark_rows(mf.read_loaded_manifest(spark, table, quarantine)) == spark_rows(mf.clean_rows(load(spark, rows)))
