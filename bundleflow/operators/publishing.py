@@ -12,7 +12,7 @@ from bundleflow.operators.signing import sign_column, verify_column
 from bundleflow.schemas import RECEIPTS
 from bundleflow.session import materialize
 from bundleflow.sources.delivery import deliver
-from bundleflow.sources.stores import append_publications, read_ledger
+from bundleflow.sources.stores import ReceiptStore, append_publications, read_ledger
 
 RECEIPT_COLUMNS = [f.name for f in RECEIPTS.fields]
 PUBLISHED = "PUBLISHED"
@@ -189,9 +189,12 @@ def ledger_target(path: str, certificate: str, new_id: Callable[[Column], Column
     return submit
 
 
-def endpoint_target(make_sender: Callable[[], Callable[[list[str]], list[dict]]]) -> Target:
-    """Publish through an external endpoint; see :func:`bundleflow.sources.delivery.deliver`."""
-    return lambda signed: deliver(signed, make_sender)
+def endpoint_target(make_sender: Callable[[], Callable[[list[str]], list[dict]]], store: ReceiptStore | None = None) -> Target:
+    """Publish through an external endpoint; see :func:`bundleflow.sources.delivery.deliver`.
+
+    With the ``store`` of the run, each task's receipts are safe in its journal as soon as the task ends.
+    """
+    return lambda signed: deliver(signed, make_sender, folder=store and store.new_delivery())
 
 
 def publish(bundles: DataFrame, store, target: str | Target, key_id: str, key, report_path: str | None = None):
@@ -203,7 +206,8 @@ def publish(bundles: DataFrame, store, target: str | Target, key_id: str, key, r
     current key's :class:`bundleflow.operators.signing.KeyPair`. Bundles with a stored receipt are
     neither signed nor sent. Side effects happen in a safe order: submissions are fixed first,
     then the target gains the new publications, then the receipt store is replaced once. A stop
-    between the last two is repaired by the next run, since targets replay tokens they know.
+    between the last two is repaired by the next run, since targets replay tokens they know, and
+    since it first takes over the receipts that a stopped delivery left in the store's journal.
 
     Returns ``(receipts, report)``, both read back from storage; raises :class:`PublishError`
     after storing every success when a bundle was not published or has a NULL id.
@@ -211,12 +215,13 @@ def publish(bundles: DataFrame, store, target: str | Target, key_id: str, key, r
     submit = ledger_target(target, key.certificate) if isinstance(target, str) else target
     bundles = materialize(bundles, "bundles")  # every step below sees the same totals
     named = bundles.where(F.col("bundle_id").isNotNull())
-    receipts = store.current()
+    receipts = store.recover()
     pending = pending_bundles(named, receipts)
     signed = materialize(signed_pending(pending, key_id, key), "signed")
     outcomes = submit(signed).withColumn("key_id", F.lit(key_id))
     fresh = new_receipts(outcomes)
     stored = store.merge(fresh)
+    store.close_deliveries()
     report_rows = report(named, combine_receipts(replay_receipts(named, receipts), fresh))
     if report_path is not None:
         write_report(report_rows, report_path)

@@ -152,6 +152,62 @@ def test_publish_through_an_endpoint_stores_what_it_accepts(spark, keys, tmp_pat
     assert report.count() == 10
 
 
+def test_a_call_that_fails_costs_no_other_receipt(spark, keys, tmp_path):
+    current, _ = keys
+    bundles, store, _ = publication_inputs(spark, str(tmp_path))
+
+    def endpoint(failing):
+        """A made-up endpoint whose call raises when it holds one of the ``failing`` tokens."""
+
+        def send(bodies):
+            import json
+
+            tokens = [json.loads(body)["request_token"] for body in bodies]
+            if set(tokens) & set(failing):
+                raise ConnectionError("made-up failure")
+            return [{"publication_id": f"ext-{token}", "status": "PUBLISHED"} for token in tokens]
+
+        return pb.endpoint_target(lambda: send, store)
+
+    with pytest.raises(pb.PublishError) as failure:
+        pb.publish(bundles, store, endpoint(["token-BND-3"]), "current-key", current)
+    assert failure.value.rejected == 1
+    assert {r["bundle_id"] for r in store.current().collect()} == {"BND-1", "BND-2", "BND-4", "BND-5", "BND-8"}
+    receipts, _ = pb.publish(bundles, store, endpoint(["token-BND-2", "token-BND-4", "token-BND-5"]), "current-key", current)
+    assert {r["bundle_id"] for r in receipts.collect()} == {"BND-1", "BND-2", "BND-3", "BND-4", "BND-5", "BND-8"}
+
+
+def test_a_stopped_delivery_keeps_the_receipts_of_finished_tasks(spark, keys, tmp_path):
+    current, _ = keys
+    store = ReceiptStore(spark, str(tmp_path / "receipts"))
+    bundles = spark.createDataFrame([(f"BND-{i}", i, i) for i in range(40)], BUNDLES)
+
+    def endpoint(broken):
+        """A made-up endpoint; the broken one forgets a response, late, which stops the whole run."""
+
+        def send(bodies):
+            import json
+            import time
+
+            tokens = [json.loads(body)["request_token"] for body in bodies]
+            if broken and "token-BND-7" in tokens:
+                time.sleep(5)
+                return []
+            return [{"publication_id": f"{'first' if broken else 'second'}-{token}", "status": "PUBLISHED"} for token in tokens]
+
+        return pb.endpoint_target(lambda: send, store)
+
+    with pytest.raises(Exception, match="0 responses"):
+        pb.publish(bundles, store, endpoint(True), "old-key", current)
+    assert store.current().count() == 0
+    receipts, _ = pb.publish(bundles, store, endpoint(False), "new-key", current)
+    got = {r["bundle_id"]: (r["publication_id"].split("-")[0], r["key_id"]) for r in receipts.collect()}
+    assert len(got) == 40 and got["BND-7"] == ("second", "new-key")
+    assert set(got.values()) == {("first", "old-key"), ("second", "new-key")}
+    assert sum(run == "first" for run, _ in got.values()) >= 20
+    assert store.recover().count() == 40
+
+
 def test_publication_ids_can_follow_the_callers_format(spark, keys, tmp_path):
     current, _ = keys
     bundles, store, ledger_path = publication_inputs(spark, str(tmp_path))
