@@ -138,6 +138,29 @@ def test_a_replayed_admission_batch_reuses_its_outcomes(spark, scratch):
     assert read_ledger(spark, ledger_path).count() == 2
 
 
+def test_an_admission_batch_reads_no_ledger_rows_but_those_of_its_tokens(spark, scratch):
+    from bundleflow.schemas import LEDGER
+    from bundleflow.streaming.tokens import TokenStream
+
+    ledger, requests = os.path.join(scratch, "ledger"), os.path.join(scratch, "requests")
+    old = [(f"pub-{i}", f"tok-{i}", "PUBLISHED", "d", BASE[0][1]) for i in range(500)]
+    spark.createDataFrame(old, LEDGER).write.parquet(ledger)
+    for attempt in range(2):  # the second one starts the stream again and repeats the later batches
+        tokens = TokenStream(spark, ledger, requests, os.path.join(scratch, "tokens"))
+        try:
+            for number, named in [(0, ["tok-3", "tok-3", "new", None]), (1, ["new", "tok-4", "other"]), (2, [None])][attempt:]:
+                tokens.expect(number)
+                if attempt == 0:
+                    asked = spark.createDataFrame([(token,) for token in named], "request_token string")
+                    asked.write.parquet(f"{requests}/batch={number:09d}")
+                found = {row.request_token: row.publication_id for row in tokens.published(number).collect()}
+                if number == 0 and attempt == 0:
+                    spark.createDataFrame([("pub-new", "new", "PUBLISHED", "d", BASE[0][1])], LEDGER).write.mode("append").parquet(ledger)
+                assert found == [{"tok-3": "pub-3"}, {"new": "pub-new", "tok-4": "pub-4"}, {}][number]
+        finally:
+            tokens.query.stop()
+
+
 def test_a_load_in_two_files_is_judged_whole(spark, scratch):
     t = BASE[0][1]
     first = [("a.csv", t, "E-1", "B-1", "5", "BUILD", None), ("a.csv", t, "E-2", "B-1", "6", "BUILD", None)]
