@@ -10,12 +10,14 @@ then confirmed on full sets. First each set checks the most similar earlier one,
 groups; afterwards sets that look alike but are not connected are compared in full within their nodes.
 
 Sets that share a template can fill a node that no drawn token splits. Such a node is compared in parts
-first. What that leaves unconnected is joined exactly on the rarest shingles: two similar sets always
-share one of them, while the template's own shingles are too common to be among them.
+first. What that leaves unconnected is branched again by what tells its sets apart: tokens that less than
+half as many sets hold as the node has. Nodes of these tokens are less than half as large, so a few rounds
+reach small nodes, and the work grows with the number of sets, not of pairs.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 from collections.abc import Iterator
@@ -34,6 +36,8 @@ TREES, LEVELS = 12, 4
 #: Sets that a node compares with each other.
 SMALL = 32
 SKETCH = 64
+#: Tokens drawn from what tells the sets of a large node apart.
+DRAWS = 48
 #: Standard deviations of the sketch's estimate by which a candidate may fall short.
 MARGIN = 4.5
 
@@ -247,12 +251,10 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _rarest(sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest ``token`` values of each of ``sets`` (set_key, label, tokens), enough to meet every similar set.
+def _differences(sets: DataFrame) -> DataFrame:
+    """The nodes (``node``, ``set_key``) of ``sets`` (set_key, n, tokens) by tokens that tell them apart.
 
-    A set with n tokens shares at least 2 * percent * n / (100 + percent) of them with a similar set that is no
-    smaller, and percent * n / 100 with a smaller one. So one of its first tokens in any fixed order is
-    shared; ``short`` marks those that suffice for partners that are no smaller.
+    A set's own tokens say nothing about it, so only those are drawn that other sets hold too, but less than n / 2.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,30 +262,37 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
             for i, data in enumerate(batch.column(2).to_pylist()):
                 tokens = np.frombuffer(data, np.int64)
                 same = pa.array(np.full(len(tokens), i))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(same), batch.column(1).take(same), pa.array(tokens)], ["set_key", "label", "token"]
-                )
-
-    tokens = sets.select("set_key", "label", "tokens").mapInArrow(spread, "set_key binary, label binary, token long")
-    tokens = checkpointed(tokens)
-    ranked = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("uses")), "token")
-    ranked = ranked.groupBy("set_key", "label").agg(F.sort_array(F.collect_list(F.struct("uses", "token"))).alias("t"))
-    ranked = ranked.withColumn("n", F.size("t").cast("long"))
-    first = f"slice(t, 1, CAST(n - (n * {percent} + 99) div 100 + 1 AS int))"
-    short = f"at <= n - (2 * {percent} * n + {99 + percent}) div {100 + percent}"
-    return ranked.select("set_key", "label", "n", F.posexplode(F.expr(first)).alias("at", "t")).select(
-        "set_key", "label", "n", F.expr(short).alias("short"), F.col("t.token").alias("token"), F.col("t.uses").alias("uses")
-    ).filter("uses > 1")
-
-
-def _pairs_on_rarest(sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs ``a``, ``b`` of ``sets`` (set_key, label, tokens) of different labels that may be similar."""
-    rare = checkpointed(_rarest(sets, percent))
-    x = rare.filter("short").select("token", *[F.col(c).alias(f"{c}_a") for c in ("set_key", "label", "n")])
-    y = rare.select("token", *[F.col(c).alias(f"{c}_b") for c in ("set_key", "label", "n")])
-    fits = F.expr(f"(n_a < n_b OR (n_a = n_b AND set_key_a < set_key_b)) AND 100 * n_a >= {percent} * n_b AND label_a != label_b")
-    met = x.join(y, (x["token"] == y["token"]) & fits)
-    return met.select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")).distinct()
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(same), batch.column(1).take(same), pa.array(tokens)], ["set_key", "n", "token"])
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            minima = [_minima(np.array(t, np.int64).view(np.uint64))[:DRAWS] for t in batch.column(1).to_pylist()]
+            nodes = mix(np.array(minima, np.uint64).reshape(-1, DRAWS) ^ mix(np.arange(1, DRAWS + 1, dtype=np.uint64)))
+            owner = pa.array(np.repeat(np.arange(len(minima)), DRAWS))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes.ravel().view(np.int64)), batch.column(0).take(owner)], ["node", "set_key"])
+
+    tokens = checkpointed(sets.select("set_key", "n", "tokens").mapInArrow(spread, "set_key binary, n long, token long"))
+    uses = tokens.groupBy("token").agg(F.count("*").alias("uses")).filter("uses > 1")
+    telling = tokens.join(uses, "token").filter("2 * uses < n").groupBy("set_key").agg(F.collect_list("token").alias("tokens"))
+    return telling.mapInArrow(draw, "node long, set_key binary")
+
+
+def _links_by_differences(crowded: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links (``u``, ``v``) between the labels of ``crowded`` sets (set_key, label, n: the size of their node)."""
+    labels, sizes, edges = checkpointed(crowded.select("set_key", "label")), crowded.select("set_key", "n"), []
+    while True:
+        nodes = checkpointed(_differences(sizes.join(full, "set_key")).join(labels, "set_key"))
+        counts = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("label").alias("a"), F.max("label").alias("b")).filter("a != b")
+        # Sets that differ in several tokens together meet in several nodes, but need to be compared only once.
+        small = nodes.join(counts.filter(F.col("n") <= SMALL), "node").groupBy("node").agg(F.array_sort(F.collect_set("set_key")).alias("sets"))
+        groups = small.select("sets").distinct().select(F.xxhash64("sets").alias("node"), F.explode("sets").alias("set_key"))
+        members = groups.join(labels, "set_key").join(full, "set_key").withColumn("part", F.lit(0).cast("long"))
+        edges.append(checkpointed(_links_in_nodes(members, percent).distinct()))
+        large = nodes.join(counts.filter(F.col("n") > SMALL).select("node", "n"), "node")
+        sizes = checkpointed(large.groupBy("set_key").agg(F.max("n").alias("n")))
+        if sizes.isEmpty():
+            break
+    return functools.reduce(DataFrame.unionAll, edges)
 
 
 def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -293,9 +302,12 @@ def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _crowded(members: DataFrame) -> DataFrame:
-    """The sets (``set_key``, ``label``) of nodes that were cut into parts and hold several labels."""
-    nodes = members.groupBy("node").agg(F.max("part").alias("parts"), F.min("label").alias("a"), F.max("label").alias("b"))
-    return members.join(nodes.filter("parts > 0 AND a != b"), "node", "left_semi").select("set_key", "label").distinct()
+    """The sets (``set_key``, ``label``) of nodes that were cut into parts and hold several labels, and ``n``, the largest node's size."""
+    nodes = members.groupBy("node").agg(
+        F.max("part").alias("parts"), F.min("label").alias("a"), F.max("label").alias("b"), F.count("*").alias("n")
+    )
+    held = members.join(nodes.filter("parts > 0 AND a != b").select("node", "n"), "node")
+    return held.groupBy("set_key", "label").agg(F.max("n").alias("n"))
 
 
 def _joined(links: DataFrame, edges: DataFrame) -> DataFrame:
@@ -344,10 +356,7 @@ def group_documents(documents: DataFrame, size: int = 5, percent: int = 85) -> D
         # Nodes that were cut into parts may hide links between their parts.
         crowded = checkpointed(_crowded(_labelled(members, links)))
         if not crowded.isEmpty():
-            similar = _confirmed(_pairs_on_rarest(crowded.join(full, "set_key"), percent), full, percent)
-            first = crowded.select(F.col("set_key").alias("component"), F.col("label").alias("u"))
-            second = crowded.select(F.col("set_key").alias("node"), F.col("label").alias("v"))
-            links = _joined(links, similar.join(first, "component").join(second, "node").select("u", "v"))
+            links = _joined(links, _links_by_differences(crowded, full, percent))
 
     rows = described.select("doc_id", "text_key", "n_shingles", "set_key")
     placed = rows.join(links.withColumnRenamed("node", "set_key"), "set_key", "left")
