@@ -34,7 +34,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     kept = _keep(docs, first, F.col("n") == 1)
     if first.filter("n > 1").isEmpty():
         return kept
-    repeated = _keep(docs, first, F.col("n") > 1).groupBy("doc_id", "text").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    # Maps have no order, so rows that differ elsewhere are chosen by their JSON text.
+    row = F.struct(*docs.columns)
+    repeated = _keep(docs, first, F.col("n") > 1).groupBy("doc_id", "text").agg(F.min_by(row, F.to_json(row)).alias("row"))
     return kept.unionByName(repeated.select("row.*"))
 
 
