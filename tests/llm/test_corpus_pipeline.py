@@ -39,3 +39,19 @@ def test_one_row_of_each_group_stays(spark, scratch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = corpus_pipeline.deduplicate(spark, docs, scratch).collect()
     assert sorted((r.doc_id or 0, r.text.removesuffix(" more")) for r in got) == [(0, b), (1, a), (4, c)]
+
+
+def test_odd_tables_pass_all_stages(spark, scratch):
+    """A map column, repeated rows, clashing column names, a very long text, and no rows at all."""
+    spark.createDataFrame([(1, words(50, 20))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    schema = "doc_id long, text string, lang string, source string, n_chars long, tags map<string,int>, node int, _doc int, kept int"
+    long, text = words(8, 60_000), words(1, 90)
+    rows = [(1, text, "en", None, 1, {"a": 1}, 1, 1, 0), (1, text, "en", None, 1, {"a": 2}, 1, 1, 0), (2, long, "en", "web", 2, None, 2, 2, 0)]
+    for number, table in enumerate((rows, [])):
+        docs = spark.createDataFrame(table, schema)
+        for name, stage in corpus_pipeline.STAGES:
+            stage(spark, docs, scratch).write.parquet(f"{scratch}/{number}/{name}")
+            docs = spark.read.parquet(f"{scratch}/{number}/{name}")
+            if name != "packing":
+                assert sorted(r.doc_id for r in docs.collect()) == sorted({1, 2} if table and name != "quality rules" else [r[0] for r in table])
+        assert docs.isEmpty() == (not table)
