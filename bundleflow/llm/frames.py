@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from bundleflow.session import checkpoint_root
 
@@ -11,3 +11,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder, so that lost executors cost no rework."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that finished steps hold: Spark deletes shuffle files once the driver has collected their plans."""
+    spark.sparkContext._jvm.System.gc()

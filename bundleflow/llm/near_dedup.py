@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bundleflow.llm.components import connected_components, forest_roots
-from bundleflow.llm.frames import checkpointed
+from bundleflow.llm.frames import checkpointed, release_shuffles
 from bundleflow.llm.hashing import grams, mix, words_of
 from bundleflow.session import ship_package
 
@@ -37,7 +37,7 @@ TREES, LEVELS = 12, 4
 SMALL = 32
 SKETCH = 64
 #: Tokens drawn from what tells the sets of a large node apart.
-DRAWS = 48
+DRAWS = 16
 #: Standard deviations of the sketch's estimate by which a candidate may fall short.
 MARGIN = 4.5
 
@@ -290,6 +290,7 @@ def _links_by_differences(crowded: DataFrame, full: DataFrame, percent: int) ->
         edges.append(checkpointed(_links_in_nodes(members, percent).distinct()))
         large = nodes.join(counts.filter(F.col("n") > SMALL).select("node", "n"), "node")
         sizes = checkpointed(large.groupBy("set_key").agg(F.max("n").alias("n")))
+        release_shuffles(sizes.sparkSession)
         if sizes.isEmpty():
             break
     return functools.reduce(DataFrame.unionAll, edges)
@@ -338,6 +339,7 @@ def group_documents(documents: DataFrame, size: int = 5, percent: int = 85) -> D
         .select("set_key", "d.*", "sketch", "paths")
     )
     members = checkpointed(_nodes(sets).join(sets.select("set_key", "sketch"), "set_key"))
+    release_shuffles(documents.sparkSession)
     expected = percent / 100
     least = expected - MARGIN * (expected * (1 - expected) / SKETCH) ** 0.5
 
@@ -345,6 +347,7 @@ def group_documents(documents: DataFrame, size: int = 5, percent: int = 85) -> D
     nearest = checkpointed(nearest.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a")).select("a", "b"))
     wanted = nearest.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     links = forest_roots(_confirmed(nearest, _full_sets(wanted, sets, keyed, size), percent))
+    release_shuffles(documents.sparkSession)
 
     # Sets that are alike but not connected yet are compared within their nodes.
     labelled = _labelled(members, links)
@@ -353,6 +356,7 @@ def group_documents(documents: DataFrame, size: int = 5, percent: int = 85) -> D
     if not wanted.isEmpty():
         full = checkpointed(_full_sets(wanted, sets, keyed, size))
         links = checkpointed(_joined(links, _links_in_nodes(waiting.join(full, "set_key"), percent)))
+        release_shuffles(documents.sparkSession)
         # Nodes that were cut into parts may hide links between their parts.
         crowded = checkpointed(_crowded(_labelled(members, links)))
         if not crowded.isEmpty():
