@@ -12,7 +12,7 @@ from bundleflow.operators.signing import sign_column, verify_column
 from bundleflow.schemas import RECEIPTS
 from bundleflow.session import materialize
 from bundleflow.sources.delivery import deliver
-from bundleflow.sources.stores import ReceiptStore, append_publications, read_ledger
+from bundleflow.sources.stores import ReceiptStore, append_publications, publications_of, read_ledger
 
 RECEIPT_COLUMNS = [f.name for f in RECEIPTS.fields]
 PUBLISHED = "PUBLISHED"
@@ -139,13 +139,12 @@ def submit_to_ledger(
     not is ``UNTRUSTED_SIGNATURE``. Returns the submissions with ``outcome`` and
     ``publication_id``.
     """
-    known = signed.join(
-        ledger.select("request_token", F.col("publication_id").alias("_prior_id")), "request_token", "inner"
-    ).select(
+    prior = publications_of(ledger, signed).select("request_token", F.col("publication_id").alias("_prior_id"))
+    known = signed.join(prior, "request_token", "inner").select(
         *signed.columns, F.lit("REPLAYED").alias("outcome"), F.col("_prior_id").alias("publication_id")
     )
     unseen = verify_column(
-        signed.join(ledger.select("request_token"), "request_token", "left_anti"),
+        signed.join(prior, "request_token", "left_anti"),
         "descriptor", "signature", certificate,
     )
     fresh = unseen.select(
@@ -205,7 +204,7 @@ def publish(bundles: DataFrame, store, target: str | Target, key_id: str, key, r
     ledger table, or what :func:`ledger_target` or :func:`endpoint_target` returns; ``key`` the
     current key's :class:`bundleflow.operators.signing.KeyPair`. Bundles with a stored receipt are
     neither signed nor sent. Side effects happen in a safe order: submissions are fixed first,
-    then the target gains the new publications, then the receipt store is replaced once. A stop
+    then the target gains the new publications, then the receipts are merged once. A stop
     between the last two is repaired by the next run, since targets replay tokens they know, and
     since it first takes over the receipts that a stopped delivery left in the store's journal.
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from bundleflow.operators import publishing as pb
 from bundleflow.schemas import BUNDLES, LEDGER, RECEIPTS, SIGNING_KEYS
+from bundleflow.sources.stores import BUCKETS, ReceiptStore, append_publications, publications_of, read_ledger
 
 T = dt.datetime(2026, 2, 1)
 
@@ -78,3 +80,55 @@ def test_key_receipt_counts_include_unnamed_keys(spark):
     _, receipts, _, keys = inputs(spark)
     got = {r["key_id"]: (r["key_status"], r["receipts"]) for r in pb.key_receipt_counts(receipts, keys).collect()}
     assert got == {"key-current": ("current", 1), "key-old": ("revoked", 1), None: (None, 1)}
+
+
+def test_merges_rewrite_only_the_buckets_they_touch(spark, scratch):
+    # Made-up receipts.
+    made = lambda ids, key: spark.createDataFrame([(i, f"token-{i}", f"pub-{i}", "PUBLISHED", key) for i in ids], RECEIPTS)
+    store = ReceiptStore(spark, os.path.join(scratch, "receipts"))
+    store.replace(made([f"BND-{i}" for i in range(500)], "old"))
+    before = set(store.current().inputFiles())
+    store.merge(made(["BND-7", "BND-new"], "new"))
+    after = set(store.current().inputFiles())
+    assert len(before) == BUCKETS and len(before - after) == len(after - before) <= 2
+    got = {r["bundle_id"]: r["key_id"] for r in store.current().collect()}
+    assert len(got) == store.current().count() == 501
+    assert {bundle for bundle, key in got.items() if key == "new"} == {"BND-7", "BND-new"}
+    store.merge(made([], "new"))
+    assert set(store.current().inputFiles()) == after
+
+
+def test_a_stopped_merge_leaves_the_stored_receipts(spark, scratch):
+    root = os.path.join(scratch, "receipts")
+    store, row = ReceiptStore(spark, root), ("BND-1", "token-BND-1", "pub_1", "PUBLISHED", "key")
+    store.merge(spark.createDataFrame([row], RECEIPTS))
+    stopped = spark.createDataFrame([("BND-1", "token-BND-1", "half", "PUBLISHED", "key")], RECEIPTS)
+    stopped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/merge=000001/bucket=0")
+    assert rows(store.current()) == [row]
+    store.merge(spark.createDataFrame([("BND-2", *row[1:])], RECEIPTS))
+    assert rows(store.current()) == [row, ("BND-2", *row[1:])]
+
+
+def test_receipts_stored_without_buckets_are_taken_over(spark, scratch):
+    root = os.path.join(scratch, "receipts")
+    old = [(f"BND-{i}", "token", "pub", "PUBLISHED", "old") for i in range(3)]
+    spark.createDataFrame(old, RECEIPTS).write.parquet(f"{root}/version=000004")
+    store = ReceiptStore(spark, root)
+    assert rows(store.current()) == old
+    store.merge(spark.createDataFrame([("BND-1", "token", "pub", "PUBLISHED", "new")], RECEIPTS))
+    assert {r["bundle_id"]: r["key_id"] for r in store.current().collect()} == {"BND-0": "old", "BND-1": "new", "BND-2": "old"}
+    assert store.current().count() == 3
+
+
+def test_commits_do_not_shuffle_the_ledger(spark, scratch):
+    path = os.path.join(scratch, "ledger")
+    made = lambda ids: spark.createDataFrame([(f"pub-{i}", f"token-{i}", "PUBLISHED", "{}", T) for i in ids], LEDGER)
+    assert append_publications(spark, path, made(range(50))) == 50
+    assert append_publications(spark, path, made(range(45, 60))) == 10
+    assert read_ledger(spark, path).count() == 60
+    made([3]).write.parquet(os.path.join(scratch, "requests"))
+    requests = spark.read.schema(LEDGER).parquet(os.path.join(scratch, "requests"))
+    found = publications_of(read_ledger(spark, path), requests)
+    assert [r["publication_id"] for r in found.collect()] == ["pub-3"]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
