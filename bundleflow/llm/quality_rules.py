@@ -7,8 +7,9 @@ never raises the determinant. Rows whose Mahalanobis distance from that fit is b
 quantile are rejected. A source too small for a fit of its own is judged by that of its language, or
 of the whole corpus.
 
-All steps are built-in Spark SQL. A group is only ever aggregated, never gathered, so a source that
-holds a third of the corpus is no special case.
+All steps are built-in Spark SQL. A group is only ever aggregated, never gathered; what is estimated per
+group is a small stored table that Spark can broadcast, so that rows need not be shuffled by group and a
+source that holds a third of the corpus is no special case.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bundleflow.llm.frames import checkpointed
+from bundleflow.session import materialize
 
 WHITE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
@@ -152,14 +154,16 @@ def _distance(rows: DataFrame) -> DataFrame:
 def _clean_fit(rows: DataFrame, group: list[str], share: float, steps: int) -> DataFrame:
     """The fit (see _fit) of the clean ``share`` of each group, after ``steps`` concentration steps."""
     names = [F.col(f) for f in FEATURES]
-    centre = rows.groupBy(*group).agg(*[F.percentile_approx(c, F.lit(0.5), F.lit(1000)).alias(f"m{i}") for i, c in enumerate(names)])
+    medians = [F.percentile_approx(c, F.lit(0.5), F.lit(1000)).alias(f"m{i}") for i, c in enumerate(names)]
+    centre = materialize(rows.groupBy(*group).agg(*medians), "quality-centres")
     near = rows.join(centre, group).withColumn(
         "d2", sum((((c - F.col(f"m{i}")) / FLOORS[i]) ** 2 for i, c in enumerate(names)), F.lit(0.0))
     )
     for _ in range(steps):
         inside = near.groupBy(*group).agg(F.percentile_approx("d2", F.lit(share), F.lit(1000)).alias("_most"))
+        inside = materialize(inside, "quality-limits")
         kept = near.join(inside, group).filter("d2 <= _most")
-        fit = checkpointed(_fit(kept, group, _widening(share)))
+        fit = materialize(_fit(kept, group, _widening(share)), "quality-fit")
         near = _distance(rows.join(fit, group))
     return fit
 
@@ -178,7 +182,7 @@ def outliers(
     every = rows.withColumn("_all", F.lit(0))
     waiting, judged = every, []
     for level in [group[:n] or ["_all"] for n in range(len(group), -1, -1)]:
-        counts = checkpointed(every.groupBy(*level).agg(F.count("*").alias("_n")))
+        counts = materialize(every.groupBy(*level).agg(F.count("*").alias("_n")), "quality-groups")
         last = level == ["_all"]
         now = waiting if last else waiting.join(counts.filter(F.col("_n") >= least), level, "left_semi")
         fit = _clean_fit(every.join(now.select(*level).distinct(), level, "left_semi") if judged else now, level, share, steps)
