@@ -111,6 +111,16 @@ def test_close_pairs_are_found_in_a_large_family_below_the_threshold(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 if i < 40 else i for i in range(1500)}
 
 
+def test_copies_with_a_single_link_join_their_large_group(spark):
+    """Made-up copies of one text: 600 differ from it in one word, and 49 in four, which are alike enough only to the text itself."""
+    text = words(7, 300).split()
+    changed = [[i % 140 + 4] for i in range(600)]
+    changed += [[155 + 35 * k + 5 * ((a + k * b) % 7) for k in range(4)] for a in range(7) for b in range(7)] + [[]]
+    rows = [(i, " ".join(f"own{i}x{k}" if k in at else word for k, word in enumerate(text))) for i, at in enumerate(changed)]
+    got = near_dedup.group_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, 101), (103, 102), (101, 103), (200, 200)] + [(300, 301 + i) for i in range(20)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
