@@ -5,8 +5,7 @@ may be spread over files) or of CSV files (:func:`manifest_csv_stream`). Each mi
 appends its clean loads to the manifest table and quarantines the rest
 (:func:`bundleflow.sources.manifest.append_loads`, which skips rows already present, so a
 replayed batch adds nothing). Totals follow the table through a stream of their own
-(:mod:`bundleflow.streaming.totals`), whose state remembers builds and withdrawals, so neither
-step reads the history again.
+(:mod:`bundleflow.streaming.totals`), which looks up earlier builds and withdrawals on disk.
 """
 
 from __future__ import annotations

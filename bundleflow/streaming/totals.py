@@ -1,9 +1,10 @@
-"""Bundle totals kept current by streaming state, so that a batch costs what its own rows cost.
+"""Bundle totals kept current while the manifest table grows, from what each batch changes.
 
-The stream reads the manifest table as it grows and keeps three kinds of state, all in Spark's state store and
-without expiry: the distinct builds, the distinct withdrawal targets, and the builds and targets waiting for each
-other. A build counts when it is first seen and is taken back when it meets its withdrawal, whichever of the two came
-first. Every batch publishes only these changes; the totals are their sums.
+The stream reads the rows that the manifest table gains. Every batch stores its distinct builds and withdrawals,
+without expiry, and compares them with those of the batches before it: a build counts when it is first seen, unless
+a withdrawal names it already, and is taken back when its withdrawal comes later. A batch publishes only these
+changes; the totals are their sums. Earlier rows stay on disk and are looked up by joins, which read them once for a
+whole batch; if the batch is small enough to broadcast, earlier builds are filtered as they are scanned, not shuffled.
 
 Two rules concern the whole manifest and are applied when totals are read, from counts among the changes: a withdrawal
 without a target empties the result, and builds without an ``entry_id`` count only while there are no withdrawals.
@@ -16,15 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from bundleflow.operators.reconcile import builds_of, withdrawals_of
+from bundleflow.operators.reconcile import builds_of, dedupe_manifest, withdrawals_of
 from bundleflow.schemas import MANIFEST, MANIFEST_COLUMNS
 from bundleflow.sources.manifest import QUARANTINE, by_week, load_key, stored_loads
 from bundleflow.sources.stores import make_folder
 from bundleflow.streaming.common import batch_complete, batch_path, completed_batches
 
-#: Parts in which the builds of one ``entry_id`` meet its withdrawal, so that no id is a single task's work.
-ENTRY_PARTS = 4
-#: After this many batches their changes are summed up into one table.
+#: After this many batches their changes are summed up into one table, and their rows gathered in another.
 FOLD_EVERY = 50
 
 BUILD, UNNAMED, WITHDRAWAL, NO_TARGET = "build", "unnamed", "withdrawal", "no target"
@@ -35,6 +34,9 @@ CHANGES = T.StructType(
     + [T.StructField(c, T.LongType()) for c in ("builds", "sized", "bytes")]
 )
 
+#: Stored rows: the manifest columns.
+ROWS = T.StructType([MANIFEST[c] for c in MANIFEST_COLUMNS])
+
 
 def _changes(rows: DataFrame, kind, sign: int) -> DataFrame:
     size = F.col("size_bytes").cast("long")
@@ -44,21 +46,33 @@ def _changes(rows: DataFrame, kind, sign: int) -> DataFrame:
     )
 
 
-def total_changes(rows: DataFrame) -> DataFrame:
-    """The changes that a stream of manifest rows makes to the bundle totals (:data:`CHANGES`)."""
-    builds, withdrawals = builds_of(rows).select(*MANIFEST_COLUMNS), withdrawals_of(rows)
-    parts = F.explode(F.array(*[F.lit(i) for i in range(ENTRY_PARTS)]))
-    targets = withdrawals.where("supersedes_id is not null").select(F.col("supersedes_id").alias("_target")).dropDuplicates()
-    targets = targets.select("_target", parts.alias("_target_part"))
-    part = F.pmod(F.xxhash64(*MANIFEST_COLUMNS), F.lit(ENTRY_PARTS)).cast("int")
-    met = (F.col("entry_id") == F.col("_target")) & (F.col("_part") == F.col("_target_part"))
-    withdrawn = builds.where("entry_id is not null").withColumn("_part", part).join(targets, met).select(*MANIFEST_COLUMNS)
+def _alike(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """``left`` joined with equal rows of ``right``, NULLs being equal; their hashes come first, as they sort faster."""
+    hashes = [F.xxhash64(*[f"{side}.{c}" for c in left.columns]) for side in ("left", "right")]
+    same = [hashes[0] == hashes[1]] + [F.col(f"left.{c}").eqNullSafe(F.col(f"right.{c}")) for c in left.columns]
+    return left.alias("left").join(right.alias("right"), same, how)
+
+
+def _targets(rows: DataFrame) -> DataFrame:
+    return withdrawals_of(rows).where("supersedes_id is not null").select(F.col("supersedes_id").alias("entry_id"))
+
+
+def total_changes(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What ``rows`` change in the bundle totals (:data:`CHANGES`), after the ``earlier`` rows of the manifest.
+
+    Both have the manifest columns. ``rows`` are distinct; among ``earlier`` a row may occur again.
+    """
+    builds, counted, targets, known = builds_of(rows), builds_of(earlier), _targets(rows), _targets(earlier)
+    # Earlier builds are first reduced to those that these rows repeat, so that a small batch shuffles few of them.
+    new = _alike(builds, _alike(counted, builds, "left_semi"), "left_anti")
+    new = new.join(known.unionByName(targets), "entry_id", "left_anti")
+    withdrawn = counted.join(targets.join(known, "entry_id", "left_anti"), "entry_id", "left_semi").distinct()
     kind = F.when(F.col("entry_id").isNull(), F.lit(UNNAMED)).otherwise(F.lit(BUILD))
     no_target = F.when(F.col("supersedes_id").isNull(), F.lit(NO_TARGET)).otherwise(F.lit(WITHDRAWAL))
     return (
-        _changes(builds.dropDuplicates(), kind, 1)
-        .unionByName(_changes(withdrawn.dropDuplicates(), kind, -1))
-        .unionByName(_changes(withdrawals, no_target, 1).withColumn("bundle_id", F.lit(None).cast("string")))
+        _changes(new, kind, 1)
+        .unionByName(_changes(withdrawn, kind, -1))
+        .unionByName(_changes(withdrawals_of(rows), no_target, 1).withColumn("bundle_id", F.lit(None).cast("string")))
     )
 
 
@@ -112,15 +126,30 @@ class TotalsStream:
         make_folder(self.spark, self.table)
         excluded = self.spark.read.schema("_load string").parquet(f"{self.folder}/excluded")
         rows = self.spark.readStream.schema(by_week(MANIFEST)).parquet(self.table)
-        changes = total_changes(rows.join(excluded, load_key() == F.col("_load"), "left_anti"))
-        writer = changes.writeStream.foreachBatch(self._publish).option("checkpointLocation", f"{self.folder}/checkpoint")
+        rows = rows.join(excluded, load_key() == F.col("_load"), "left_anti")
+        writer = rows.writeStream.foreachBatch(self._publish).option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(processingTime="1 second").start()
 
+    def _earlier(self, batch_id: int) -> list[str]:
+        """The folders of the rows that the batches before ``batch_id`` stored."""
+        folds, batches = (
+            [(batch, path) for batch, path in completed_batches(self.spark, f"{self.folder}/{name}") if batch < batch_id]
+            for name in ("gathered", "rows")
+        )
+        since = folds[-1][0] if folds else -1
+        return [path for _, path in folds] + [path for batch, path in batches if batch > since]
+
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        _summed(batch).write.mode("overwrite").parquet(batch_path(f"{self.folder}/changes", batch_id))
+        stored, read = batch_path(f"{self.folder}/rows", batch_id), self.spark.read.schema(ROWS).parquet
+        dedupe_manifest(batch).write.mode("overwrite").parquet(stored)
+        rows, found = read(stored), self._earlier(batch_id)
+        changes = total_changes(rows, read(*found) if found else rows.where(F.lit(False)))
+        _summed(changes).write.mode("overwrite").parquet(batch_path(f"{self.folder}/changes", batch_id))
         if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
             folded = _summed(published_changes(self.spark, self.folder))
             folded.write.mode("overwrite").parquet(batch_path(f"{self.folder}/folded", batch_id))
+            last = [path for number, path in completed_batches(self.spark, f"{self.folder}/rows") if batch_id - FOLD_EVERY < number <= batch_id]
+            read(*last).hint("rebalance").write.mode("overwrite").parquet(batch_path(f"{self.folder}/gathered", batch_id))
 
     def catch_up(self) -> None:
         """Wait until all rows of the table are counted."""

@@ -208,6 +208,22 @@ def test_changes_are_folded_into_one_table(spark, scratch, monkeypatch):
     assert os.listdir(os.path.join(paths.totals, "batch=000000000", "folded")) == ["batch=000000001"]
 
 
+def test_totals_look_up_earlier_rows_on_disk_and_not_in_the_memory_of_state_stores(spark, scratch, monkeypatch):
+    monkeypatch.setattr(totals, "FOLD_EVERY", 2)
+    t = BASE[0][1]
+    build = [(None, "B-1", "5", "BUILD", None), ("E-1", "B-1", "6", "BUILD", None), ("E-2", None, None, "BUILD", None)]
+    steps = [build, [("E-3", "B-1", "7", "BUILD", None)], build, [("W-1", "B-9", "1", "WITHDRAWAL", "E-1")], build, [("W-2", "B-9", "1", "WITHDRAWAL", "E-1")]]
+    expected = [{(None, 1, None), ("B-1", 2, 11)}, *[{(None, 1, None), ("B-1", 3, 18)}] * 2, *[{(None, 1, None), ("B-1", 1, 7)}] * 3]
+    source, paths = os.path.join(scratch, "incoming"), sm.ManifestPaths(os.path.join(scratch, "state"))
+    for number, (rows, want) in enumerate(zip(steps, expected, strict=True)):
+        load(spark, [(f"{number}.csv", t, *row) for row in rows]).coalesce(1).write.mode("append").parquet(source)
+        sm.load_stream(sm.raw_load_stream(spark, source), paths, with_totals=True)
+        assert {tuple(r) for r in sm.current_totals(spark, paths).collect()} == want
+    started = os.path.join(paths.totals, "batch=000000000")
+    assert sorted(os.listdir(os.path.join(started, "gathered"))) == [f"batch={i:09d}" for i in (1, 3, 5)]
+    assert not os.path.exists(os.path.join(started, "checkpoint", "state"))
+
+
 def test_an_append_reads_only_the_weeks_that_arrive(spark, scratch):
     table = os.path.join(scratch, "table")
     days = [BASE[0][1] + dt.timedelta(weeks=i) for i in range(5)]
