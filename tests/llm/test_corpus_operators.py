@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tempfile
 import time
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -25,6 +27,7 @@ from bundleflow.llm import (
     tool_calls,
 )
 from bundleflow.llm.components import connected_components
+from bundleflow.llm.frames import checkpointed
 from tests.llm.conftest import corpus_texts, words
 
 LABELS = "doc_id long, quality int"
@@ -52,6 +55,24 @@ OPERATORS = {
 }
 
 
+def test_stored_rows_leave_no_shuffle_files(spark):
+    folder = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir())
+
+    def files():
+        return set(Path(folder).glob("blockmgr-*/*/shuffle_*.data"))
+
+    before = files()
+    plain = spark.range(1000).repartition(4, "id")
+    assert len(plain.collect()) == 1000
+    kept = files()
+    assert kept - before  # a query that is not stored keeps its files for as long as it is referred to
+    assert len(checkpointed(spark.range(1000).repartition(4, "id")).collect()) == 1000
+    end = time.monotonic() + 5
+    while files() - kept and time.monotonic() < end:  # they are deleted in the background
+        time.sleep(0.1)
+    assert not files() - kept
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_and_empty_corpora(spark, odd_corpus, empty_corpus, name):
     """Every row gets a result, rows that repeat get the same ones, and no rows give no rows."""
